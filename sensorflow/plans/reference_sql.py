@@ -1,0 +1,4 @@
+"""DuckDB statements of what some jobs return, used by the tests as an
+independent second implementation.  Tables are views named after them."""
+
+ORACLE_SQL: dict[str, str] = {}
