@@ -38,6 +38,9 @@ from pyspark.sql import functions as F
 MIN_ROWS_PER_CHUNK = 1 << 20
 # Upper bound on chunks per scan: bounds the carry table of one key.
 MAX_CHUNKS = 1 << 16
+# Session settings that override the two defaults above.
+MIN_ROWS_CONF = "sensorflow.scan.minRowsPerChunk"
+MAX_CHUNKS_CONF = "sensorflow.scan.maxChunks"
 
 _CHUNK = "_scan_chunk"
 
@@ -77,14 +80,21 @@ class Agg:
         return F.least(carry, local)
 
 
-def chunk_width(df: DataFrame, order_col: str, max_chunks: int = MAX_CHUNKS,
-                min_rows_per_chunk: int = MIN_ROWS_PER_CHUNK) -> float | None:
+def chunk_width(df: DataFrame, order_col: str, max_chunks: int | None = None,
+                min_rows_per_chunk: int | None = None) -> float | None:
     """Width of one chunk of ``order_col``, or ``None`` when one chunk suffices.
 
     Uses the 0.1 and 99.9 percentiles instead of min and max so that a few
     outlying values do not stretch the chunks; outliers simply land in
-    chunks of their own.  This runs one small aggregate job.
+    chunks of their own.  This runs one small aggregate job.  Defaults come
+    from the session settings ``sensorflow.scan.minRowsPerChunk`` and
+    ``sensorflow.scan.maxChunks``.
     """
+    conf = df.sparkSession.conf
+    if min_rows_per_chunk is None:
+        min_rows_per_chunk = int(conf.get(MIN_ROWS_CONF, str(MIN_ROWS_PER_CHUNK)))
+    if max_chunks is None:
+        max_chunks = int(conf.get(MAX_CHUNKS_CONF, str(MAX_CHUNKS)))
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(F.col(order_col).cast("double"), [0.001, 0.999], 1000).alias("q"),
@@ -102,8 +112,8 @@ def chunk_width(df: DataFrame, order_col: str, max_chunks: int = MAX_CHUNKS,
 
 def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                 aggs: Sequence[Agg], width: float | None | str = "auto",
-                max_chunks: int = MAX_CHUNKS,
-                min_rows_per_chunk: int = MIN_ROWS_PER_CHUNK,
+                max_chunks: int | None = None,
+                min_rows_per_chunk: int | None = None,
                 descending: bool = False) -> DataFrame:
     """Add one column per ``Agg`` holding its running value along ``order``.
 
