@@ -1,31 +1,66 @@
-"""Jobs whose input is read as a stream (batch equivalents until wired to streams)."""
+"""Jobs whose input is read as a stream.
+
+Each starts a Structured Streaming query over the landed table files with a
+checkpoint in the session's shared checkpoint folder, processes all available
+input, and returns what its exactly-once sink holds.  The same query with a
+``processingTime`` trigger is the live job.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorflow.operators import rolling
-from sensorflow.plans import ingest
-from sensorflow.plans.inputs import accepted_line_readings, valid_record_readings
+from sensorflow.functions.readings import valid_reading
+from sensorflow.session import configure
+from sensorflow.sources.lines import accepted, parse_lines
+from sensorflow.sources.topic import topic_values
+from sensorflow.streaming.runs import run_to_table
+from sensorflow.streaming.sources import table_stream
+from sensorflow.streaming.stateful import running_count_stream
 
 
 def line_stream_echo(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.line_stream_echo(spark, data_dir)
+    """Every raw line, unchanged, exactly once."""
+    configure(spark)
+    lines = table_stream(spark, data_dir, "reading_lines").select("seq", "origin", "line")
+    return run_to_table(lines, "line_stream_echo")
 
 
 def topic_string_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.topic_string_stream(spark, data_dir)
+    """Every message of topic ``sensor`` as text."""
+    configure(spark)
+    return run_to_table(topic_values(table_stream(spark, data_dir, "topic_records")), "topic_string_stream")
 
 
 def checkpointed_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_line_readings(spark, data_dir).select("seq", "id", "timestamp", "temperature")
+    """Readings parsed from streamed lines, checkpointed so stops and restarts lose nothing."""
+    configure(spark)
+    parsed = parse_lines(table_stream(spark, data_dir, "reading_lines"))
+    readings = accepted(parsed, ["seq", "id", "timestamp", "temperature"])
+    return run_to_table(readings, "checkpointed_reading_stream")
 
 
 def resume_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolling.key_counts(valid_record_readings(spark, data_dir)).select("seq", "id", "count")
+    """Per-sensor running count as a stateful stream that resumes from its checkpoint."""
+    configure(spark)
+    stream = table_stream(spark, data_dir, "readings").filter(valid_reading())
+    return run_to_table(running_count_stream(stream), "resume_running_count")
 
 
-def stream_window_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sensorflow.operators.lateness import on_time_window_counts
+def stream_window_counts_watermark(spark: SparkSession, data_dir: str, size: int = 15, delay: int = 2,
+                                   lateness: int = 5) -> DataFrame:
+    """Tumbling-window counts per sensor, each window emitted once when final.
 
-    return on_time_window_counts(valid_record_readings(spark, data_dir), 15, 7)
+    The watermark trails the largest event time by ``delay + lateness``;
+    readings older than that are dropped, and a window is emitted when the
+    watermark passes its end.
+    """
+    configure(spark)
+    readings = table_stream(spark, data_dir, "readings").filter(valid_reading())
+    timed = readings.withColumn("event_time", F.timestamp_seconds("timestamp"))
+    counts = (timed.withWatermark("event_time", f"{delay + lateness} seconds")
+              .groupBy("id", F.window("event_time", f"{size} seconds"))
+              .agg(F.count(F.lit(1)).alias("count"))
+              .select("id", F.unix_millis("window.end").alias("window_end_ms"), "count"))
+    return run_to_table(counts, "stream_window_counts_watermark")
