@@ -36,3 +36,21 @@ def java_split(text: Column, sep: str) -> Column:
 def field(fields: Column, index: int) -> Column:
     """0-based field access that yields null past the end (no ANSI error)."""
     return F.get(fields, index)
+
+
+def select_where(df, condition: Column, columns: list[str]):
+    """Rows of ``df`` meeting ``condition``, projected to ``columns``, as a generator.
+
+    Equivalent to ``df.filter(condition).select(*columns)``, but expressed as
+    the explosion of a zero-or-one element array.  Catalyst pushes filters
+    through projections by inlining the projected expressions, which would
+    re-run an expensive parse inside the filter; filters on generated columns
+    stay above the generator, so each derived value is computed once.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    row = F.struct(*[F.col(c) for c in columns])
+    row_type = df.select(row.alias("r")).schema["r"].dataType
+    picked = F.when(condition, F.array(row)).otherwise(F.array().cast(T.ArrayType(row_type)))
+    return df.select(F.explode(picked).alias("_row")).select("_row.*")

@@ -13,7 +13,7 @@ then cast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.fields import field, java_split
@@ -51,7 +51,9 @@ def parse_line(line: Column) -> Column:
     """Parse one sensor line into ``struct<id, timestamp, temperature, reason>``.
 
     ``reason`` is null for an accepted line, else the first failing check.
-    Fields after the third are ignored; the id is kept verbatim.
+    Fields after the third are ignored; the id is kept verbatim.  As a single
+    expression this re-evaluates the split per field; on a DataFrame prefer
+    ``with_parsed_line``, which computes every step once.
     """
     fields = java_split(line, ",")
     n = F.size(fields)
@@ -71,6 +73,36 @@ def parse_line(line: Column) -> Column:
     )
 
 
+def with_parsed_line(df: DataFrame, line_col: str = "line", fields_col: str | None = None) -> DataFrame:
+    """Add ``id, timestamp, temperature, reason`` parsed from ``line_col``.
+
+    The steps are separate projections (split, then field checks, then the
+    verdict) so that each is evaluated once per row; Catalyst does not merge
+    projections when that would repeat an expensive expression.  With
+    ``fields_col`` the split fields are kept in that column.
+    """
+    fcol = fields_col or "_fields"
+    step1 = df.withColumn(fcol, java_split(F.col(line_col), ","))
+    step2 = (step1.withColumn("_ts", parse_timestamp(field(F.col(fcol), 1)))
+             .withColumn("_trimmed", F.regexp_replace(field(F.col(fcol), 2), CONTROL_TRIM_PATTERN, "")))
+    step3 = step2.withColumn("_temp", F.when(F.col("_trimmed").rlike(TEMPERATURE_PATTERN),
+                                             F.col("_trimmed").try_cast("double")))
+    reason = (F.when(F.size(F.col(fcol)) < 3, F.lit(MISSING_FIELD))
+              .when(F.col("_ts").isNull(), F.lit(BAD_TIMESTAMP))
+              .when(~is_finite(F.col("_temp")), F.lit(BAD_TEMPERATURE)))
+    step4 = step3.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    out = step4.select(
+        *[c for c in df.columns if c not in ("id", "timestamp", "temperature", "reason")],
+        *([fcol] if fields_col else []),
+        F.when(ok, field(F.col(fcol), 0)).alias("id"),
+        F.when(ok, F.col("_ts")).alias("timestamp"),
+        F.when(ok, F.col("_temp")).alias("temperature"),
+        "reason",
+    )
+    return out
+
+
 def valid_reading(id_col: str = "id", ts_col: str = "timestamp",
                   temp_col: str = "temperature") -> Column:
     """Predicate for a usable typed reading: id and timestamp set, finite temperature."""

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.functions.readings import parse_line
+from sensorflow.functions.fields import select_where
+from sensorflow.functions.readings import with_parsed_line
 from sensorflow.session import checkpoint_root
 
 READING_COLUMNS = ["seq", "arrived_at", "origin", "id", "timestamp", "temperature"]
@@ -25,9 +26,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line", fail_on_bad: bool = Fa
     With ``fail_on_bad`` the job stops at the first line that does not parse,
     naming its ``seq`` and reason, instead of quarantining it.
     """
-    parsed = lines.withColumn("_parsed", parse_line(F.col(line_col)))
-    parsed = parsed.select("*", *[F.col(f"_parsed.{c}").alias(c)
-                                  for c in ("id", "timestamp", "temperature", "reason")]).drop("_parsed")
+    parsed = with_parsed_line(lines, line_col)
     if fail_on_bad:
         where = F.col("seq").cast("string") if "seq" in lines.columns else F.lit("?")
         parsed = parsed.withColumn(
@@ -42,12 +41,12 @@ def parse_lines(lines: DataFrame, line_col: str = "line", fail_on_bad: bool = Fa
 def accepted(parsed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The accepted lines of ``parse_lines`` as readings."""
     cols = columns or [c for c in READING_COLUMNS if c in parsed.columns]
-    return parsed.filter(F.col("reason").isNull()).select(*cols)
+    return select_where(parsed, F.col("reason").isNull(), cols)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The rejected lines of ``parse_lines``: ``seq, origin, line, reason``."""
-    return parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return select_where(parsed, F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
 
 
 def line_readings(lines: DataFrame, fail_on_bad: bool = False) -> DataFrame:

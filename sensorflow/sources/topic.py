@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.functions.readings import NULL_VALUE, parse_line
+from sensorflow.functions.fields import select_where
+from sensorflow.functions.readings import NULL_VALUE, with_parsed_line
 from sensorflow.functions.text import utf8_text
 
 SENSOR_TOPIC = "sensor"
@@ -31,22 +32,18 @@ def parse_topic(records: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
         F.col("timestamp").alias("broker_time"),
         utf8_text(F.col("value")).alias("value"),
     )
-    parsed = decoded.withColumn("_p", parse_line(F.col("value")))
-    return parsed.select(
-        "partition", "offset", "key", "broker_time", "value",
-        F.col("_p.id").alias("id"), F.col("_p.timestamp").alias("timestamp"),
-        F.col("_p.temperature").alias("temperature"),
-        F.when(F.col("value").isNull(), F.lit(NULL_VALUE)).otherwise(F.col("_p.reason")).alias("reason"),
-    )
+    parsed = with_parsed_line(decoded, "value")
+    return parsed.withColumn(
+        "reason", F.when(F.col("value").isNull(), F.lit(NULL_VALUE)).otherwise(F.col("reason")))
 
 
 def topic_readings(records: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
     """Accepted records: ``partition, offset, key, broker_time, id, timestamp, temperature``."""
-    return (parse_topic(records, topic).filter(F.col("reason").isNull())
-            .select("partition", "offset", "key", "broker_time", "id", "timestamp", "temperature"))
+    return select_where(parse_topic(records, topic), F.col("reason").isNull(),
+                        ["partition", "offset", "key", "broker_time", "id", "timestamp", "temperature"])
 
 
 def topic_rejects(records: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
     """Quarantined records: ``partition, offset, reason``."""
-    return (parse_topic(records, topic).filter(F.col("reason").isNotNull())
-            .select("partition", "offset", "reason"))
+    return select_where(parse_topic(records, topic), F.col("reason").isNotNull(),
+                        ["partition", "offset", "reason"])
