@@ -80,13 +80,27 @@ class Agg:
         return F.least(carry, local)
 
 
+# Spark's size estimate below which an input is taken to fit one chunk without
+# counting it: MIN_ROWS_PER_CHUNK rows of at least this many bytes each.
+BYTES_PER_ROW_FLOOR = 16
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` in bytes (no job runs), if available."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
 def chunk_width(df: DataFrame, order_col: str, max_chunks: int | None = None,
                 min_rows_per_chunk: int | None = None) -> float | None:
     """Width of one chunk of ``order_col``, or ``None`` when one chunk suffices.
 
     Uses the 0.1 and 99.9 percentiles instead of min and max so that a few
     outlying values do not stretch the chunks; outliers simply land in
-    chunks of their own.  This runs one small aggregate job.  Defaults come
+    chunks of their own.  This runs one small aggregate job, skipped when
+    Catalyst's size estimate already shows one chunk is enough.  Defaults come
     from the session settings ``sensorflow.scan.minRowsPerChunk`` and
     ``sensorflow.scan.maxChunks``.
     """
@@ -95,6 +109,9 @@ def chunk_width(df: DataFrame, order_col: str, max_chunks: int | None = None,
         min_rows_per_chunk = int(conf.get(MIN_ROWS_CONF, str(MIN_ROWS_PER_CHUNK)))
     if max_chunks is None:
         max_chunks = int(conf.get(MAX_CHUNKS_CONF, str(MAX_CHUNKS)))
+    estimate = estimated_bytes(df)
+    if estimate is not None and estimate < min_rows_per_chunk * BYTES_PER_ROW_FLOOR:
+        return None
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(F.col(order_col).cast("double"), [0.001, 0.999], 1000).alias("q"),
