@@ -72,19 +72,19 @@ def class_report(readings: DataFrame, size: int = 15, delay: int = 2, lateness:
     return c.groupBy("id").agg(F.count(F.lit(1)).alias("readings"), n(ON_TIME), n(UPDATE), n(LATE))
 
 
-def first_trigger(classified: DataFrame, ends: DataFrame, delay: int) -> DataFrame:
-    """For each window end (seconds) in ``ends``, the seq of the first arrival whose
-    watermark reaches it, or null when none does before the input ends.
-
-    The watermark never decreases along arrival order, so the trigger is the
-    smallest seq whose ``max_before - delay >= end``.  Distinct ``max_before``
-    values (with their smallest seq) are few, and so are window ends; both are
-    merged into one table and a suffix-min scan over the value answers every
-    end at once, an as-of lookup without a range join.
+def first_trigger(rows: DataFrame, ends: DataFrame, delay: int) -> DataFrame:
+    """For each window end (seconds) in ``ends``, the seq of the arrival that closes
+    it, or null when none does before the input ends.
+
+    A reading with timestamp ``t`` raises the watermark to ``t - delay``, so the
+    window ending at ``end`` closes at the first arrival (smallest seq) with
+    ``timestamp >= end + delay``.  Readings are reduced to one row per distinct
+    timestamp with its smallest seq, merged with the probes ``end + delay``,
+    and a suffix-min scan over the value answers every window at once: an
+    as-of lookup without a range join.
     """
-    marks = (classified.filter(F.col("max_before").isNotNull())
-             .groupBy("max_before").agg(F.min("seq").alias("_s"))
-             .select(F.col("max_before").alias("_v"), F.lit(1).alias("_mark"), "_s",
+    marks = (rows.groupBy("timestamp").agg(F.min("seq").alias("_s"))
+             .select(F.col("timestamp").alias("_v"), F.lit(1).alias("_mark"), "_s",
                      F.lit(None).cast("bigint").alias("end")))
     probes = ends.select((F.col("end") + F.lit(delay)).alias("_v"), F.lit(0).alias("_mark"),
                          F.lit(None).cast("bigint").alias("_s"), "end")
@@ -100,7 +100,8 @@ def window_min_firings(readings: DataFrame, size: int = 15, delay: int = 2,
     """Coldest reading per sensor and window with watermark, allowed lateness and late output.
 
     Rows: ``first`` once per window with on-time rows (``trigger_seq`` is the
-    arrival that closed it, null when the input ended first); ``update`` for
+    arrival whose timestamp moved the watermark to the window end, null when
+    the input ended first); ``update`` for
     every reading within the allowed lateness, over the window's on-time rows
     and its updates so far; ``late`` for every later reading, alone.  The
     chosen reading is the coldest, the smaller seq on ties.

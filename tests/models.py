@@ -117,16 +117,9 @@ def window_min_lateness(rows, size=15, delay=2, lateness=5):
     max_ts = None
     on_time = {}
     updates = {}
-    fired = set()
     heap = []
     for seq, key, ts, temp in rows:
         wm = None if max_ts is None else max_ts - delay
-        if wm is not None:
-            while heap and heap[0][0] <= wm:
-                end, k = heapq.heappop(heap)
-                c = on_time[(k, end)]
-                out[(k, end * 1000, "first", seq)] = (c[1], c[2], c[0])
-                fired.add((k, end))
         end = ts - ts % size + size
         cand = (temp, seq, ts)
         if wm is None or wm < end:
@@ -144,6 +137,11 @@ def window_min_lateness(rows, size=15, delay=2, lateness=5):
         else:
             out[(key, end * 1000, "late", seq)] = (seq, ts, temp)
         max_ts = ts if max_ts is None else max(max_ts, ts)
+        # This arrival moves the watermark; windows it passes fire now.
+        while heap and heap[0][0] <= max_ts - delay:
+            w_end, k = heapq.heappop(heap)
+            c = on_time[(k, w_end)]
+            out[(k, w_end * 1000, "first", seq)] = (c[1], c[2], c[0])
     while heap:
         end, k = heapq.heappop(heap)
         c = on_time[(k, end)]
