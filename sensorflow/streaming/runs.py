@@ -69,3 +69,35 @@ def idempotent_batch_writer(path: str):
         batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
     return write
+
+
+def run_until_caught_up(stream: DataFrame, label: str, run_dir: str | None = None,
+                        interval: str = "1 second", timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """Like ``run_to_table`` for queries with processing-time timers.
+
+    Such queries keep running timer-only micro-batches, so ``availableNow``
+    never ends and ``processAllAvailable`` never returns.  This runs on a
+    processing-time trigger and stops once a micro-batch has completed with no
+    new input and no data waiting.
+    """
+    import time
+
+    spark = stream.sparkSession
+    base = run_dir or new_run_dir(spark, label)
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "checkpoint")
+    query = start_to_files(stream, out, ckpt, "append", trigger={"processingTime": interval})
+    deadline = time.monotonic() + timeout_s
+    try:
+        while True:
+            if query.exception() is not None:
+                raise query.exception()
+            progress = query.lastProgress
+            if (progress is not None and progress.get("numInputRows", 0) == 0
+                    and not query.status.get("isDataAvailable", True)):
+                break
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"streaming query did not catch up within {timeout_s} s")
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    return spark.read.schema(stream.schema).parquet(out)
