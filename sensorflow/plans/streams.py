@@ -64,3 +64,78 @@ def stream_window_counts_watermark(spark: SparkSession, data_dir: str, size: int
               .agg(F.count(F.lit(1)).alias("count"))
               .select("id", F.unix_millis("window.end").alias("window_end_ms"), "count"))
     return run_to_table(counts, "stream_window_counts_watermark")
+
+
+def _batch_folders(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(path).select(*columns)
+
+
+def ingest_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly landed lines parsed once per micro-batch into a readings and a quarantine table.
+
+    Returns the readings table; the quarantine table sits beside it.
+    """
+    from sensorflow.session import new_run_dir
+    from sensorflow.sources.lines import READING_COLUMNS
+    from sensorflow.streaming.ingest import line_ingest_batch, start_ingest
+    from sensorflow.streaming.runs import await_query
+
+    configure(spark)
+    base = new_run_dir(spark, "ingest_reading_lines")
+    good, bad = f"{base}/readings", f"{base}/quarantine"
+    query = start_ingest(table_stream(spark, data_dir, "reading_lines"), line_ingest_batch(good, bad),
+                         f"{base}/checkpoint")
+    await_query(query)
+    return _batch_folders(spark, good, READING_COLUMNS)
+
+
+def ingest_topic_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic ``sensor`` records into readings with their positions, rejects quarantined;
+    the query checkpoint holds the consumed positions, so a restart resumes after them."""
+    from sensorflow.session import new_run_dir
+    from sensorflow.streaming.ingest import TOPIC_READING_COLUMNS, start_ingest, topic_ingest_batch
+    from sensorflow.streaming.runs import await_query
+
+    configure(spark)
+    base = new_run_dir(spark, "ingest_topic_readings")
+    good, bad = f"{base}/readings", f"{base}/quarantine"
+    query = start_ingest(table_stream(spark, data_dir, "topic_records"), topic_ingest_batch(good, bad),
+                         f"{base}/checkpoint")
+    await_query(query)
+    return _batch_folders(spark, good, TOPIC_READING_COLUMNS)
+
+
+def operator_state_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global running count of parsed readings whose committed total survives restarts."""
+    from sensorflow.session import new_run_dir
+    from sensorflow.streaming.counters import numbering_batch
+    from sensorflow.streaming.ingest import start_ingest
+    from sensorflow.streaming.runs import await_query
+
+    configure(spark)
+    base = new_run_dir(spark, "operator_state_count")
+    readings = accepted(parse_lines(table_stream(spark, data_dir, "reading_lines")), ["seq"])
+    await_query(start_ingest(readings, numbering_batch(f"{base}/out"), f"{base}/checkpoint"))
+    return _batch_folders(spark, f"{base}/out", ["seq", "count"])
+
+
+def id_length_timers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id length per reading, each registering a processing-time timer 5 s later that emits nothing."""
+    from sensorflow.streaming.runs import run_until_caught_up
+    from sensorflow.streaming.stateful import id_length_timer_stream
+
+    configure(spark)
+    readings = accepted(parse_lines(table_stream(spark, data_dir, "reading_lines")), ["seq", "id"])
+    return run_until_caught_up(id_length_timer_stream(readings), "id_length_timers")
+
+
+def side_output_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main (above 30) and side outputs written as two sinks from one scan, read back together."""
+    from sensorflow.operators.routing import side_output
+    from sensorflow.plans.inputs import accepted_line_readings
+    from sensorflow.session import new_run_dir
+    from sensorflow.sinks.files import write_routes
+
+    path = new_run_dir(spark, "side_output_split")
+    write_routes(side_output(accepted_line_readings(spark, data_dir)), path)
+    return spark.read.parquet(path).select("output", "seq", "id", "timestamp", "temperature")

@@ -64,3 +64,21 @@ def test_line_echo_is_exact(spark, sf0001):
     exp = read_table(spark, sf0001, "reading_lines").select("seq", "origin", "line")
     assert got.count() == exp.count()
     assert got.exceptAll(exp).count() == 0
+
+
+def test_stream_jobs_equal_batch_forms(spark, sf0001):
+    from sensorflow.plans import ingest, keyed
+
+    pairs = [
+        (streams.ingest_reading_lines, ingest.ingest_reading_lines),
+        (streams.ingest_topic_readings, ingest.ingest_topic_readings),
+        (streams.operator_state_count, keyed.operator_state_count),
+        (streams.id_length_timers, keyed.id_length_timers),
+        (streams.side_output_split, keyed.side_output_split),
+        (streams.topic_string_stream, ingest.topic_string_stream),
+    ]
+    for stream_job, batch_job in pairs:
+        got = stream_job(spark, sf0001)
+        exp = batch_job(spark, sf0001).select(*got.columns)
+        assert got.count() == exp.count(), stream_job.__name__
+        assert got.exceptAll(exp).count() == 0, stream_job.__name__
