@@ -100,3 +100,23 @@ def hash_partition_by_key(spark: SparkSession, data_dir: str, n: int = 8) -> Dat
 
 def single_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitioning.single_partition(_all_records(spark, data_dir))
+
+
+VALID_READINGS_SQL = """
+SELECT * FROM readings WHERE id IS NOT NULL AND "timestamp" IS NOT NULL AND isfinite(temperature)
+"""
+
+# DuckDB statement of each sensor's last-arriving valid reading.
+LATEST_READING_PER_SENSOR_SQL = f"""
+SELECT id, max(seq) AS seq, arg_max("timestamp", seq) AS "timestamp", arg_max(temperature, seq) AS temperature
+FROM ({VALID_READINGS_SQL}) GROUP BY id
+"""
+
+# DuckDB statement of the running max with the first reading's timestamp.
+ROLLING_MAX_SQL = f"""
+SELECT seq, id,
+       first_value("timestamp") OVER (PARTITION BY id ORDER BY seq) AS "timestamp",
+       max(temperature) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS temperature
+FROM ({VALID_READINGS_SQL})
+"""

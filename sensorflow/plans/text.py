@@ -23,3 +23,15 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return temperature_quantiles(valid_record_readings(spark, data_dir))
+
+
+# DuckDB statement of the batch word count (single-space tokens, Java split rules).
+WORD_COUNT_BATCH_SQL = """
+WITH t AS (
+  SELECT CASE WHEN line = '' THEN ['']
+              WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS toks
+  FROM text_lines
+)
+SELECT w AS word, count(*) AS count FROM (SELECT unnest(toks) AS w FROM t) GROUP BY w
+"""

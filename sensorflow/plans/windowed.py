@@ -76,3 +76,68 @@ def event_time_timers(spark: SparkSession, data_dir: str, delay: int = 10) -> Da
     r = valid_record_readings(spark, data_dir)
     return (r.groupBy("id", ((F.col("timestamp") + F.lit(delay)) * 1000).alias("timer_ms"))
             .agg(F.count(F.lit(1)).alias("readings")))
+
+
+_VALID = """(SELECT * FROM readings WHERE id IS NOT NULL AND "timestamp" IS NOT NULL AND isfinite(temperature))"""
+
+# DuckDB statement of the coldest reading per sensor and 15 s window.
+TUMBLING_WINDOW_MIN_SQL = f"""
+SELECT id, (("timestamp" - ("timestamp" % 15 + 15) % 15) + 15) * 1000 AS window_end_ms,
+       arg_min(seq, (temperature, seq)) AS seq, arg_min("timestamp", (temperature, seq)) AS "timestamp",
+       min(temperature) AS temperature
+FROM {_VALID} GROUP BY 1, 2
+"""
+
+# DuckDB statement of per-window sums with the first arrival's fields.
+WINDOW_SUM_FIRST_SQL = f"""
+SELECT id, (("timestamp" - ("timestamp" % 15 + 15) % 15) + 15) * 1000 AS window_end_ms,
+       min(seq) AS seq, arg_min("timestamp", seq) AS "timestamp", sum(temperature) AS temperature
+FROM {_VALID} GROUP BY 1, 2
+"""
+
+# DuckDB statement of per-window statistics.
+SENSOR_WINDOW_STATS_SQL = f"""
+SELECT id, (("timestamp" - ("timestamp" % 15 + 15) % 15) + 15) * 1000 AS window_end_ms, count(*) AS count,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       avg(temperature) AS avg_temperature, arg_min(temperature, seq) AS first_temperature,
+       arg_max(temperature, seq) AS last_temperature
+FROM {_VALID} GROUP BY 1, 2
+"""
+
+# DuckDB statement of counts per 15 s window of arrival time.
+ARRIVAL_WINDOW_COUNTS_SQL = f"""
+SELECT id, ((epoch_us(arrived_at) // 15000000) + 1) * 15000 AS window_end_ms, count(*) AS count
+FROM {_VALID} GROUP BY 1, 2
+"""
+
+# DuckDB statement of distinct event-time timers.
+EVENT_TIME_TIMERS_SQL = f"""
+SELECT id, ("timestamp" + 10) * 1000 AS timer_ms, count(*) AS readings FROM {_VALID} GROUP BY 1, 2
+"""
+
+# DuckDB statement of the watermark each reading meets.
+EVENT_WATERMARKS_SQL = f"""
+SELECT seq, id, "timestamp",
+       (max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2) * 1000
+         AS watermark_ms
+FROM {_VALID}
+"""
+
+# DuckDB statement of the on-time / update / late class of each reading.
+LATE_ROW_CLASSES_SQL = f"""
+WITH w AS (
+  SELECT seq, id, "timestamp", ("timestamp" - ("timestamp" % 15 + 15) % 15) + 15 AS wend,
+         max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2 AS wm
+  FROM {_VALID}
+)
+SELECT seq, id, "timestamp", wend * 1000 AS window_end_ms, wm * 1000 AS watermark_ms,
+       CASE WHEN wm IS NULL OR wm < wend THEN 'on_time' WHEN wm < wend + 5 THEN 'update' ELSE 'late' END AS kind
+FROM w
+"""
+
+# DuckDB statement of the mean of each full block of ten readings per sensor.
+COUNT_WINDOW_TUMBLING_AVERAGE_SQL = f"""
+WITH n AS (SELECT seq, id, temperature, row_number() OVER (PARTITION BY id ORDER BY seq) AS n FROM {_VALID})
+SELECT id, max(seq) AS seq, avg(temperature) AS avg_temperature
+FROM n GROUP BY id, (n - 1) // 10 HAVING count(*) = 10
+"""
