@@ -31,11 +31,11 @@ def ingest_quality(parsed_lines: DataFrame) -> DataFrame:
 
 def dedupe_replays(readings: DataFrame) -> DataFrame:
     """Keep the first arrival of each distinct ``(id, timestamp, temperature)``, with its copy count."""
-    first = F.min(F.struct("seq", "arrived_at", "temperature")).alias("_f")
     return (readings.groupBy("id", "timestamp", "temperature")
-            .agg(first, F.count(F.lit(1)).alias("copies"))
-            .select("_f.seq", "_f.arrived_at", "id", "timestamp",
-                    F.col("_f.temperature").alias("temperature"), "copies"))
+            .agg(F.min("seq").alias("_seq"), F.min_by("arrived_at", "seq").alias("_arrived_at"),
+                 F.min_by("temperature", "seq").alias("_temperature"), F.count(F.lit(1)).alias("copies"))
+            .select(F.col("_seq").alias("seq"), F.col("_arrived_at").alias("arrived_at"), "id", "timestamp",
+                    F.col("_temperature").alias("temperature"), "copies"))
 
 
 def temperature_quantiles(readings: DataFrame, accuracy: int = 10_000, key: str = "id") -> DataFrame:

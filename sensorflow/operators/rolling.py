@@ -41,7 +41,7 @@ def rolling_aggregates(readings: DataFrame, key: str = "id") -> DataFrame:
     scanned = prefix_scan(readings, [key], ["seq"], [
         Agg("_hot", "max", F.struct(F.col("temperature"), (-F.col("seq")).alias("ns"),
                                     F.col("timestamp"))),
-        Agg("_first", "min", F.struct(F.col("seq"), F.col("timestamp"))),
+        Agg("_first_ts", "first", F.col("timestamp")),
         Agg("_sum", "sum", F.col("temperature")),
         Agg("_max_ts", "max", F.col("timestamp")),
         Agg("_max_t", "max", F.col("temperature")),
@@ -49,7 +49,7 @@ def rolling_aggregates(readings: DataFrame, key: str = "id") -> DataFrame:
     rows = F.array(
         F.struct(F.lit("maxTemperature").alias("output"), F.col("_hot.timestamp").alias("timestamp"),
                  F.col("_hot.temperature").alias("temperature")),
-        F.struct(F.lit("sumTemperature").alias("output"), F.col("_first.timestamp").alias("timestamp"),
+        F.struct(F.lit("sumTemperature").alias("output"), F.col("_first_ts").alias("timestamp"),
                  F.col("_sum").alias("temperature")),
         F.struct(F.lit("reduceTemperature").alias("output"), F.col("_max_ts").alias("timestamp"),
                  F.col("_max_t").alias("temperature")),
@@ -61,19 +61,22 @@ def rolling_aggregates(readings: DataFrame, key: str = "id") -> DataFrame:
 def rolling_max(readings: DataFrame, key: str = "id") -> DataFrame:
     """Running max temperature; other fields from the key's first reading."""
     scanned = prefix_scan(readings, [key], ["seq"], [
-        Agg("_first", "min", F.struct(F.col("seq"), F.col("timestamp"))),
+        Agg("_first_ts", "first", F.col("timestamp")),
         Agg("_max_t", "max", F.col("temperature")),
     ])
-    return scanned.select("seq", F.col(key).alias("id"), F.col("_first.timestamp").alias("timestamp"),
+    return scanned.select("seq", F.col(key).alias("id"), F.col("_first_ts").alias("timestamp"),
                           F.col("_max_t").alias("temperature"))
 
 
 def with_previous(readings: DataFrame, value: str = "temperature", key: str = "id",
                   order: tuple[str, ...] = ("seq",), name: str = "previous") -> DataFrame:
-    """Add the key's previous ``value`` along ``order`` (null for its first row)."""
-    last = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
-    scanned = prefix_scan(readings, [key], list(order), [Agg("_prev", "max", last, inclusive=False)])
-    return scanned.withColumn(name, F.col("_prev._v")).drop("_prev")
+    """Add the key's previous ``value`` along ``order`` (null for its first row).
+
+    ``value`` must not be null.
+    """
+    scanned = prefix_scan(readings, [key], list(order),
+                          [Agg("_prev", "last", F.col(value), inclusive=False)])
+    return scanned.withColumnRenamed("_prev", name)
 
 
 def jump_alerts(readings: DataFrame, threshold: float = 10.0, key: str = "id") -> DataFrame:
@@ -89,15 +92,15 @@ def jump_alerts(readings: DataFrame, threshold: float = 10.0, key: str = "id") -
 
 def latest_per_key(readings: DataFrame, key: str = "id", order: str = "seq",
                    fields: tuple[str, ...] = ("seq", "timestamp", "temperature")) -> DataFrame:
-    """One row per key with the fields of its last-arriving row.
+    """One row per key with the fields of its last-arriving row (``order`` is unique).
 
-    A plain aggregate: Spark combines partial maxima before the shuffle, so a
-    hot key costs one row per input partition, not all of its rows.
+    A plain hash aggregate of ``max_by`` values: Spark combines partial
+    results before the shuffle, so a hot key costs one row per input
+    partition, not all of its rows.
     """
     fields = tuple(f for f in fields if f != order)
-    latest = F.max(F.struct(F.col(order), *[F.col(f) for f in fields])).alias("_last")
-    return (readings.groupBy(key).agg(latest)
-            .select(key, F.col(f"_last.{order}").alias(order), *[F.col(f"_last.{f}").alias(f) for f in fields]))
+    aggs = [F.max(order).alias(order)] + [F.max_by(f, order).alias(f) for f in fields]
+    return readings.groupBy(key).agg(*aggs).select(key, order, *fields)
 
 
 def reading_history(readings: DataFrame, max_len: int = 10, key: str = "id",

@@ -43,15 +43,22 @@ MIN_ROWS_CONF = "sensorflow.scan.minRowsPerChunk"
 MAX_CHUNKS_CONF = "sensorflow.scan.maxChunks"
 
 _CHUNK = "_scan_chunk"
+# Null-free stand-ins for key columns, by Spark type name.
+_NULL_FREE = {"string": "", "long": 0, "integer": 0, "short": 0, "byte": 0, "double": 0.0,
+              "float": 0.0, "boolean": False}
 
 
 @dataclass(frozen=True)
 class Agg:
     """One running aggregate.
 
-    ``kind`` is ``sum``, ``count``, ``max`` or ``min``; ``value`` is the per-row
-    input (ignored for ``count``); ``inclusive`` says whether the current row
-    counts toward its own value (``False`` gives "over earlier rows only").
+    ``kind`` is ``sum``, ``count``, ``max``, ``min``, ``first`` or ``last``;
+    ``value`` is the per-row input (ignored for ``count``); ``inclusive`` says
+    whether the current row counts toward its own value (``False`` gives
+    "over earlier rows only").  ``first`` and ``last`` take the value of the
+    earliest / latest row along the order; their values must not be null, and
+    they keep the per-chunk summary a primitive hash aggregate when the order
+    is a single column.
     """
 
     name: str
@@ -62,11 +69,18 @@ class Agg:
     def _frame_agg(self) -> Column:
         if self.kind == "count":
             return F.count(F.lit(1))
-        fn = {"sum": F.sum, "max": F.max, "min": F.min}[self.kind]
+        fn = {"sum": F.sum, "max": F.max, "min": F.min, "first": F.first, "last": F.last}[self.kind]
         return fn(self.value)
 
+    def _summary_agg(self, order: list[str]) -> Column:
+        if self.kind in ("first", "last"):
+            by = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
+            return (F.min_by if self.kind == "first" else F.max_by)(self.value, by)
+        return self._frame_agg()
+
     def _carry_agg(self, col: str) -> Column:
-        fn = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}[self.kind]
+        fn = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min, "first": F.first,
+              "last": F.last}[self.kind]
         return fn(F.col(col))
 
     def _combine(self, carry: Column, local: Column) -> Column:
@@ -75,6 +89,10 @@ class Agg:
         if self.kind == "sum":
             return (F.when(carry.isNull(), local).when(local.isNull(), carry)
                     .otherwise(carry + local))
+        if self.kind == "first":
+            return F.coalesce(carry, local)
+        if self.kind == "last":
+            return F.coalesce(local, carry)
         if self.kind == "max":
             return F.greatest(carry, local)
         return F.least(carry, local)
@@ -158,29 +176,51 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             out = out.withColumn(a.name, a._frame_agg().over(frame(a.inclusive, keys)))
         return out
 
-    bucket = F.floor(F.col(order[0]).cast("double") / F.lit(float(width))).cast("double")
-    chunked = df.withColumn(_CHUNK, -bucket if descending else bucket)
-    part = keys + [_CHUNK]
+    scaled = F.col(order[0]).cast("double") / F.lit(float(width))
+    # floor() of a double saturates instead of overflowing, so any BIGINT order value is safe.
+    chunked = df.withColumn(_CHUNK, F.floor(-scaled if descending else scaled))
+    # Keys enter the window and the carry join as the same plain columns (a null
+    # flag plus a null-free value), so the join reuses the window's shuffle of
+    # the large side and only the small carry table moves.
+    key_cols, key_exprs = [], []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        default = _NULL_FREE.get(dtype.typeName())
+        if default is None:
+            key_cols.append(k)
+            continue
+        flag, value = f"_kn{i}", f"_kv{i}"
+        key_exprs += [F.col(k).isNull().alias(flag), F.coalesce(F.col(k), F.lit(default).cast(dtype)).alias(value)]
+        key_cols += [flag, value]
+    if key_exprs:
+        chunked = chunked.select("*", *key_exprs)
+    part = key_cols + [_CHUNK]
     local = chunked
     for a in aggs:
         local = local.withColumn(f"_local_{a.name}", a._frame_agg().over(frame(a.inclusive, part)))
 
-    summary = chunked.groupBy(*part).agg(*[a._frame_agg().alias(f"_tot_{a.name}") for a in aggs])
-    carry_w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_CHUNK) \
+    summary = chunked.groupBy(*part).agg(*[a._summary_agg(order).alias(f"_tot_{a.name}") for a in aggs])
+    carry_w = (Window.partitionBy(*key_cols) if key_cols else Window.partitionBy()).orderBy(_CHUNK) \
         .rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        *[F.col(k).alias(f"_ck_{k}") for k in part],
+        *part,
         *[a._carry_agg(f"_tot_{a.name}").over(carry_w).alias(f"_carry_{a.name}") for a in aggs],
     )
     if not keys:
         # One row per chunk and at most max_chunks chunks: a proven bound.
         carry = F.broadcast(carry)
-    cond = [F.col(k).eqNullSafe(F.col(f"_ck_{k}")) for k in part]
-    joined = local.join(carry, on=cond, how="left")
+    plain = all(c.startswith("_k") or c == _CHUNK for c in part)
+    if plain:
+        joined = local.join(carry, on=part, how="left")
+    else:
+        renamed = carry.select(*[F.col(c).alias(f"_ck_{c}") for c in part],
+                               *[f"_carry_{a.name}" for a in aggs])
+        joined = local.join(renamed, on=[F.col(c).eqNullSafe(F.col(f"_ck_{c}")) for c in part], how="left")
+        joined = joined.drop(*[f"_ck_{c}" for c in part])
     out = joined
     for a in aggs:
         out = out.withColumn(a.name, a._combine(F.col(f"_carry_{a.name}"), F.col(f"_local_{a.name}")))
-    drop = [f"_ck_{k}" for k in part] + [_CHUNK]
+    drop = [c for c in part if c not in keys]
     drop += [f"_local_{a.name}" for a in aggs] + [f"_carry_{a.name}" for a in aggs]
     return out.drop(*drop)
 

@@ -50,10 +50,11 @@ def tumbling_counts(readings: DataFrame, size: int = 15, time_col: str = "timest
 
 def tumbling_sum_first(readings: DataFrame, size: int = 15, key: str = "id") -> DataFrame:
     """Sum of temperatures per window; seq and timestamp of the window's first arrival."""
-    first = F.min(F.struct("seq", "timestamp")).alias("_f")
     return (readings.withColumn("window_end_ms", window_end_ms(F.col("timestamp"), size))
-            .groupBy(key, "window_end_ms").agg(first, F.sum("temperature").alias("temperature"))
-            .select(F.col(key).alias("id"), "window_end_ms", "_f.seq", "_f.timestamp", "temperature"))
+            .groupBy(key, "window_end_ms").agg(F.min("seq").alias("seq"),
+                                               F.min_by("timestamp", "seq").alias("timestamp"),
+                                               F.sum("temperature").alias("temperature"))
+            .select(F.col(key).alias("id"), "window_end_ms", "seq", "timestamp", "temperature"))
 
 
 def window_stats(readings: DataFrame, size: int = 15, key: str = "id") -> DataFrame:
@@ -64,12 +65,10 @@ def window_stats(readings: DataFrame, size: int = 15, key: str = "id") -> DataFr
                 F.min("temperature").alias("min_temperature"),
                 F.max("temperature").alias("max_temperature"),
                 F.avg("temperature").alias("avg_temperature"),
-                F.min(F.struct("seq", "temperature")).alias("_first"),
-                F.max(F.struct("seq", "temperature")).alias("_last"))
+                F.min_by("temperature", "seq").alias("first_temperature"),
+                F.max_by("temperature", "seq").alias("last_temperature"))
             .select(F.col(key).alias("id"), "window_end_ms", "count", "min_temperature",
-                    "max_temperature", "avg_temperature",
-                    F.col("_first.temperature").alias("first_temperature"),
-                    F.col("_last.temperature").alias("last_temperature")))
+                    "max_temperature", "avg_temperature", "first_temperature", "last_temperature"))
 
 
 def sliding_counts(readings: DataFrame, size: int = 15, slide: int = 2, key: str = "id") -> DataFrame:
