@@ -72,7 +72,7 @@ def idempotent_batch_writer(path: str):
 
 
 def run_until_caught_up(stream: DataFrame, label: str, run_dir: str | None = None,
-                        interval: str = "1 second", timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                        interval: str = "200 milliseconds", timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Like ``run_to_table`` for queries with processing-time timers.
 
     Such queries keep running timer-only micro-batches, so ``availableNow``
@@ -97,7 +97,7 @@ def run_until_caught_up(stream: DataFrame, label: str, run_dir: str | None = Non
                 break
             if time.monotonic() > deadline:
                 raise TimeoutError(f"streaming query did not catch up within {timeout_s} s")
-            time.sleep(0.5)
+            time.sleep(0.2)
     finally:
         query.stop()
     return spark.read.schema(stream.schema).parquet(out)
