@@ -95,3 +95,138 @@ def id_length_timer_stream(readings: DataFrame, delay_ms: int = 5000) -> DataFra
     return (readings.select("seq", "id").filter(F.col("id").isNotNull()).groupBy("id")
             .transformWithStateInPandas(statefulProcessor=LengthWithTimers(delay_ms), outputStructType=schema,
                                         outputMode="Append", timeMode="ProcessingTime"))
+
+
+PREV_STATE = T.StructType([T.StructField("t", T.DoubleType())])
+RISE_STATE = T.StructType([T.StructField("prev", T.DoubleType()), T.StructField("deadline", T.LongType())])
+HISTORY_ITEM = T.StructType([T.StructField("t", T.DoubleType())])
+
+# Java's Double.MIN_VALUE: the starting "previous" temperature of the rise alert.
+SMALLEST_POSITIVE_DOUBLE = 5e-324
+
+
+class JumpAlerts(StatefulProcessor):
+    """Alert when consecutive readings of a key differ by at least ``threshold``."""
+
+    def __init__(self, threshold: float = 10.0):
+        self.threshold = threshold
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.prev = handle.getValueState("prev", PREV_STATE)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        before = self.prev.get()[0] if self.prev.exists() else None
+        previous = pdf["temperature"].shift(1)
+        if before is not None:
+            previous.iloc[0] = before
+        pdf["previous"] = previous
+        self.prev.update((float(pdf["temperature"].iloc[-1]),))
+        hit = pdf[(pdf["temperature"] - pdf["previous"]).abs() >= self.threshold]
+        yield hit[["id", "seq", "previous", "temperature"]]
+
+    def close(self) -> None:
+        pass
+
+
+class ArrivalRiseAlerts(StatefulProcessor):
+    """Sustained-rise alert timed by arrival, with processing-time timers.
+
+    A rise arms a deadline (``now + interval_ms``) and registers a timer; a
+    drop cancels it and deletes the timer.  A row handler fires an overdue
+    deadline itself before handling the row, because Spark delivers a
+    micro-batch's rows before its expired timers.
+    """
+
+    def __init__(self, interval_ms: int = 10_000, message_interval: str = "10"):
+        self.interval_ms = interval_ms
+        self.message_interval = message_interval
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("rise", RISE_STATE)
+
+    def _alert(self, key_id, when):
+        return {"id": key_id, "alert_time_ms": int(when),
+                "message": f"传感器{key_id}温度值连续{self.message_interval}s上升"}
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        prev, deadline = self.state.get() if self.state.exists() else (SMALLEST_POSITIVE_DOUBLE, None)
+        out = []
+        for now, temp in zip(pdf["now_ms"].tolist(), pdf["temperature"].tolist()):
+            if deadline is not None and now >= deadline:
+                out.append(self._alert(key[0], deadline))
+                self.handle.deleteTimer(int(deadline))
+                deadline = None
+            if temp > prev and deadline is None:
+                deadline = int(now) + self.interval_ms
+                self.handle.registerTimer(deadline)
+            elif temp < prev and deadline is not None:
+                self.handle.deleteTimer(int(deadline))
+                deadline = None
+            prev = temp
+        self.state.update((float(prev), deadline))
+        yield pd.DataFrame(out, columns=["id", "alert_time_ms", "message"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        when = expiredTimerInfo.getExpiryTimeInMs()
+        prev, deadline = self.state.get() if self.state.exists() else (SMALLEST_POSITIVE_DOUBLE, None)
+        if deadline is not None and deadline == when:
+            self.state.update((prev, None))
+            yield pd.DataFrame([self._alert(key[0], when)], columns=["id", "alert_time_ms", "message"])
+
+    def close(self) -> None:
+        pass
+
+
+class ReadingHistory(StatefulProcessor):
+    """Per reading, the key's earlier temperatures (oldest first), kept in list state of at most ``max_len``."""
+
+    def __init__(self, max_len: int = 10):
+        self.max_len = max_len
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.items = handle.getListState("history", HISTORY_ITEM)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        hist = [r[0] for r in self.items.get()] if self.items.exists() else []
+        out = []
+        for temp in pdf["temperature"].tolist():
+            out.append(list(hist[-self.max_len:]) if self.max_len > 0 else list(hist))
+            hist.append(float(temp))
+            if self.max_len > 0 and len(hist) > self.max_len:
+                hist = hist[-self.max_len:]
+        self.items.put([(t,) for t in hist])
+        yield pd.DataFrame({"seq": pdf["seq"].tolist(), "id": pdf["id"].tolist(), "history": out})
+
+    def close(self) -> None:
+        pass
+
+
+def jump_alert_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
+    """Jump alerts on a stream of readings (``seq, id, temperature``)."""
+    schema = "id string, seq long, previous double, temperature double"
+    return (readings.select("seq", "id", "temperature").groupBy("id")
+            .transformWithStateInPandas(statefulProcessor=JumpAlerts(threshold), outputStructType=schema,
+                                        outputMode="Append", timeMode="None"))
+
+
+def arrival_rise_alert_stream(readings: DataFrame, interval_ms: int = 10_000) -> DataFrame:
+    """Sustained-rise alerts timed by ``arrived_at`` on a stream, with processing-time timers."""
+    schema = "id string, alert_time_ms long, message string"
+    text = str(interval_ms // 1000) if interval_ms % 1000 == 0 else str(interval_ms / 1000)
+    timed = readings.select("seq", "id", "temperature", F.unix_millis("arrived_at").alias("now_ms"))
+    return (timed.groupBy("id")
+            .transformWithStateInPandas(statefulProcessor=ArrivalRiseAlerts(interval_ms, text),
+                                        outputStructType=schema, outputMode="Append",
+                                        timeMode="ProcessingTime"))
+
+
+def reading_history_stream(readings: DataFrame, max_len: int = 10) -> DataFrame:
+    """Per reading, the key's earlier temperatures from capped list state."""
+    schema = "seq long, id string, history array<double>"
+    return (readings.select("seq", "id", "temperature").groupBy("id")
+            .transformWithStateInPandas(statefulProcessor=ReadingHistory(max_len), outputStructType=schema,
+                                        outputMode="Append", timeMode="None"))

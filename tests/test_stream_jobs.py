@@ -102,3 +102,32 @@ def test_id_length_with_processing_time_timers(spark, sf0001):
     exp = readings.select("seq", "id", utf16_length(F.col("id")).alias("id_length"))
     assert got.count() == exp.count()
     assert got.exceptAll(exp).count() == 0
+
+
+def _records_stream(spark, sf0001, scratch):
+    from sensorflow.functions.readings import valid_reading
+
+    recs = read_table(spark, sf0001, "readings").filter(valid_reading())
+    recs.coalesce(1).write.parquet(os.path.join(scratch, "in"))
+    return recs, folder_stream(spark, os.path.join(scratch, "in"), recs.schema)
+
+
+def test_keyed_state_streams_match_batch(spark, sf0001):
+    from sensorflow.operators.alerts import arrival_rise_alerts
+    from sensorflow.operators.rolling import jump_alerts, reading_history
+    from sensorflow.streaming.stateful import (arrival_rise_alert_stream, jump_alert_stream,
+                                               reading_history_stream)
+
+    scratch = tempfile.mkdtemp(prefix="keyed-")
+    recs, stream = _records_stream(spark, sf0001, scratch)
+    jumps = run_to_table(jump_alert_stream(stream), "j", run_dir=os.path.join(scratch, "j"))
+    exp = jump_alerts(recs)
+    assert jumps.count() == exp.count() and jumps.exceptAll(exp.select(*jumps.columns)).count() == 0
+
+    hist = run_to_table(reading_history_stream(stream, 3), "h", run_dir=os.path.join(scratch, "h"))
+    exp = reading_history(recs, 3)
+    assert hist.count() == exp.count() and hist.exceptAll(exp.select(*hist.columns)).count() == 0
+
+    rises = run_until_caught_up(arrival_rise_alert_stream(stream), "r", run_dir=os.path.join(scratch, "r"))
+    exp = arrival_rise_alerts(recs)
+    assert rises.count() == exp.count() and rises.exceptAll(exp.select(*rises.columns)).count() == 0
