@@ -131,3 +131,18 @@ def test_keyed_state_streams_match_batch(spark, sf0001):
     rises = run_until_caught_up(arrival_rise_alert_stream(stream), "r", run_dir=os.path.join(scratch, "r"))
     exp = arrival_rise_alerts(recs)
     assert rises.count() == exp.count() and rises.exceptAll(exp.select(*rises.columns)).count() == 0
+
+
+def test_live_checkpointed_readings_job(spark, sf0001):
+    from sensorflow.streaming.jobs import checkpointed_readings
+
+    scratch = tempfile.mkdtemp(prefix="live-")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    query = checkpointed_readings(table_stream(spark, sf0001, "reading_lines"), out, ckpt)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(out)
+    exp = accepted_line_readings(spark, sf0001).select("seq", "id", "timestamp", "temperature")
+    assert got.count() == exp.count() and got.exceptAll(exp).count() == 0
