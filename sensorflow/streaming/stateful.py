@@ -230,3 +230,60 @@ def reading_history_stream(readings: DataFrame, max_len: int = 10) -> DataFrame:
     return (readings.select("seq", "id", "temperature").groupBy("id")
             .transformWithStateInPandas(statefulProcessor=ReadingHistory(max_len), outputStructType=schema,
                                         outputMode="Append", timeMode="None"))
+
+
+TIMER_COUNT = T.StructType([T.StructField("n", T.LongType())])
+TIMER_KEY = T.StructType([T.StructField("timer_ms", T.LongType())])
+
+
+class EventTimeTimers(StatefulProcessor):
+    """Register an event-time timer ``delay_ms`` after each reading; report each timer once it fires.
+
+    Map state counts the readings that registered each pending timer, so
+    registering the same time again adds no timer.
+    """
+
+    def __init__(self, delay_ms: int = 10_000):
+        self.delay_ms = delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getMapState("pending", TIMER_KEY, TIMER_COUNT)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = pd.concat(list(rows), ignore_index=True)
+        counts = (pdf["timestamp"] * 1000 + self.delay_ms).value_counts()
+        for when, n in counts.items():
+            k = (int(when),)
+            if self.pending.containsKey(k):
+                self.pending.updateValue(k, (self.pending.getValue(k)[0] + int(n),))
+            else:
+                self.pending.updateValue(k, (int(n),))
+                self.handle.registerTimer(int(when))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        when = expiredTimerInfo.getExpiryTimeInMs()
+        k = (int(when),)
+        if self.pending.containsKey(k):
+            n = self.pending.getValue(k)[0]
+            self.pending.removeKey(k)
+            yield pd.DataFrame({"id": [key[0]], "timer_ms": [int(when)], "readings": [int(n)]})
+
+    def close(self) -> None:
+        pass
+
+
+def event_time_timer_stream(readings: DataFrame, delay_ms: int = 10_000) -> DataFrame:
+    """Event-time timers per sensor on a stream; a timer fires when the watermark passes it.
+
+    The watermark follows the largest event time seen.  The watermarked
+    column is dropped before grouping so that readings behind the watermark
+    still register timers (they fire at the next micro-batch).
+    """
+    timed = (readings.select("id", "timestamp", F.timestamp_seconds("timestamp").alias("_event_time"))
+             .withWatermark("_event_time", "0 seconds").select("id", "timestamp"))
+    schema = "id string, timer_ms long, readings long"
+    return (timed.groupBy("id")
+            .transformWithStateInPandas(statefulProcessor=EventTimeTimers(delay_ms), outputStructType=schema,
+                                        outputMode="Append", timeMode="EventTime"))

@@ -146,3 +146,22 @@ def test_live_checkpointed_readings_job(spark, sf0001):
     got = spark.read.parquet(out)
     exp = accepted_line_readings(spark, sf0001).select("seq", "id", "timestamp", "temperature")
     assert got.count() == exp.count() and got.exceptAll(exp).count() == 0
+
+
+def test_event_time_timers_stream(spark):
+    from sensorflow.streaming.stateful import event_time_timer_stream
+
+    # Made-up readings, one file per micro-batch; the last one arrives behind the watermark.
+    rows = [(1, "a", 100, 1.0), (2, "a", 100, 1.0), (3, "b", 105, 1.0), (4, "a", 130, 1.0), (5, "a", 95, 1.0)]
+    schema = "seq long, id string, timestamp long, temperature double"
+    scratch = tempfile.mkdtemp(prefix="evt-")
+    landing = os.path.join(scratch, "in")
+    os.makedirs(landing)
+    for i, r in enumerate(rows):
+        _land(spark.createDataFrame([r], schema), landing, f"f{i}")
+        time.sleep(0.05)
+    stream = folder_stream(spark, landing, spark.createDataFrame(rows, schema).schema)
+    got = {(r.id, r.timer_ms): r.readings
+           for r in run_to_table(event_time_timer_stream(stream), "e", run_dir=os.path.join(scratch, "run")).collect()}
+    # Every timer at or below the final watermark (130 s) has fired once; 140 s is still pending.
+    assert got == {("a", 110000): 2, ("b", 115000): 1, ("a", 105000): 1}
