@@ -44,23 +44,28 @@ def merge_hash(current: DataFrame, readings: DataFrame, hash_name: str = HASH_NA
 
 
 def jdbc_upsert_batch(batch: DataFrame, url: str, table: str, properties: dict[str, str],
-                      staging_table: str | None = None, key: str = "id", value: str = "temperature",
-                      column: str = "temp", merge_sql: str | None = None) -> None:
+                      key: str = "id", value: str = "temperature", column: str = "temp",
+                      merge_sql: str | None = None) -> None:
     """Apply one micro-batch to a relational table: one write per key, the last value.
 
-    The batch is reduced to its last value per key, bulk-written to a
-    staging table with Spark's JDBC writer, then folded into the target by
-    one MERGE statement (standard SQL; pass ``merge_sql`` for dialects that
-    spell upserts differently).  Not exercised against a live database here.
+    The batch is reduced to its last value per key and bulk-written by Spark's
+    JDBC writer to a staging table created for this call (a unique name),
+    then folded into the target by one MERGE statement (standard SQL; pass
+    ``merge_sql`` with ``{staging}`` for dialects that spell upserts
+    differently), and the staging table is dropped.  Not exercised against a
+    live database here.
     """
-    staging = staging_table or f"{table}_staging"
+    import uuid
+
+    staging = f"{table}_stage_{uuid.uuid4().hex[:12]}"
     latest = latest_per_key(batch, key=key, fields=("seq", value)).select(
         F.col(key).alias("id"), F.col(value).alias(column))
-    latest.write.mode("overwrite").jdbc(url, staging, properties=properties)
-    sql = merge_sql or (
-        f"MERGE INTO {table} t USING {staging} s ON t.id = s.id "
-        f"WHEN MATCHED THEN UPDATE SET {column} = s.{column} "
-        f"WHEN NOT MATCHED THEN INSERT (id, {column}) VALUES (s.id, s.{column})")
+    latest.write.mode("errorifexists").jdbc(url, staging, properties=properties)
+    sql = (merge_sql or (
+        "MERGE INTO {table} t USING {staging} s ON t.id = s.id "
+        "WHEN MATCHED THEN UPDATE SET {column} = s.{column} "
+        "WHEN NOT MATCHED THEN INSERT (id, {column}) VALUES (s.id, s.{column})"
+    )).format(table=table, staging=staging, column=column)
     jvm = batch.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -68,8 +73,11 @@ def jdbc_upsert_batch(batch: DataFrame, url: str, table: str, properties: dict[s
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         stmt = conn.createStatement()
-        stmt.executeUpdate(sql)
-        stmt.close()
+        try:
+            stmt.executeUpdate(sql)
+        finally:
+            stmt.executeUpdate(f"DROP TABLE {staging}")
+            stmt.close()
     finally:
         conn.close()
 

@@ -1,4 +1,4 @@
-"""Row-by-row Python models of the stream semantics, used as brute-force references.
+"""Row-by-row Python models of the stream semantics, used as brute-force oracles.
 
 They walk the rows one at a time exactly as a single-threaded stream job
 would, so they are slow but obviously faithful to the rules.
