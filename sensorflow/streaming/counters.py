@@ -2,36 +2,34 @@
 
 The count of a reading is its rank by seq among all readings so far.  Each
 micro-batch is numbered with a parallel prefix scan, offset by the total
-committed by earlier micro-batches.  The total is stored next to each
-micro-batch's output (folder ``batch_id=<id>``), so after a restart the query
-continues from the committed value: a replayed micro-batch recomputes the
-same offset and overwrites its own folder, never adding a restored count
-twice.  Requires micro-batches to arrive in seq order (files landed in
-order), as a single-threaded counter would.
+committed by earlier micro-batches.  Next to the output, a hidden folder
+(``_totals``) keeps one row per micro-batch with the total after it, written
+only after the micro-batch's rows.  After a restart the query continues from
+the last committed total; a replayed micro-batch recomputes the same offset
+and overwrites its own folders, never adding a restored count twice.
+Requires micro-batches to arrive in seq order (files landed in order), as a
+single-threaded counter would.  Works on any file system Spark can read.
 """
 
 from __future__ import annotations
 
-import os
-import re
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators.scan import running_rank
 
-_BATCH = re.compile(r"batch_id=(\d+)$")
+TOTALS = "_totals"
 
 
 def _committed_total(spark: SparkSession, output: str, before: int) -> int:
-    if not os.path.isdir(output):
-        return 0
-    done = [int(m.group(1)) for d in os.listdir(output) if (m := _BATCH.match(d)) and int(m.group(1)) < before]
-    if not done:
+    try:
+        totals = spark.read.parquet(f"{output}/{TOTALS}")
+    except AnalysisException:
         return 0
-    last = os.path.join(output, f"batch_id={max(done)}")
-    row = spark.read.parquet(last).agg(F.max("count")).first()
-    return int(row[0] or 0) if row else 0
+    row = (totals.filter(F.col("batch_id") < before)
+           .agg(F.max_by("total", "batch_id").alias("t")).first())
+    return int(row["t"]) if row and row["t"] is not None else 0
 
 
 def numbering_batch(output: str):
@@ -41,6 +39,9 @@ def numbering_batch(output: str):
         offset = _committed_total(spark, output, batch_id)
         ranked = running_rank(batch.select("seq"), [], ["seq"], name="_n")
         out = ranked.select("seq", (F.col("_n") + F.lit(offset)).alias("count"))
-        out.write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
+        out.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        written = spark.read.parquet(f"{output}/batch_id={batch_id}").count()
+        (spark.createDataFrame([(offset + written,)], "total long")
+         .write.mode("overwrite").parquet(f"{output}/{TOTALS}/batch_id={batch_id}"))
 
     return run
