@@ -27,7 +27,9 @@ def java_split(text: Column, sep: str) -> Column:
     esc = re.escape(sep)
     stripped = F.regexp_replace(text, f"{esc}+\\z", "")
     return (
-        F.when(text == F.lit(""), F.array(F.lit("")))
+        # Fast path: nothing trailing to drop (no regular expression needed).
+        F.when(~text.endswith(sep) & (text != F.lit("")), F.split(text, esc, -1))
+        .when(text == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, esc, -1))
     )

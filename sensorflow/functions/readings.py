@@ -35,9 +35,19 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("bigint"))
 
 
+def trim_control(text: Column) -> Column:
+    """Remove leading and trailing characters up to U+0020.
+
+    The regular expression runs only when an end character needs removing;
+    a UTF-8 string whose first and last bytes are above 0x20 is returned as is.
+    """
+    clean_ends = (F.substring(text, 1, 1) > F.lit(" ")) & (F.substring(text, -1, 1) > F.lit(" "))
+    return F.when(clean_ends, text).otherwise(F.regexp_replace(text, CONTROL_TRIM_PATTERN, ""))
+
+
 def parse_temperature(text: Column) -> Column:
     """Temperature as a finite DOUBLE, or null when the text breaks the grammar."""
-    trimmed = F.regexp_replace(text, CONTROL_TRIM_PATTERN, "")
+    trimmed = trim_control(text)
     value = trimmed.try_cast("double")
     return F.when(trimmed.rlike(TEMPERATURE_PATTERN) & is_finite(value), value)
 
@@ -84,7 +94,7 @@ def with_parsed_line(df: DataFrame, line_col: str = "line", fields_col: str | No
     fcol = fields_col or "_fields"
     step1 = df.withColumn(fcol, java_split(F.col(line_col), ","))
     step2 = (step1.withColumn("_ts", parse_timestamp(field(F.col(fcol), 1)))
-             .withColumn("_trimmed", F.regexp_replace(field(F.col(fcol), 2), CONTROL_TRIM_PATTERN, "")))
+             .withColumn("_trimmed", trim_control(field(F.col(fcol), 2))))
     step3 = step2.withColumn("_temp", F.when(F.col("_trimmed").rlike(TEMPERATURE_PATTERN),
                                              F.col("_trimmed").try_cast("double")))
     reason = (F.when(F.size(F.col(fcol)) < 3, F.lit(MISSING_FIELD))
