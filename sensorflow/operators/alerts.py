@@ -36,12 +36,24 @@ def rise_message(key: str, interval_text: str):
     return F.concat(F.lit("传感器"), F.col(key), F.lit("温度值连续"), F.lit(interval_text), F.lit("s上升"))
 
 
+# Runs with at most this many rises are folded in one group (a few MB of
+# times); longer runs are chained by pointer doubling.  Session setting
+# ``sensorflow.alerts.foldLimit``.
+FOLD_LIMIT = 1 << 20
+FOLD_LIMIT_CONF = "sensorflow.alerts.foldLimit"
+
+
 def rise_deadlines(readings: DataFrame, interval: int, time_col: str = "timestamp",
                    order: Sequence[str] = ("timestamp", "seq"), key: str = "id",
                    initial: float = SMALLEST_POSITIVE_DOUBLE) -> DataFrame:
-    """``key, alert_time`` for every deadline that fires (``time_col`` units)."""
+    """``key, alert_time`` for every deadline that fires (``time_col`` units).
+
+    ``order`` must end with ``seq`` (unique), and ``time_col`` must not
+    decrease along it within a key.
+    """
     order = list(order)
-    rows = readings.select(key, "temperature", *{time_col, *order})
+    spark = readings.sparkSession
+    rows = readings.select(key, "temperature", *dict.fromkeys([time_col, *order]))
     last = F.struct(*[F.col(c) for c in order], F.col("temperature").alias("_t"))
     with_prev = prefix_scan(rows, [key], order, [Agg("_prev", "max", last, inclusive=False)])
     prev = F.coalesce(F.col("_prev._t"), F.lit(initial))
@@ -52,9 +64,28 @@ def rise_deadlines(readings: DataFrame, interval: int, time_col: str = "timestam
     # The reading that starts run r + 1 bounds the last deadline of run r.
     next_start = (runs.filter("_drop").select(key, (F.col("_run") - 1).alias("_run"),
                                               F.col(time_col).alias("_cut")))
-    ordered = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order],
-                                                   F.col(time_col).alias("_time"))))
-    chains = runs.filter("_rise").groupBy(key, "_run").agg(ordered.alias("_rises"))
+    rises = runs.filter("_rise").select(key, "_run", "seq", F.col(time_col).alias("_time"))
+    limit = int(spark.conf.get(FOLD_LIMIT_CONF, str(FOLD_LIMIT)))
+    sizes = rises.groupBy(key, "_run").agg(F.count(F.lit(1)).alias("_n"))
+    long_runs = sizes.filter(F.col("_n") > limit).select(key, "_run")
+    # A run has no more rises than its sensor has readings: when no sensor
+    # exceeds the limit (one cheap aggregate), no run can.
+    largest = readings.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if largest <= limit or long_runs.limit(1).count() == 0:
+        chained = _fold_chains(rises, key, interval)
+    else:
+        short = rises.join(long_runs, [key, "_run"], "left_anti")
+        long = rises.join(long_runs, [key, "_run"], "left_semi")
+        chained = _fold_chains(short, key, interval).unionByName(_double_chains(long, key, interval))
+    with_cut = chained.join(next_start, [key, "_run"], "left")
+    fires = ~F.col("_last") | F.col("_cut").isNull() | (F.col("_deadline") <= F.col("_cut"))
+    return with_cut.filter(fires).select(key, F.col("_deadline").alias("alert_time"))
+
+
+def _fold_chains(rises: DataFrame, key: str, interval: int) -> DataFrame:
+    """Deadline chain of each run by folding its sorted rises: ``key, _run, _deadline, _last``."""
+    ordered = F.array_sort(F.collect_list(F.struct("_time", "seq")))
+    chains = rises.groupBy(key, "_run").agg(ordered.alias("_rises"))
     step = F.lit(interval)
     init = F.struct(F.lit(None).cast("bigint").alias("d"),
                     F.array().cast("array<bigint>").alias("fired"))
@@ -67,10 +98,52 @@ def rise_deadlines(readings: DataFrame, interval: int, time_col: str = "timestam
                 .otherwise(acc))
 
     folded = chains.select(key, "_run", F.aggregate("_rises", init, merge).alias("_f"))
-    with_cut = folded.join(next_start, [key, "_run"], "left")
-    last_fires = F.col("_cut").isNull() | (F.col("_f.d") <= F.col("_cut"))
-    fired = F.when(last_fires, F.array_append(F.col("_f.fired"), F.col("_f.d"))).otherwise(F.col("_f.fired"))
-    return with_cut.select(key, F.explode(fired).alias("alert_time"))
+    items = F.array_append(F.transform("_f.fired", lambda d: F.struct(d.alias("d"), F.lit(False).alias("last"))),
+                           F.struct(F.col("_f.d").alias("d"), F.lit(True).alias("last")))
+    return (folded.select(key, "_run", F.explode(items).alias("_i"))
+            .select(key, "_run", F.col("_i.d").alias("_deadline"), F.col("_i.last").alias("_last")))
+
+
+def _double_chains(rises: DataFrame, key: str, interval: int) -> DataFrame:
+    """Deadline chains of long runs by pointer doubling: ``key, _run, _deadline, _last``.
+
+    Each rise points to the rise that arms the next deadline after its own
+    (the first rise at or after ``time + interval`` in its run), found by a
+    suffix-min scan.  The chain of a run starts at its first rise; the set of
+    chain members is doubled each round (members reach ``2^k`` further steps
+    through pointers that are themselves composed), so a chain of length L
+    takes about log2(L) rounds of joins and no run is gathered in one task.
+    Each round is checkpointed to keep the plan short.
+    """
+    from sensorflow.session import checkpoint_root
+
+    checkpoint_root(rises.sparkSession)
+    points = rises.select(key, "_run", F.col("_time").alias("_v"), F.lit(1).alias("_mark"),
+                          F.struct("_time", "seq").alias("_cand"), F.lit(None).cast("bigint").alias("_from"))
+    probes = rises.select(key, "_run", (F.col("_time") + F.lit(interval)).alias("_v"), F.lit(0).alias("_mark"),
+                          F.lit(None).cast(points.schema["_cand"].dataType).alias("_cand"),
+                          F.col("seq").alias("_from"))
+    scanned = prefix_scan(points.unionByName(probes), [key, "_run"], ["_v", "_mark"],
+                          [Agg("_next", "min", F.col("_cand"))], descending=True)
+    step = (scanned.filter(F.col("_mark") == 0)
+            .select(F.col("_from").alias("node"), F.col("_next.seq").alias("to"))).checkpoint()
+    heads = rises.groupBy(key, "_run").agg(F.min(F.struct("_time", "seq")).alias("_h"))
+    reached = heads.select(F.col("_h.seq").alias("node")).checkpoint()
+    jump = step
+    size = reached.count()
+    while True:
+        ahead = reached.join(jump, "node").filter(F.col("to").isNotNull()).select(F.col("to").alias("node"))
+        grown = reached.unionByName(ahead).distinct().checkpoint()
+        new_size = grown.count()
+        if new_size == size:
+            break
+        reached, size = grown, new_size
+        nxt = jump.select(F.col("node").alias("to"), F.col("to").alias("_to2"))
+        jump = (jump.join(nxt, "to", "left").select("node", F.col("_to2").alias("to"))).checkpoint()
+    members = reached.join(rises.select(F.col("seq").alias("node"), key, "_run", "_time"), "node")
+    members = members.join(step, "node")
+    return members.select(key, "_run", (F.col("_time") + F.lit(interval)).alias("_deadline"),
+                          F.col("to").isNull().alias("_last"))
 
 
 def rise_alerts(readings: DataFrame, interval: int = 10, key: str = "id") -> DataFrame:

@@ -144,3 +144,28 @@ def test_reading_history(spark, sample, records, mode):
         hist[key].append(temp)
     got = {r.seq: (r.id, tuple(r.history)) for r in keyed.reading_history(spark, sample).collect()}
     assert got == exp
+
+
+@pytest.fixture
+def doubling(spark):
+    """Force every run of rises through the pointer-doubling path."""
+    spark.conf.set("sensorflow.alerts.foldLimit", "1")
+    yield
+    spark.conf.unset("sensorflow.alerts.foldLimit")
+
+
+def test_rise_alerts_by_pointer_doubling(spark, sample, lines, doubling):
+    by_key = defaultdict(list)
+    for seq, key, ts, temp in sorted(lines, key=lambda r: (r[2], r[0])):
+        by_key[key].append((ts, temp))
+    got = {(r.id, r.alert_time) for r in keyed.rise_alerts(spark, sample).collect()}
+    assert got == models.rise_alerts(by_key, 10)
+
+
+def test_arrival_rise_alerts_by_pointer_doubling(spark, sample, records, doubling):
+    rows, arrival = records
+    by_key = defaultdict(list)
+    for seq, key, _ts, temp in rows:
+        by_key[key].append((arrival[seq], temp))
+    got = {(r.id, r.alert_time_ms) for r in keyed.arrival_rise_alerts(spark, sample).collect()}
+    assert got == models.rise_alerts(by_key, 10_000)
