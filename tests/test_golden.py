@@ -204,3 +204,12 @@ def test_history_cap(spark):
     assert got == {1: [], 2: [1.0], 3: [1.0, 2.0], 4: [2.0, 3.0], 5: [3.0, 4.0]}
     full = {r.seq: r.history for r in rolling.reading_history(df, 0).collect()}
     assert full[5] == [1.0, 2.0, 3.0, 4.0]
+
+
+def test_literal_sources(spark):
+    from sensorflow.sources.literal import readings_from_rows, values
+
+    # Made-up readings for the test.
+    df = readings_from_rows(spark, [("s1", 5, 20.0), ("s2", 3, 21.5)])
+    assert [(r.seq, r.id) for r in df.orderBy("seq").collect()] == [(0, "s1"), (1, "s2")]
+    assert [r.value for r in values(spark, [3, 1, 2]).orderBy("seq").collect()] == [3, 1, 2]
