@@ -287,3 +287,104 @@ def event_time_timer_stream(readings: DataFrame, delay_ms: int = 10_000) -> Data
     return (timed.groupBy("id")
             .transformWithStateInPandas(statefulProcessor=EventTimeTimers(delay_ms), outputStructType=schema,
                                         outputMode="Append", timeMode="EventTime"))
+
+
+WINDOW_KEY = T.StructType([T.StructField("end_ms", T.LongType())])
+WINDOW_VALUE = T.StructType([
+    T.StructField("on_t", T.DoubleType()), T.StructField("on_seq", T.LongType()),
+    T.StructField("on_ts", T.LongType()),
+    T.StructField("up_t", T.DoubleType()), T.StructField("up_seq", T.LongType()),
+    T.StructField("up_ts", T.LongType()),
+])
+FIRING_COLUMNS = ["id", "window_end_ms", "firing", "trigger_seq", "seq", "timestamp", "temperature"]
+
+
+class WindowMinLateness(StatefulProcessor):
+    """Coldest reading per window with allowed lateness and a late side output, on a stream.
+
+    Open windows live in map state, keyed by their end.  A reading is on
+    time while the watermark is below its window end (it joins the window
+    and registers an event-time timer at the end), an update while the
+    watermark is less than ``lateness`` past the end (the window is emitted
+    again), and late after that (emitted alone).  The end timer emits the
+    window's first result; a second timer at ``end + lateness`` drops its
+    state.  The watermark is Spark's, advanced between micro-batches, so a
+    reading is judged against the watermark of its micro-batch, and a first
+    firing names no triggering reading.
+    """
+
+    def __init__(self, size: int = 15, lateness: int = 5):
+        self.size_ms = size * 1000
+        self.lateness_ms = lateness * 1000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.windows = handle.getMapState("windows", WINDOW_KEY, WINDOW_VALUE)
+
+    @staticmethod
+    def _better(a, b):
+        """The colder of two (temperature, seq, timestamp) candidates; None-safe."""
+        if a is None or a[0] is None:
+            return b
+        if b is None or b[0] is None:
+            return a
+        return a if (a[0], a[1]) <= (b[0], b[1]) else b
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        wm = timerValues.getCurrentWatermarkInMs()
+        out = []
+        for seq, ts, temp in zip(pdf["seq"].tolist(), pdf["timestamp"].tolist(), pdf["temperature"].tolist()):
+            end = (ts - ts % (self.size_ms // 1000) + self.size_ms // 1000) * 1000
+            k = (int(end),)
+            cand = (float(temp), int(seq), int(ts))
+            state = self.windows.getValue(k) if self.windows.containsKey(k) else (None,) * 6
+            on, up = (state[0], state[1], state[2]), (state[3], state[4], state[5])
+            if wm <= 0 or wm < end:
+                if state[0] is None and state[3] is None:
+                    self.handle.registerTimer(int(end))
+                    self.handle.registerTimer(int(end) + self.lateness_ms)
+                on = self._better(on, cand)
+                self.windows.updateValue(k, (*on, *up))
+            elif wm < end + self.lateness_ms:
+                up = self._better(up, cand)
+                self.windows.updateValue(k, (*on, *up))
+                best = self._better(on, up)
+                out.append((key[0], int(end), "update", int(seq), best[1], best[2], best[0]))
+            else:
+                out.append((key[0], int(end), "late", int(seq), int(seq), int(ts), float(temp)))
+        yield pd.DataFrame(out, columns=FIRING_COLUMNS)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        when = expiredTimerInfo.getExpiryTimeInMs()
+        if self.windows.containsKey((int(when),)):
+            on = self.windows.getValue((int(when),))
+            if on[0] is not None:
+                yield pd.DataFrame([(key[0], int(when), "first", None, on[1], on[2], on[0])],
+                                   columns=FIRING_COLUMNS)
+        else:
+            end = int(when) - self.lateness_ms
+            if self.windows.containsKey((end,)):
+                self.windows.removeKey((end,))
+
+    def close(self) -> None:
+        pass
+
+
+def window_min_lateness_stream(readings: DataFrame, size: int = 15, delay: int = 2,
+                               lateness: int = 5) -> DataFrame:
+    """Window firings (``first``, ``update``, ``late``) of the coldest reading on a stream.
+
+    The watermark trails the largest event time by ``delay``; the watermarked
+    column is dropped before grouping, so readings behind the watermark still
+    reach the processor (as updates or late rows) instead of being discarded.
+    """
+    timed = (readings.select("seq", "id", "timestamp", "temperature",
+                             F.timestamp_seconds("timestamp").alias("_event_time"))
+             .withWatermark("_event_time", f"{delay} seconds")
+             .select("seq", "id", "timestamp", "temperature"))
+    schema = ("id string, window_end_ms long, firing string, trigger_seq long, seq long, "
+              "timestamp long, temperature double")
+    return (timed.groupBy("id")
+            .transformWithStateInPandas(statefulProcessor=WindowMinLateness(size, lateness),
+                                        outputStructType=schema, outputMode="Append", timeMode="EventTime"))

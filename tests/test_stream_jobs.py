@@ -165,3 +165,27 @@ def test_event_time_timers_stream(spark):
            for r in run_to_table(event_time_timer_stream(stream), "e", run_dir=os.path.join(scratch, "run")).collect()}
     # Every timer at or below the final watermark (130 s) has fired once; 140 s is still pending.
     assert got == {("a", 110000): 2, ("b", 115000): 1, ("a", 105000): 1}
+
+
+def test_window_min_lateness_stream_one_row_per_batch(spark):
+    from sensorflow.operators.lateness import window_min_firings
+    from sensorflow.streaming.stateful import window_min_lateness_stream
+
+    # Made-up readings, one per micro-batch: the lateness walk-through.
+    rows = [(1, "a", 1, 30.0), (2, "a", 15, 31.0), (3, "a", 14, 29.0), (4, "b", 17, 32.0), (5, "a", 5, 20.0),
+            (6, "a", 6, 25.0), (7, "c", 3, 40.0), (8, "b", 22, 33.0), (9, "a", 7, 5.0)]
+    schema = "seq long, id string, timestamp long, temperature double"
+    scratch = tempfile.mkdtemp(prefix="late-")
+    landing = os.path.join(scratch, "in")
+    os.makedirs(landing)
+    for i, r in enumerate(rows):
+        _land(spark.createDataFrame([r], schema), landing, f"f{i}")
+        time.sleep(0.05)
+    df = spark.createDataFrame(rows, schema)
+    stream = folder_stream(spark, landing, df.schema)
+    got = run_to_table(window_min_lateness_stream(stream), "l", run_dir=os.path.join(scratch, "run"))
+    streamed = {(r.id, r.window_end_ms, r.firing, r.trigger_seq if r.firing != "first" else None): r.temperature
+                for r in got.collect()}
+    batch = {(r.id, r.window_end_ms, r.firing, r.trigger_seq if r.firing != "first" else None): r.temperature
+             for r in window_min_firings(df).collect() if not (r.firing == "first" and r.trigger_seq is None)}
+    assert streamed == batch
