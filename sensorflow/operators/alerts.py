@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators.rolling import jump_alerts
 from sensorflow.operators.scan import Agg, prefix_scan
+from sensorflow.session import checkpoint_root
 
 # Java's Double.MIN_VALUE, the smallest positive double: the starting "previous" value.
 SMALLEST_POSITIVE_DOUBLE = 5e-324
@@ -60,6 +61,11 @@ def rise_deadlines(readings: DataFrame, interval: int, time_col: str = "timestam
     marked = (with_prev.withColumn("_rise", F.col("temperature") > prev)
               .withColumn("_drop", F.col("temperature") < prev).drop("_prev"))
     runs = prefix_scan(marked, [key], order, [Agg("_run", "sum", F.col("_drop").cast("bigint"))])
+    # Rises and drops feed several branches: write them once to the shared
+    # checkpoint folder (this also cuts the lineage of the two scans).
+    checkpoint_root(spark)
+    runs = (runs.filter(F.col("_rise") | F.col("_drop"))
+            .select(key, "_run", "seq", time_col, "_rise", "_drop").checkpoint(eager=True))
 
     # The reading that starts run r + 1 bounds the last deadline of run r.
     next_start = (runs.filter("_drop").select(key, (F.col("_run") - 1).alias("_run"),
@@ -68,10 +74,7 @@ def rise_deadlines(readings: DataFrame, interval: int, time_col: str = "timestam
     limit = int(spark.conf.get(FOLD_LIMIT_CONF, str(FOLD_LIMIT)))
     sizes = rises.groupBy(key, "_run").agg(F.count(F.lit(1)).alias("_n"))
     long_runs = sizes.filter(F.col("_n") > limit).select(key, "_run")
-    # A run has no more rises than its sensor has readings: when no sensor
-    # exceeds the limit (one cheap aggregate), no run can.
-    largest = readings.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest <= limit or long_runs.limit(1).count() == 0:
+    if long_runs.limit(1).count() == 0:
         chained = _fold_chains(rises, key, interval)
     else:
         short = rises.join(long_runs, [key, "_run"], "left_anti")
@@ -115,8 +118,6 @@ def _double_chains(rises: DataFrame, key: str, interval: int) -> DataFrame:
     takes about log2(L) rounds of joins and no run is gathered in one task.
     Each round is checkpointed to keep the plan short.
     """
-    from sensorflow.session import checkpoint_root
-
     checkpoint_root(rises.sparkSession)
     points = rises.select(key, "_run", F.col("_time").alias("_v"), F.lit(1).alias("_mark"),
                           F.struct("_time", "seq").alias("_cand"), F.lit(None).cast("bigint").alias("_from"))

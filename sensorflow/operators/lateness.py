@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.operators.scan import Agg, prefix_scan
+from sensorflow.session import checkpoint_root
 from sensorflow.operators.windows import window_end_ms
 
 ON_TIME, UPDATE, LATE = "on_time", "update", "late"
@@ -108,6 +109,10 @@ def window_min_firings(readings: DataFrame, size: int = 15, delay: int = 2,
     """
     c = classify(readings, size, delay, lateness).select("seq", "id", "timestamp", "temperature",
                                                           "end", "max_before", "kind")
+    # Four branches read the classified rows: write them once to the shared
+    # checkpoint folder, which also cuts the lineage behind them.
+    checkpoint_root(c.sparkSession)
+    c = c.checkpoint(eager=True)
     coldest = F.struct("temperature", "seq", "timestamp")
     on_time = (c.filter(F.col("kind") == ON_TIME).groupBy("id", "end")
                .agg(F.min(coldest).alias("_c")))
