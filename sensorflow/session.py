@@ -58,13 +58,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting must point at shared storage. When it is unset
     (local runs and tests) a fresh temporary folder is created and recorded in
-    the session, so every later call in the same session agrees.
+    the session, so every later call in the same session agrees.  The Spark
+    context's checkpoint folder (used by ``DataFrame.checkpoint``) is set to
+    the same place when it has none yet.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = tempfile.mkdtemp(prefix="sensorflow-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
