@@ -49,3 +49,36 @@ def temperature_quantiles(readings: DataFrame, accuracy: int = 10_000, key: str
                  F.percentile_approx("temperature", [0.5, 0.95], accuracy).alias("_q"))
             .select(F.col(key).alias("id"), "readings", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p95")))
+
+
+# Fault codes of one-wire temperature probes, as they appear in the feed:
+# -127.0 (probe disconnected) and 85.0 (power-on reset value).
+DISCONNECTED = -127.0
+POWER_ON_RESET = 85.0
+
+
+def fault_codes(readings: DataFrame, key: str = "id") -> DataFrame:
+    """Per sensor: readings, readings at each fault code, and the last arrival's fault status."""
+    t = F.col("temperature")
+    return (readings.groupBy(key).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(t == F.lit(DISCONNECTED), 1)).alias("disconnected"),
+        F.count(F.when(t == F.lit(POWER_ON_RESET), 1)).alias("power_on_reset"),
+        F.max_by(t.isin(DISCONNECTED, POWER_ON_RESET), "seq").alias("last_is_fault"))
+        .select(F.col(key).alias("id"), "readings", "disconnected", "power_on_reset", "last_is_fault"))
+
+
+def fleet_coverage(stored: DataFrame, readings: DataFrame, key: str = "id") -> DataFrame:
+    """Sensors known to the upsert target versus sensors reporting in the feed.
+
+    ``status`` is ``retired`` (stored, no readings), ``unstored`` (readings,
+    no stored row) or ``active`` (both); ``readings`` is the feed count.
+    Both sides are reduced to one row per id before the full outer join.
+    """
+    seen = readings.groupBy(key).agg(F.count(F.lit(1)).alias("readings"), F.max("seq").alias("last_seq"))
+    known = stored.select(F.col(key).alias("_sid")).distinct()
+    joined = known.join(seen, known["_sid"] == seen[key], "full_outer")
+    status = (F.when(F.col(key).isNull(), F.lit("retired"))
+              .when(F.col("_sid").isNull(), F.lit("unstored")).otherwise(F.lit("active")))
+    return joined.select(F.coalesce(F.col("_sid"), F.col(key)).alias("id"), status.alias("status"),
+                         F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings"), "last_seq")
