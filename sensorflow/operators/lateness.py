@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators.scan import Agg, prefix_scan
 from sensorflow.session import checkpoint_root
-from sensorflow.operators.windows import window_end_ms
 
 ON_TIME, UPDATE, LATE = "on_time", "update", "late"
 
