@@ -18,6 +18,36 @@ from sensorflow.session import new_run_dir
 DEFAULT_TIMEOUT_S = 600
 
 
+class state_partitions:
+    """Context manager fixing the shuffle partitions of queries started inside it.
+
+    A stateful query keeps the partition count of its first checkpoint for
+    ever (one state store per partition), so it is chosen on purpose rather
+    than inherited: by default the cluster's parallelism.  The session
+    setting is restored on exit; queries already started keep theirs.
+    """
+
+    def __init__(self, spark, n: int | None = None):
+        self.spark = spark
+        self.n = n
+
+    def __enter__(self):
+        key = "spark.sql.shuffle.partitions"
+        self.before = self.spark.conf.get(key)
+        n = self.n
+        if n is None:
+            try:
+                n = self.spark.sparkContext.defaultParallelism
+            except Exception:
+                n = int(self.before)
+        self.spark.conf.set(key, str(n))
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.before)
+        return False
+
+
 def start_to_files(stream: DataFrame, output: str, checkpoint: str, output_mode: str = "append",
                    trigger: dict | None = None, partition_by: list[str] | None = None):
     """Start ``stream`` writing Parquet files to ``output`` with ``checkpoint``.
@@ -54,7 +84,8 @@ def run_to_table(stream: DataFrame, label: str, output_mode: str = "append",
     spark = stream.sparkSession
     base = run_dir or new_run_dir(spark, label)
     out, ckpt = os.path.join(base, "out"), os.path.join(base, "checkpoint")
-    query = start_to_files(stream, out, ckpt, output_mode)
+    with state_partitions(spark):
+        query = start_to_files(stream, out, ckpt, output_mode)
     await_query(query, timeout_s)
     return spark.read.schema(stream.schema).parquet(out)
 
@@ -85,7 +116,8 @@ def run_until_caught_up(stream: DataFrame, label: str, run_dir: str | None = Non
     spark = stream.sparkSession
     base = run_dir or new_run_dir(spark, label)
     out, ckpt = os.path.join(base, "out"), os.path.join(base, "checkpoint")
-    query = start_to_files(stream, out, ckpt, "append", trigger={"processingTime": interval})
+    with state_partitions(spark):
+        query = start_to_files(stream, out, ckpt, "append", trigger={"processingTime": interval})
     deadline = time.monotonic() + timeout_s
     try:
         while True:
