@@ -11,6 +11,7 @@ from sensorflow.sources.tables import read_table
 
 
 def lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sensor-line table ``reading_lines``."""
     configure(spark)
     return read_table(spark, data_dir, "reading_lines")
 
@@ -21,6 +22,7 @@ def accepted_line_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed reading table ``readings``, all rows."""
     configure(spark)
     return read_table(spark, data_dir, "readings")
 
@@ -31,10 +33,12 @@ def valid_record_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message-topic table ``topic_records``."""
     configure(spark)
     return read_table(spark, data_dir, "topic_records")
 
 
 def text_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text table ``text_lines`` for word counts."""
     configure(spark)
     return read_table(spark, data_dir, "text_lines")

@@ -11,42 +11,54 @@ from sensorflow.plans.inputs import accepted_line_readings, records_table, valid
 
 
 def rolling_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor of the line feed, a running arg-max, sum and field-wise max for every reading,
+    three labelled rows each.
+    """
     return rolling.rolling_aggregates(accepted_line_readings(spark, data_dir))
 
 
 def rolling_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per typed reading, the sensor's running max temperature with its first reading's timestamp."""
     return rolling.rolling_max(valid_record_readings(spark, data_dir))
 
 
 def key_count_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading of the line feed, how many readings its sensor has had so far."""
     return rolling.key_counts(accepted_line_readings(spark, data_dir)).select("seq", "id", "count")
 
 
 def operator_state_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading of the line feed, its rank by arrival over all sensors."""
     return rolling.global_counts(accepted_line_readings(spark, data_dir)).select("seq", "count")
 
 
 def jump_alerts(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
+    """Consecutive readings of a sensor that differ by at least ``threshold`` degrees."""
     return rolling.jump_alerts(accepted_line_readings(spark, data_dir), threshold)
 
 
 def latest_reading_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's last-arriving valid typed reading: the state the upsert outputs keep."""
     return rolling.latest_per_key(valid_record_readings(spark, data_dir))
 
 
 def reading_history(spark: SparkSession, data_dir: str, max_len: int = 10) -> DataFrame:
+    """Per typed reading, the sensor's earlier temperatures, the last ``max_len`` of them."""
     return rolling.reading_history(valid_record_readings(spark, data_dir), max_len)
 
 
 def rise_alerts(spark: SparkSession, data_dir: str, interval: int = 10) -> DataFrame:
+    """Alerts when a sensor rises and does not drop within ``interval`` seconds of event time."""
     return alerts.rise_alerts(accepted_line_readings(spark, data_dir), interval)
 
 
 def arrival_rise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sustained-rise alerts timed by arrival (``arrived_at``), as processing-time timers fire them."""
     return alerts.arrival_rise_alerts(valid_record_readings(spark, data_dir))
 
 
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: readings, jump alerts and sustained-rise alerts on the typed feed."""
     return alerts.alert_summary(valid_record_readings(spark, data_dir))
 
 
@@ -57,19 +69,25 @@ def id_length_timers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_and_merge(spark: SparkSession, data_dir: str, clock: Column | None = None) -> DataFrame:
+    """High (above 35) and low routes, and both merged with high readings re-stamped by ``clock``."""
     return routing.split_and_merge(accepted_line_readings(spark, data_dir), clock=clock)
 
 
 def side_output_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings above 30 labelled ``high-temp``, the rest ``low-temp``."""
     return routing.side_output(accepted_line_readings(spark, data_dir))
 
 
 def subtask_tagging(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+    """Each reading tagged with the index of the task (of ``parallelism``) that handled it, with
+    per-task setup and teardown.
+    """
     r = accepted_line_readings(spark, data_dir).select("seq", "id")
     return partitioning.map_with_lifecycle(r, parallelism).select("seq", "id", "subtask")
 
 
 def custom_partitioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings placed by rule: ``source_1`` in partition 0, ``source_2`` in 1, all others in 2."""
     r = accepted_line_readings(spark, data_dir).select("seq", "id", "timestamp", "temperature")
     return partitioning.custom_partition(r)
 
@@ -79,26 +97,32 @@ def _all_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebalance_round_robin(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
+    """All typed rows spread round-robin over ``n`` partitions."""
     return partitioning.round_robin(_all_records(spark, data_dir), n)
 
 
 def rescale_partitions(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """All typed rows moved to ``n`` partitions, merging neighbouring partitions when shrinking."""
     return partitioning.rescale(_all_records(spark, data_dir), n)
 
 
 def random_shuffle(spark: SparkSession, data_dir: str, n: int = 8, seed: int = 42) -> DataFrame:
+    """All typed rows placed by a seeded hash of ``seq``: reproducible pseudo-random placement."""
     return partitioning.random_placement(_all_records(spark, data_dir), n, seed)
 
 
 def broadcast_copies(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """A copy of every typed row in each of ``n`` partitions."""
     return partitioning.broadcast_copies(_all_records(spark, data_dir), n)
 
 
 def hash_partition_by_key(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
+    """All typed rows hash-partitioned by sensor id over ``n`` partitions."""
     return partitioning.hash_by_key(_all_records(spark, data_dir), n)
 
 
 def single_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All typed rows gathered into one partition."""
     return partitioning.single_partition(_all_records(spark, data_dir))
 
 

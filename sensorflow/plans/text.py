@@ -10,18 +10,22 @@ from sensorflow.plans.inputs import text_table, valid_record_readings
 
 
 def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each single-space-separated token occurs over all text lines."""
     return words.word_count(text_table(spark, data_dir))
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token occurrence, in line order, how often its word has occurred so far."""
     return words.running_word_count(text_table(spark, data_dir))
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text file: lines, tokens and an estimate of distinct tokens."""
     return words.distinct_words_per_file(text_table(spark, data_dir))
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: reading count and approximate median and 95th percentile temperature."""
     return temperature_quantiles(valid_record_readings(spark, data_dir))
 
 

@@ -10,64 +10,81 @@ from sensorflow.plans.inputs import accepted_line_readings, valid_record_reading
 
 
 def tumbling_window_min(spark: SparkSession, data_dir: str, size: int = 15) -> DataFrame:
+    """Coldest typed reading per sensor and ``size``-second event-time window, late rows included."""
     return windows.tumbling_min(valid_record_readings(spark, data_dir), size)
 
 
 def arrival_window_counts(spark: SparkSession, data_dir: str, size: int = 15) -> DataFrame:
+    """Readings per sensor and 15-second window of arrival time."""
     r = valid_record_readings(spark, data_dir).withColumn("_arrival_s", windows.arrival_seconds(F.col("arrived_at")))
     return windows.tumbling_counts(r, size, time_col="_arrival_s")
 
 
 def arrival_window_min(spark: SparkSession, data_dir: str, size: int = 15) -> DataFrame:
+    """Coldest reading per sensor and 15-second window of arrival time."""
     r = valid_record_readings(spark, data_dir).withColumn("_arrival_s", windows.arrival_seconds(F.col("arrived_at")))
     return windows.tumbling_min(r, size, time_col="_arrival_s")
 
 
 def sliding_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor in 15-second event-time windows sliding by 2 seconds."""
     return windows.sliding_counts(valid_record_readings(spark, data_dir), 15, 2)
 
 
 def session_window_counts(spark: SparkSession, data_dir: str, gap: int = 60) -> DataFrame:
+    """Readings per sensor and event-time session closed by ``gap`` seconds of silence."""
     return windows.session_counts(valid_record_readings(spark, data_dir), gap)
 
 
 def count_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every 2nd reading of a sensor, the mean of its last 10 readings."""
     return windows.count_window_average(accepted_line_readings(spark, data_dir), 10, 2)
 
 
 def count_window_tumbling_average(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """Mean of each full block of ``size`` consecutive readings of a sensor."""
     return windows.count_window_tumbling_average(valid_record_readings(spark, data_dir), size)
 
 
 def window_sum_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of temperatures per sensor and 15-second window, with the window's first arrival."""
     return windows.tumbling_sum_first(valid_record_readings(spark, data_dir), 15)
 
 
 def sensor_window_stats(spark: SparkSession, data_dir: str, size: int = 15) -> DataFrame:
+    """Count, min, max, mean, first and last temperature per sensor and window."""
     return windows.window_stats(valid_record_readings(spark, data_dir), size)
 
 
 def event_watermarks(spark: SparkSession, data_dir: str, delay: int = 2) -> DataFrame:
+    """Per typed reading, the event-time watermark in force when it arrives."""
     return lateness.watermarks(valid_record_readings(spark, data_dir), delay)
 
 
 def ascending_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings whose timestamp is below one that arrived earlier."""
     return lateness.order_violations(valid_record_readings(spark, data_dir))
 
 
 def late_row_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per typed reading: its window, the watermark it met and whether it was on time, an update or late."""
     return lateness.row_classes(valid_record_readings(spark, data_dir), 15, 2, 5)
 
 
 def late_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: how many readings were on time, updates or late."""
     return lateness.class_report(valid_record_readings(spark, data_dir), 15, 2, 5)
 
 
 def window_min_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coldest reading per sensor and 15-second window with a 2 s watermark delay, 5 s allowed
+    lateness and late output.
+    """
     return lateness.window_min_firings(accepted_line_readings(spark, data_dir), 15, 2, 5)
 
 
 def window_counts(spark: SparkSession, data_dir: str, delay: int = 0) -> DataFrame:
+    """On-time readings per sensor and 15-second window (late readings go to a side output)."""
     return lateness.on_time_window_counts(accepted_line_readings(spark, data_dir), 15, delay)
 
 
