@@ -112,15 +112,15 @@ def estimated_bytes(df: DataFrame) -> int | None:
 
 
 def chunk_width(df: DataFrame, order_col: str, max_chunks: int | None = None,
-                min_rows_per_chunk: int | None = None) -> float | None:
-    """Width of one chunk of ``order_col``, or ``None`` when one chunk suffices.
-
-    Uses the 0.1 and 99.9 percentiles instead of min and max so that a few
-    outlying values do not stretch the chunks; outliers simply land in
-    chunks of their own.  This runs one small aggregate job, skipped when
-    Catalyst's size estimate already shows one chunk is enough.  Defaults come
-    from the session settings ``sensorflow.scan.minRowsPerChunk`` and
-    ``sensorflow.scan.maxChunks``.
+                min_rows_per_chunk: int | None = None) -> tuple[float, float, float] | None:
+    """``(width, low, high)`` of the chunks of ``order_col``, or ``None`` when one chunk suffices.
+
+    ``low`` and ``high`` are the 0.01 and 99.99 percentiles: the range
+    between them is cut into at most ``max_chunks`` chunks of equal width, so
+    a few outlying values do not stretch the chunks.  This runs one small
+    aggregate job, skipped when Catalyst's size estimate already shows one
+    chunk is enough.  Defaults come from the session settings
+    ``sensorflow.scan.minRowsPerChunk`` and ``sensorflow.scan.maxChunks``.
     """
     conf = df.sparkSession.conf
     if min_rows_per_chunk is None:
@@ -132,7 +132,7 @@ def chunk_width(df: DataFrame, order_col: str, max_chunks: int | None = None,
         return None
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(order_col).cast("double"), [0.001, 0.999], 1000).alias("q"),
+        F.percentile_approx(F.col(order_col).cast("double"), [0.0001, 0.9999], 10000).alias("q"),
     ).first()
     n = row["n"]
     if not n or row["q"] is None:
@@ -142,11 +142,11 @@ def chunk_width(df: DataFrame, order_col: str, max_chunks: int | None = None,
         return None
     lo, hi = row["q"]
     span = max(hi - lo, 1.0)
-    return max(1.0, math.ceil(span / chunks))
+    return max(1.0, math.ceil(span / chunks)), lo, hi
 
 
 def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                aggs: Sequence[Agg], width: float | None | str = "auto",
+                aggs: Sequence[Agg], width: tuple[float, float, float] | None | str = "auto",
                 max_chunks: int | None = None,
                 min_rows_per_chunk: int | None = None,
                 descending: bool = False) -> DataFrame:
@@ -155,8 +155,8 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``keys`` partition the scan (empty for one scan over all rows); ``order``
     must be a total order within each key (end it with a unique column such
     as ``seq``).  Chunks are cut on the first ``order`` column, whose values
-    must be numeric.  ``width="auto"`` sizes them from the data;
-    ``None`` forces a single chunk.  ``descending=True`` scans every order
+    must be numeric.  ``width="auto"`` sizes them from the data (see
+    ``chunk_width``); ``None`` forces a single chunk.  ``descending=True`` scans every order
     column from large to small (a suffix scan).
     """
     keys = list(keys)
@@ -176,9 +176,17 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             out = out.withColumn(a.name, a._frame_agg().over(frame(a.inclusive, keys)))
         return out
 
-    scaled = F.col(order[0]).cast("double") / F.lit(float(width))
+    step, low, high = width
+    sign = -1.0 if descending else 1.0
     # floor() of a double saturates instead of overflowing, so any BIGINT order value is safe.
-    chunked = df.withColumn(_CHUNK, F.floor(-scaled if descending else scaled))
+    chunk = F.floor(F.col(order[0]).cast("double") * F.lit(sign / step))
+    if not keys:
+        # Values beyond the percentile range share one chunk at each end, so a
+        # scan over all rows has at most max_chunks + 4 chunks: the carry table
+        # broadcast below has a proven size bound.
+        ends = sorted((math.floor(sign * low / step), math.floor(sign * high / step)))
+        chunk = F.least(F.greatest(chunk, F.lit(ends[0] - 1)), F.lit(ends[1] + 1))
+    chunked = df.withColumn(_CHUNK, chunk)
     # Keys enter the window and the carry join as the same plain columns (a null
     # flag plus a null-free value), so the join reuses the window's shuffle of
     # the large side and only the small carry table moves.
@@ -207,7 +215,7 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *[a._carry_agg(f"_tot_{a.name}").over(carry_w).alias(f"_carry_{a.name}") for a in aggs],
     )
     if not keys:
-        # One row per chunk and at most max_chunks chunks: a proven bound.
+        # One row per chunk, at most max_chunks + 4 chunks.
         carry = F.broadcast(carry)
     plain = all(c.startswith("_k") or c == _CHUNK for c in part)
     if plain:
