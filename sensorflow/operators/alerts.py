@@ -56,11 +56,16 @@ def rise_deadlines(readings: DataFrame, interval: int, time_col: str = "timestam
     spark = readings.sparkSession
     rows = readings.select(key, "temperature", *dict.fromkeys([time_col, *order]))
     last = F.struct(*[F.col(c) for c in order], F.col("temperature").alias("_t"))
-    with_prev = prefix_scan(rows, [key], order, [Agg("_prev", "max", last, inclusive=False)])
+    # Event times repeat (bad clocks report the same second many times), so
+    # time-ordered scans cut chunks by range over (key, time, seq).
+    by_range = len(order) > 1
+    with_prev = prefix_scan(rows, [key], order, [Agg("_prev", "max", last, inclusive=False)],
+                            by_range=by_range)
     prev = F.coalesce(F.col("_prev._t"), F.lit(initial))
     marked = (with_prev.withColumn("_rise", F.col("temperature") > prev)
               .withColumn("_drop", F.col("temperature") < prev).drop("_prev"))
-    runs = prefix_scan(marked, [key], order, [Agg("_run", "sum", F.col("_drop").cast("bigint"))])
+    runs = prefix_scan(marked, [key], order, [Agg("_run", "sum", F.col("_drop").cast("bigint"))],
+                       by_range=by_range)
     # Rises and drops feed several branches: write them once to the shared
     # checkpoint folder (this also cuts the lineage of the two scans).
     checkpoint_root(spark)

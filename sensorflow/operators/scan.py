@@ -112,8 +112,8 @@ def estimated_bytes(df: DataFrame) -> int | None:
 
 
 def chunk_width(df: DataFrame, order_col: str, max_chunks: int | None = None,
-                min_rows_per_chunk: int | None = None) -> tuple[float, float, float] | None:
-    """``(width, low, high)`` of the chunks of ``order_col``, or ``None`` when one chunk suffices.
+                min_rows_per_chunk: int | None = None) -> tuple[float, float, float, int] | None:
+    """``(width, low, high, rows)`` of the chunks of ``order_col``, or ``None`` when one chunk suffices.
 
     ``low`` and ``high`` are the 0.01 and 99.99 percentiles: the range
     between them is cut into at most ``max_chunks`` chunks of equal width, so
@@ -142,14 +142,14 @@ def chunk_width(df: DataFrame, order_col: str, max_chunks: int | None = None,
         return None
     lo, hi = row["q"]
     span = max(hi - lo, 1.0)
-    return max(1.0, math.ceil(span / chunks)), lo, hi
+    return max(1.0, math.ceil(span / chunks)), lo, hi, n
 
 
 def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                aggs: Sequence[Agg], width: tuple[float, float, float] | None | str = "auto",
+                aggs: Sequence[Agg], width: tuple | None | str = "auto",
                 max_chunks: int | None = None,
                 min_rows_per_chunk: int | None = None,
-                descending: bool = False) -> DataFrame:
+                descending: bool = False, by_range: bool = False) -> DataFrame:
     """Add one column per ``Agg`` holding its running value along ``order``.
 
     ``keys`` partition the scan (empty for one scan over all rows); ``order``
@@ -176,7 +176,9 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             out = out.withColumn(a.name, a._frame_agg().over(frame(a.inclusive, keys)))
         return out
 
-    step, low, high = width
+    if by_range:
+        return _range_scan(df, keys, order, aggs, width, descending, max_chunks, min_rows_per_chunk)
+    step, low, high = width[:3]
     sign = -1.0 if descending else 1.0
     # floor() of a double saturates instead of overflowing, so any BIGINT order value is safe.
     chunk = F.floor(F.col(order[0]).cast("double") * F.lit(sign / step))
@@ -187,6 +189,38 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         ends = sorted((math.floor(sign * low / step), math.floor(sign * high / step)))
         chunk = F.least(F.greatest(chunk, F.lit(ends[0] - 1)), F.lit(ends[1] + 1))
     chunked = df.withColumn(_CHUNK, chunk)
+    return _chunked_scan(chunked, df, keys, ordering, aggs, order, broadcast_carry=not keys)
+
+
+def _range_scan(df: DataFrame, keys: list[str], order: list[str], aggs, width, descending: bool,
+                max_chunks, min_rows_per_chunk) -> DataFrame:
+    """Prefix scan over chunks that are contiguous ranges of ``(keys, order)``."""
+    conf = df.sparkSession.conf
+    if min_rows_per_chunk is None:
+        min_rows_per_chunk = int(conf.get(MIN_ROWS_CONF, str(MIN_ROWS_PER_CHUNK)))
+    if max_chunks is None:
+        max_chunks = int(conf.get(MAX_CHUNKS_CONF, str(MAX_CHUNKS)))
+    n = width[3] if len(width) > 3 else df.count()
+    parts = max(2, min(max_chunks, n // max(1, min_rows_per_chunk)))
+    ordering = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    ranged = df.repartitionByRange(parts, *[F.col(k).asc() for k in keys], *ordering)
+    # The partition index of a range partitioning is monotone along (keys, order).
+    # Its sampled bounds depend on row order, so the chunk ids are written once
+    # (shared checkpoint folder) and both the windows and the carry read them.
+    from sensorflow.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    chunked = ranged.withColumn(_CHUNK, F.spark_partition_id().cast("bigint")).checkpoint(eager=True)
+    return _chunked_scan(chunked, df, keys, ordering, aggs, order, broadcast_carry=not keys)
+
+
+def _chunked_scan(chunked: DataFrame, df: DataFrame, keys: list[str], ordering, aggs, order,
+                  broadcast_carry: bool) -> DataFrame:
+    """Window per (keys, chunk) plus the carry of earlier chunks of the same keys."""
+    def frame(inclusive: bool, part: list[str]):
+        w = Window.partitionBy(*part).orderBy(*ordering)
+        return w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+
     # Keys enter the window and the carry join as the same plain columns (a null
     # flag plus a null-free value), so the join reuses the window's shuffle of
     # the large side and only the small carry table moves.
@@ -214,7 +248,7 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *part,
         *[a._carry_agg(f"_tot_{a.name}").over(carry_w).alias(f"_carry_{a.name}") for a in aggs],
     )
-    if not keys:
+    if broadcast_carry:
         # One row per chunk, at most max_chunks + 4 chunks.
         carry = F.broadcast(carry)
     plain = all(c.startswith("_k") or c == _CHUNK for c in part)
