@@ -189,3 +189,28 @@ def test_window_min_lateness_stream_one_row_per_batch(spark):
     batch = {(r.id, r.window_end_ms, r.firing, r.trigger_seq if r.firing != "first" else None): r.temperature
              for r in window_min_firings(df).collect() if not (r.firing == "first" and r.trigger_seq is None)}
     assert streamed == batch
+
+
+def test_keyed_state_streams_across_micro_batches(spark, sf0001):
+    from sensorflow.functions.readings import valid_reading
+    from sensorflow.operators.rolling import jump_alerts, key_counts, reading_history
+    from sensorflow.streaming.stateful import jump_alert_stream, reading_history_stream, running_count_stream
+
+    recs = read_table(spark, sf0001, "readings").filter(valid_reading())
+    lo, hi = recs.agg(F.percentile_approx("seq", [0.33, 0.66])).first()[0]
+    scratch = tempfile.mkdtemp(prefix="batches-")
+    landing = os.path.join(scratch, "in")
+    os.makedirs(landing)
+    for i, cond in enumerate([F.col("seq") <= lo, (F.col("seq") > lo) & (F.col("seq") <= hi), F.col("seq") > hi]):
+        _land(recs.filter(cond), landing, f"part{i}")
+        time.sleep(0.05)
+    checks = [
+        (jump_alert_stream, lambda: jump_alerts(recs)),
+        (lambda s: reading_history_stream(s, 4), lambda: reading_history(recs, 4)),
+        (running_count_stream, lambda: key_counts(recs).select("seq", "id", "count")),
+    ]
+    for i, (make_stream, batch) in enumerate(checks):
+        got = run_to_table(make_stream(folder_stream(spark, landing, recs.schema)), f"b{i}",
+                           run_dir=os.path.join(scratch, f"run{i}"))
+        exp = batch().select(*got.columns)
+        assert got.count() == exp.count() and got.exceptAll(exp).count() == 0, i
