@@ -13,13 +13,16 @@ READING_SCHEMA = "seq long, id string, timestamp long, temperature double"
 
 
 def readings(spark, rows):
+    """A readings frame from made-up rows written in each test."""
     return spark.createDataFrame(rows, READING_SCHEMA)
 
 
 def lines_df(spark, texts):
+    """A raw-line frame from made-up (possibly malformed) lines written in each test."""
     return spark.createDataFrame([(i + 1, "f", t) for i, t in enumerate(texts)], "seq long, origin string, line string")
 
 
+# Made-up sensor lines for the test, several deliberately malformed.
 @pytest.mark.parametrize("line,expected", [
     ("a,100,20.5", ("a", 100, 20.5, None)),
     ("a,100,20.5,extra", ("a", 100, 20.5, None)),
