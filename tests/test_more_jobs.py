@@ -61,3 +61,23 @@ def test_stream_window_counts_are_final_and_bounded(spark, sf001):
     keys = [(r.id, r.window_end_ms) for r in got]
     assert len(keys) == len(set(keys))
     assert all(0 < r["count"] <= batch[(r.id, r.window_end_ms)] for r in got)
+
+
+def test_quarantines_match_models(spark, sf001):
+    raw = helpers.load(sf001, "reading_lines")
+    exp = {}
+    for seq, line in zip(raw["seq"], raw["line"]):
+        _, reason = models.parse_line(line)
+        if reason:
+            exp[int(seq)] = (line, reason)
+    got = {r.seq: (r.line, r.reason) for r in ingest.ingest_quarantine(spark, sf001).collect()}
+    assert got == exp
+    topic = helpers.load(sf001, "topic_records")
+    sensor = topic[topic["topic"] == "sensor"]
+    texp = {}
+    for p, o, v in zip(sensor["partition"], sensor["offset"], sensor["value"]):
+        _, reason = models.parse_line(None if v is None else bytes(v).decode("utf-8", "replace"))
+        if reason:
+            texp[(int(p), int(o))] = reason
+    tgot = {(r.partition, r.offset): r.reason for r in ingest.topic_quarantine(spark, sf001).collect()}
+    assert tgot == texp
