@@ -144,3 +144,30 @@ SELECT seq, id,
          AS temperature
 FROM ({VALID_READINGS_SQL})
 """
+
+
+def _with_accepted_lines(select_sql: str) -> str:
+    from sensorflow.plans.ingest import ACCEPTED_LINES_SQL
+
+    return f"WITH r AS ({ACCEPTED_LINES_SQL})\n{select_sql}"
+
+
+# DuckDB statement of the per-sensor running count of the line feed.
+KEY_COUNT_STATE_SQL = _with_accepted_lines(
+    "SELECT seq, id, row_number() OVER (PARTITION BY id ORDER BY seq) AS count FROM r")
+
+# DuckDB statement of the rank by arrival over all readings of the line feed.
+OPERATOR_STATE_COUNT_SQL = _with_accepted_lines("SELECT seq, row_number() OVER (ORDER BY seq) AS count FROM r")
+
+# DuckDB statement of jumps of at least 10 degrees between consecutive readings.
+JUMP_ALERTS_SQL = _with_accepted_lines("""
+SELECT id, seq, previous, temperature FROM (
+  SELECT id, seq, temperature, lag(temperature) OVER (PARTITION BY id ORDER BY seq) AS previous FROM r
+) WHERE abs(temperature - previous) >= 10
+""")
+
+# DuckDB statement of the side-output labels (above 30 degrees is the main output).
+SIDE_OUTPUT_SPLIT_SQL = _with_accepted_lines("""
+SELECT CASE WHEN temperature > 30 THEN 'high-temp' ELSE 'low-temp' END AS output, seq, id, "timestamp", temperature
+FROM r
+""")

@@ -158,3 +158,11 @@ WITH n AS (SELECT seq, id, temperature, row_number() OVER (PARTITION BY id ORDER
 SELECT id, max(seq) AS seq, avg(temperature) AS avg_temperature
 FROM n GROUP BY id, (n - 1) // 10 HAVING count(*) = 10
 """
+
+# DuckDB statement of the per-sensor counts of on-time, update and late readings.
+LATE_DATA_REPORT_SQL = f"""
+WITH c AS ({LATE_ROW_CLASSES_SQL})
+SELECT id, count(*) AS readings, count(*) FILTER (WHERE kind = 'on_time') AS on_time,
+       count(*) FILTER (WHERE kind = 'update') AS "update", count(*) FILTER (WHERE kind = 'late') AS late
+FROM c GROUP BY id
+"""
