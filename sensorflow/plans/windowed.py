@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import lateness, windows
+from sensorflow.plans.ingest import ACCEPTED_LINES_SQL
 from sensorflow.plans.inputs import accepted_line_readings, valid_record_readings
 
 
@@ -166,3 +167,50 @@ SELECT id, count(*) AS readings, count(*) FILTER (WHERE kind = 'on_time') AS on_
        count(*) FILTER (WHERE kind = 'update') AS "update", count(*) FILTER (WHERE kind = 'late') AS late
 FROM c GROUP BY id
 """
+
+# DuckDB statement of the sliding count-window averages (10 rows, every 2nd row).
+COUNT_WINDOW_AVERAGE_SQL = f"""
+WITH r AS ({ACCEPTED_LINES_SQL}), n AS (
+  SELECT id, seq, row_number() OVER w AS n, count(*) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS readings,
+         avg(temperature) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS avg_temperature
+  FROM r WINDOW w AS (PARTITION BY id ORDER BY seq)
+)
+SELECT id, seq, CAST(readings AS INTEGER) AS readings, avg_temperature FROM n WHERE n % 2 = 0
+"""
+
+# DuckDB statement of event-time sessions closed by 60 s without readings.
+SESSION_WINDOW_COUNTS_SQL = f"""
+WITH v AS {_VALID}, s AS (
+  SELECT id, "timestamp",
+         CASE WHEN lag("timestamp") OVER (PARTITION BY id ORDER BY "timestamp") IS NULL
+                OR "timestamp" - lag("timestamp") OVER (PARTITION BY id ORDER BY "timestamp") > 60
+              THEN 1 ELSE 0 END AS starts
+  FROM v
+), g AS (
+  SELECT id, "timestamp", sum(starts) OVER (PARTITION BY id ORDER BY "timestamp"
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM s
+)
+SELECT id, min("timestamp") * 1000 AS session_start_ms, (max("timestamp") + 60) * 1000 AS session_end_ms,
+       count(*) AS count
+FROM g GROUP BY id, session
+"""
+
+# DuckDB statement of readings below the largest timestamp that arrived before them.
+ASCENDING_ORDER_VIOLATIONS_SQL = f"""
+SELECT seq, id, "timestamp", max_before FROM (
+  SELECT seq, id, "timestamp",
+         max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+  FROM {_VALID}
+) WHERE "timestamp" < max_before
+"""
+
+# DuckDB statement of on-time readings per sensor and window (watermark delay 0).
+WINDOW_COUNTS_SQL = f"""
+WITH r AS ({ACCEPTED_LINES_SQL}), w AS (
+  SELECT id, ("timestamp" - ("timestamp" % 15 + 15) % 15) + 15 AS wend,
+         max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+  FROM r
+)
+SELECT id, wend * 1000 AS window_end_ms, count(*) AS count FROM w WHERE wm IS NULL OR wm < wend GROUP BY 1, 2
+"""
