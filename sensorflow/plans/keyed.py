@@ -170,3 +170,23 @@ SIDE_OUTPUT_SPLIT_SQL = _with_accepted_lines("""
 SELECT CASE WHEN temperature > 30 THEN 'high-temp' ELSE 'low-temp' END AS output, seq, id, "timestamp", temperature
 FROM r
 """)
+
+# DuckDB statement of each reading's last 10 earlier temperatures of its sensor.
+READING_HISTORY_SQL = f"""
+SELECT seq, id, coalesce(list(temperature) OVER (PARTITION BY id ORDER BY seq
+                                              ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING), []) AS history
+FROM ({VALID_READINGS_SQL})
+"""
+
+# DuckDB statement of the three rolling aggregates per reading of the line feed.
+ROLLING_AGGREGATES_SQL = f"""WITH r AS ({ACCEPTED_LINES_SQL}), s AS (
+  SELECT seq, id,
+         arg_max("timestamp", (temperature, -seq)) OVER w AS hot_ts, max(temperature) OVER w AS hot_t,
+         first_value("timestamp") OVER w AS first_ts, sum(temperature) OVER w AS sum_t,
+         max("timestamp") OVER w AS max_ts
+  FROM r WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT 'maxTemperature' AS output, seq, id, hot_ts AS "timestamp", hot_t AS temperature FROM s
+UNION ALL SELECT 'sumTemperature', seq, id, first_ts, sum_t FROM s
+UNION ALL SELECT 'reduceTemperature', seq, id, max_ts, hot_t FROM s
+"""

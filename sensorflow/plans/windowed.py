@@ -214,3 +214,20 @@ WITH r AS ({ACCEPTED_LINES_SQL}), w AS (
 )
 SELECT id, wend * 1000 AS window_end_ms, count(*) AS count FROM w WHERE wm IS NULL OR wm < wend GROUP BY 1, 2
 """
+
+# DuckDB statement of the coldest reading per sensor and 15 s window of arrival time.
+ARRIVAL_WINDOW_MIN_SQL = f"""
+SELECT id, ((epoch_us(arrived_at) // 15000000) + 1) * 15000 AS window_end_ms,
+       arg_min(seq, (temperature, seq)) AS seq, arg_min("timestamp", (temperature, seq)) AS "timestamp",
+       min(temperature) AS temperature
+FROM {_VALID} GROUP BY 1, 2
+"""
+
+# DuckDB statement of counts in 15 s windows sliding by 2 s.
+SLIDING_WINDOW_COUNTS_SQL = f"""
+WITH k AS (
+  SELECT id, unnest(generate_series(floor(("timestamp" - 15) / 2)::BIGINT + 1, floor("timestamp" / 2)::BIGINT)) AS k
+  FROM {_VALID}
+)
+SELECT id, k * 2000 AS window_start_ms, k * 2000 + 15000 AS window_end_ms, count(*) AS count FROM k GROUP BY id, k
+"""
