@@ -190,3 +190,10 @@ SELECT 'maxTemperature' AS output, seq, id, hot_ts AS "timestamp", hot_t AS temp
 UNION ALL SELECT 'sumTemperature', seq, id, first_ts, sum_t FROM s
 UNION ALL SELECT 'reduceTemperature', seq, id, max_ts, hot_t FROM s
 """
+
+# DuckDB statement of the custom placement rule.
+CUSTOM_PARTITIONING_SQL = _with_accepted_lines("""
+SELECT seq, id, "timestamp", temperature,
+       CASE WHEN id = 'source_1' THEN 0 WHEN id = 'source_2' THEN 1 ELSE 2 END AS partition
+FROM r
+""")
