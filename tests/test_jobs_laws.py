@@ -149,8 +149,10 @@ def test_publish_round_trip(spark, sf001):
            .filter(~F.col("id").contains(",")).select("seq", "id", "timestamp", "temperature"))
     assert back.join(src.select("seq"), "seq").exceptAll(src).count() == 0
     assert src.count() > 0 and back.count() >= src.count()
-    keyed_ok = msgs.filter(F.col("key").cast("string") != F.split(F.col("value").cast("string"), ",")[0])
-    assert keyed_ok.filter(~F.col("value").cast("string").contains(F.col("key").cast("string"))).count() == 0
+    # Each message is keyed by its sensor id, which also starts its value.
+    mismatched = msgs.filter(~F.col("value").cast("string").startswith(F.concat(F.col("key").cast("string"),
+                                                                                  F.lit(","))))
+    assert mismatched.count() == 0
 
 
 def test_text_renderings(spark):
