@@ -216,3 +216,18 @@ def test_literal_sources(spark):
     df = readings_from_rows(spark, [("s1", 5, 20.0), ("s2", 3, 21.5)])
     assert [(r.seq, r.id) for r in df.orderBy("seq").collect()] == [(0, "s1"), (1, "s2")]
     assert [r.value for r in values(spark, [3, 1, 2]).orderBy("seq").collect()] == [3, 1, 2]
+
+
+def test_batch_ingest_writes_readings_and_quarantine(spark):
+    import os
+    import tempfile
+
+    from sensorflow.sources.lines import write_ingest
+
+    out = tempfile.mkdtemp(prefix="ingest-")
+    df = lines_df(spark, ["a,1,2.5", "broken", "b,2,warm", "c,3,4"])
+    write_ingest(df, os.path.join(out, "readings"), os.path.join(out, "quarantine"))
+    good = {r.seq: (r.id, r.temperature) for r in spark.read.parquet(os.path.join(out, "readings")).collect()}
+    bad = {r.seq: r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
+    assert good == {1: ("a", 2.5), 4: ("c", 4.0)}
+    assert bad == {2: "missing_field", 3: "bad_temperature"}
