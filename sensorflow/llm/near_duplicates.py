@@ -12,7 +12,9 @@ a connected component of the links.
    classes are leaders, which are compared with all others. After two rounds of
    this, most buckets have merged into one group. In the others, the classes
    outside the largest group are compared with all that are not in their own
-   group, so that no link is missed, while a group's own pairs cost nothing. Pairs whose sizes or signatures rule out the threshold are left out.
+   group, so that no link is missed, while a group's own pairs cost nothing.
+   Pairs whose sizes, own shingles or signatures rule out the threshold are left
+   out.
 4. Candidates are confirmed on their full sets, and links are merged into
    groups after each round.
 """
@@ -103,8 +105,9 @@ def sketches(signatures: np.ndarray) -> np.ndarray:
 def may_be_similar(x: str, y: str, size: int, percent: int) -> Column:
     """Whether two sketches of signatures of ``size`` numbers allow the similarity ``percent``.
 
-    Numbers that differ show different bits 15 times in 16. The bound lies 5.5
-    standard deviations above the differences expected at that similarity.
+    Numbers that differ show different bits 15 times in 16. The bound lies 4.5
+    standard deviations above the differences expected at that similarity, which
+    excludes a pair about as rarely as the bands miss one.
     """
     differ = F.lit(0)
     for k in range(size // 16):
@@ -113,7 +116,7 @@ def may_be_similar(x: str, y: str, size: int, percent: int) -> Column:
         bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
         differ = differ + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
     share = (1 - percent / 100) * 15 / 16
-    return differ <= size * share + 5.5 * (size * share * (1 - share)) ** 0.5
+    return differ <= size * share + 4.5 * (size * share * (1 - share)) ** 0.5
 
 
 def sign(docs: DataFrame, bands: int, rows: int, width: int) -> DataFrame:
@@ -165,6 +168,21 @@ def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("class_id", "text").mapInArrow(packed, "class_id long, shingles binary")
 
 
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """How many of its shingles a class shares with no other one in ``sets``: ``class_id, own`` (no row: none)."""
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for class_id, octets in zip(batch["class_id"].to_pylist(), batch["shingles"].to_pylist()):
+                hashes = np.frombuffer(octets, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), class_id)), pa.array(hashes)], names=["class_id", "shingle"])
+
+    return (
+        sets.mapInArrow(unpacked, "class_id long, shingle long").groupBy("shingle").agg(F.min("class_id").alias("class_id"), F.count("*").alias("n"))
+        .where("n = 1").groupBy("class_id").agg(F.count("*").alias("own"))
+    )
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) whose full shingle sets are similar enough."""
 
@@ -200,7 +218,7 @@ def candidate_pairs(placed: DataFrame, leads: str, tested: int, similar: Column)
     dealt = fresh.withColumn("part", F.expr(f"pmod(hash(class_id), {parts})")).repartition(tasks, "key", "part")
     first = (
         fresh.where(leads).withColumn("part", F.explode(F.expr(f"sequence(0, {parts} - 1)"))).repartition(tasks, "key", "part")
-        .select("key", "part", *(F.col(c).alias(f"{c}_x") for c in ("class_id", "root", "n_shingles", "sketch")))
+        .select("key", "part", *(F.col(c).alias(f"{c}_x") for c in ("class_id", "root", "n_shingles", "own", "sketch")))
     )
     return first.join(dealt, ["key", "part"]).where("root != root_x").where(similar).select(
         F.least("class_id_x", "class_id").alias("b"), F.greatest("class_id_x", "class_id").alias("a")).distinct()
@@ -263,10 +281,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, bands: i
     candidates = buckets.select("class_id").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("class_id"), "text").join(candidates, "class_id", "left_semi")
     sets = checkpointed(shingle_sets(texts, width))
-    similar = F.expr(f"100 * least(n_shingles, n_shingles_x) >= {percent} * greatest(n_shingles, n_shingles_x)") & may_be_similar(
+    # Two sets can't share more than what the smaller one shares with anyone.
+    shared = "least(n_shingles - own, n_shingles_x - own_x)"
+    similar = F.expr(f"100 * {shared} >= {percent} * (n_shingles + n_shingles_x - {shared})") & may_be_similar(
         "sketch", "sketch_x", bands * rows, percent)
 
-    pairs = candidate_pairs(buckets.withColumn("root", F.col("class_id")), f"draw * size < {LEADERS[0]}", 0, similar)
+    pairs = candidate_pairs(buckets.withColumn("root", F.col("class_id")).withColumn("own", F.lit(0)), f"draw * size < {LEADERS[0]}", 0, similar)
     groups = connected_components(confirmed(pairs, sets, percent))
     for tested, leaders in zip(LEADERS, (*LEADERS[1:], None)):
         root = F.coalesce("root", "class_id")
@@ -276,6 +296,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, bands: i
             .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
         )
         placed = checkpointed(placed.join(largest, "key"))
+        own = own_shingles(sets.join(placed.select("class_id").distinct(), "class_id", "left_semi"))
+        placed = checkpointed(placed.join(own, "class_id", "left").withColumn("own", F.coalesce("own", F.lit(0))))
         leads = f"draw * size < {leaders}" if leaders else "root != main"
         links = confirmed(candidate_pairs(placed, leads, tested, similar), sets, percent)
         groups = connected_components(links.union(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
