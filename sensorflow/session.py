@@ -9,6 +9,7 @@ checkpoints and job outputs.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -56,14 +57,17 @@ def configure(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must point at shared storage. When it is unset
-    (local runs and tests) a fresh temporary folder is created and recorded in
-    the session, so every later call in the same session agrees.  The Spark
+    On a cluster the setting must point at shared storage, and it is an error if
+    it is unset. Local runs and tests without it get a fresh temporary folder,
+    recorded in the session, so every later call in the same session agrees.  The Spark
     context's checkpoint folder (used by ``DataFrame.checkpoint``) is set to
     the same place when it has none yet.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        master = spark.conf.get("spark.master", "local")
+        if not re.match(r"local(\[|$)", master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to shared storage: executors of {master} can't see a local folder")
         root = tempfile.mkdtemp(prefix="sensorflow-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
     try:

@@ -25,7 +25,9 @@ TOTALS = "_totals"
 def _committed_total(spark: SparkSession, output: str, before: int) -> int:
     try:
         totals = spark.read.parquet(f"{output}/{TOTALS}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0
     row = (totals.filter(F.col("batch_id") < before)
            .agg(F.max_by("total", "batch_id").alias("t")).first())

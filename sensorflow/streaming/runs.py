@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame
 
 from sensorflow.session import new_run_dir
 
-DEFAULT_TIMEOUT_S = 600
-
 
 class state_partitions:
     """Context manager fixing the shuffle partitions of queries started inside it.
@@ -63,10 +61,10 @@ def start_to_files(stream: DataFrame, output: str, checkpoint: str, output_mode:
     return writer.trigger(**trig).start()
 
 
-def await_query(query, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` query to finish; stop it and fail on timeout or error."""
+def await_query(query, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish; fail on errors, or after ``timeout_s`` seconds if given."""
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if finished is False:
         query.stop()
         raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
     if query.exception() is not None:
@@ -74,7 +72,7 @@ def await_query(query, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
 
 
 def run_to_table(stream: DataFrame, label: str, output_mode: str = "append",
-                 run_dir: str | None = None, timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                 run_dir: str | None = None, timeout_s: float | None = None) -> DataFrame:
     """Process all available input of ``stream`` and return what the sink holds.
 
     ``run_dir`` (default: a fresh folder under the checkpoint root) receives
@@ -103,7 +101,7 @@ def idempotent_batch_writer(path: str):
 
 
 def run_until_caught_up(stream: DataFrame, label: str, run_dir: str | None = None,
-                        interval: str = "200 milliseconds", timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                        interval: str = "200 milliseconds", timeout_s: float | None = None) -> DataFrame:
     """Like ``run_to_table`` for queries with processing-time timers.
 
     Such queries keep running timer-only micro-batches, so ``availableNow``
@@ -118,7 +116,7 @@ def run_until_caught_up(stream: DataFrame, label: str, run_dir: str | None = Non
     out, ckpt = os.path.join(base, "out"), os.path.join(base, "checkpoint")
     with state_partitions(spark):
         query = start_to_files(stream, out, ckpt, "append", trigger={"processingTime": interval})
-    deadline = time.monotonic() + timeout_s
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
     try:
         while True:
             if query.exception() is not None:
@@ -127,7 +125,7 @@ def run_until_caught_up(stream: DataFrame, label: str, run_dir: str | None = Non
             if (progress is not None and progress.get("numInputRows", 0) == 0
                     and not query.status.get("isDataAvailable", True)):
                 break
-            if time.monotonic() > deadline:
+            if deadline is not None and time.monotonic() > deadline:
                 raise TimeoutError(f"streaming query did not catch up within {timeout_s} s")
             time.sleep(0.2)
     finally:

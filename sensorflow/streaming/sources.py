@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorflow.sources.tables import table_path
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of table ``name`` landed in ``data_dir`` (``<name>.parquet``).
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream table ``name`` of ``data_dir``: one file ``<name>.parquet`` or a folder of part files.
 
-    New files are picked up incrementally; each micro-batch takes at most
-    ``max_files_per_trigger`` files, oldest first.  The schema is taken from
-    the files present when the stream is defined.
+    New files are picked up incrementally. Each micro-batch takes all files that
+    are there, or at most ``max_files_per_trigger``, oldest first.  The schema is
+    taken from the files present when the stream is defined.
     """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(data_dir))
+    stream = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A stream can't start from the path of a single file, but from a pattern that fits it or a folder.
+    return stream.parquet(f"{data_dir}/{name}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
