@@ -203,25 +203,32 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def with_keys(placed: DataFrame) -> DataFrame:
+    """``placed`` with the keys of all buckets of each class."""
+    return placed.join(placed.groupBy("class_id").agg(F.collect_list("key").alias("keys")), "class_id")
+
+
 def candidate_pairs(placed: DataFrame, leads: str, tested: int, similar: Column) -> DataFrame:
     """Pairs of a leader and another class of its bucket that is in another group.
 
     ``placed`` has the classes of each bucket with their group's ``root``;
     ``leads`` tells which are leaders. Classes that led in an earlier round
     (``draw * size`` below ``tested``) have met all others. The classes of a large
-    bucket are dealt out over many tasks, each with a copy of the leaders.
+    bucket are dealt out over many tasks, each with a copy of the leaders. Classes
+    that share several buckets are compared in the one with the smallest key.
     """
     spark = placed.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = f"cast(ceil(size / {CLASSES_AT_ONCE}) as int)"
-    fresh = placed.where(f"draw * size >= {tested}")
+    fresh = with_keys(placed).where(f"draw * size >= {tested}").withColumn("leads", F.expr(leads))
     dealt = fresh.withColumn("part", F.expr(f"pmod(hash(class_id), {parts})")).repartition(tasks, "key", "part")
     first = (
-        fresh.where(leads).withColumn("part", F.explode(F.expr(f"sequence(0, {parts} - 1)"))).repartition(tasks, "key", "part")
-        .select("key", "part", *(F.col(c).alias(f"{c}_x") for c in ("class_id", "root", "n_shingles", "own", "sketch")))
+        fresh.where("leads").withColumn("part", F.explode(F.expr(f"sequence(0, {parts} - 1)"))).repartition(tasks, "key", "part")
+        .select("key", "part", *(F.col(c).alias(f"{c}_x") for c in ("class_id", "root", "n_shingles", "own", "sketch", "keys")))
     )
-    return first.join(dealt, ["key", "part"]).where("root != root_x").where(similar).select(
-        F.least("class_id_x", "class_id").alias("b"), F.greatest("class_id_x", "class_id").alias("a")).distinct()
+    once = "(not leads or class_id > class_id_x) and array_min(array_intersect(keys, keys_x)) = key"
+    return first.join(dealt, ["key", "part"]).where("root != root_x").where(similar).where(once).select(
+        F.least("class_id_x", "class_id").alias("b"), F.greatest("class_id_x", "class_id").alias("a"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
