@@ -13,8 +13,8 @@ a connected component of the links.
    this, most buckets have merged into one group. In the others, the classes
    outside the largest group are compared with all that are not in their own
    group, so that no link is missed, while a group's own pairs cost nothing.
-   Pairs whose sizes, own shingles or signatures rule out the threshold are left
-   out.
+   Pairs whose sizes, own shingles, signatures or shingle bitmaps rule out the
+   threshold are left out.
 4. Candidates are confirmed on their full sets, and links are merged into
    groups after each round.
 """
@@ -37,6 +37,8 @@ SHINGLES_AT_ONCE = 100_000
 LEADERS = (4, 32)
 #: Classes of a bucket that one task compares with the leaders.
 CLASSES_AT_ONCE = 200
+#: Bits of a class's shingle bitmap.
+BITMAP_BITS = 1024
 
 
 def shingles(text: str | None, width: int = 5) -> np.ndarray:
@@ -157,15 +159,38 @@ def sign(docs: DataFrame, bands: int, rows: int, width: int) -> DataFrame:
         signed, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>")
 
 
+def bitmap(hashes: np.ndarray) -> np.ndarray:
+    """``BITMAP_BITS`` bits as 64-bit integers; a bit is set if it is the hash of some shingle."""
+    bits = np.zeros(BITMAP_BITS, np.uint8)
+    bits[hashes % np.uint64(BITMAP_BITS)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
+def most_shared(x: str, y: str) -> Column:
+    """The most shingles that two classes can share by their bitmaps ``bits`` and sizes.
+
+    Each shared shingle sets a bit in both bitmaps. Only shingles that fall on the
+    bit of another one of their set add to that; ``doubled`` counts them. The bound
+    always holds, and is close for sets of up to some hundred shingles.
+    """
+    common = F.lit(0)
+    for k in range(BITMAP_BITS // 64):
+        common = common + F.bit_count(F.col(f"bits{x}")[k].bitwiseAND(F.col(f"bits{y}")[k]))
+    return common + F.least(f"doubled{x}", f"doubled{y}")
+
+
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """The set of each class (``class_id, text``) as the bytes of its sorted hashes."""
+    """The set of each class (``class_id, text``) as the bytes of its sorted hashes, and its bitmap."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([shingles(text.as_py(), width).tobytes() for text in batch["text"]], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["class_id"], sets], names=["class_id", "shingles"])
+            sets = [shingles(text.as_py(), width) for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["class_id"], pa.array([s.tobytes() for s in sets], pa.binary()),
+                 pa.array([bitmap(s) for s in sets], pa.list_(pa.int64()))],
+                names=["class_id", "shingles", "bits"])
 
-    return texts.select("class_id", "text").mapInArrow(packed, "class_id long, shingles binary")
+    return texts.select("class_id", "text").mapInArrow(packed, "class_id long, shingles binary, bits array<long>")
 
 
 def own_shingles(sets: DataFrame) -> DataFrame:
@@ -224,7 +249,7 @@ def candidate_pairs(placed: DataFrame, leads: str, tested: int, similar: Column)
     dealt = fresh.withColumn("part", F.expr(f"pmod(hash(class_id), {parts})")).repartition(tasks, "key", "part")
     first = (
         fresh.where("leads").withColumn("part", F.explode(F.expr(f"sequence(0, {parts} - 1)"))).repartition(tasks, "key", "part")
-        .select("key", "part", *(F.col(c).alias(f"{c}_x") for c in ("class_id", "root", "n_shingles", "own", "sketch", "keys")))
+        .select("key", "part", *(F.col(c).alias(f"{c}_x") for c in fresh.columns if c != "key"))
     )
     once = "(not leads or class_id > class_id_x) and array_min(array_intersect(keys, keys_x)) = key"
     return first.join(dealt, ["key", "part"]).where("root != root_x").where(similar).where(once).select(
@@ -292,6 +317,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, bands: i
     shared = "least(n_shingles - own, n_shingles_x - own_x)"
     similar = F.expr(f"100 * {shared} >= {percent} * (n_shingles + n_shingles_x - {shared})") & may_be_similar(
         "sketch", "sketch_x", bands * rows, percent)
+    overlapping = (100 + percent) * most_shared("", "_x") >= percent * (F.col("n_shingles") + F.col("n_shingles_x"))
 
     pairs = candidate_pairs(buckets.withColumn("root", F.col("class_id")).withColumn("own", F.lit(0)), f"draw * size < {LEADERS[0]}", 0, similar)
     groups = connected_components(confirmed(pairs, sets, percent))
@@ -303,10 +329,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, bands: i
             .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
         )
         placed = checkpointed(placed.join(largest, "key"))
-        own = own_shingles(sets.join(placed.select("class_id").distinct(), "class_id", "left_semi"))
-        placed = checkpointed(placed.join(own, "class_id", "left").withColumn("own", F.coalesce("own", F.lit(0))))
+        left = sets.join(placed.select("class_id").distinct(), "class_id", "left_semi")
+        set_bits = F.aggregate("bits", F.lit(0), lambda n, bits: n + F.bit_count(bits))
+        placed = checkpointed(
+            placed.join(left.select("class_id", "bits"), "class_id").join(own_shingles(left), "class_id", "left")
+            .withColumns({"own": F.coalesce("own", F.lit(0)), "doubled": F.col("n_shingles") - set_bits}))
         leads = f"draw * size < {leaders}" if leaders else "root != main"
-        links = confirmed(candidate_pairs(placed, leads, tested, similar), sets, percent)
+        links = confirmed(candidate_pairs(placed, leads, tested, similar & overlapping), sets, percent)
         groups = connected_components(links.union(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     component = F.coalesce("root", "class_id", "doc_id")
