@@ -17,6 +17,7 @@ disjoint runs of each source's permuted blocks and shuffle them locally.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +60,11 @@ def _uniform(*parts: Column | str) -> Column:
     return (F.pmod(F.xxhash64(*parts), F.lit(2**52 - 1)) + 1) / F.lit(float(2**52))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once and not copied to every place that uses it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def hypergeometric(u: Column, marked: Column, others: Column, drawn: Column) -> Column:
     """How many of ``marked`` are among ``drawn`` taken from both kinds, by inversion of ``u``.
 
@@ -68,8 +74,8 @@ def hypergeometric(u: Column, marked: Column, others: Column, drawn: Column) ->
     total = marked + others
     mean = drawn * marked / F.greatest(total, F.lit(1))
     deviation = F.sqrt(mean * others / F.greatest(total, F.lit(1)) * (total - drawn) / F.greatest(total - 1, F.lit(1)))
-    low = F.greatest(F.lit(0), drawn - others, F.floor(mean - 12 * deviation)).cast("long")
-    high = F.least(marked, drawn, F.ceil(mean + 12 * deviation)).cast("long")
+    ends = F.struct(F.greatest(F.lit(0), drawn - others, F.floor(mean - 12 * deviation)).cast("long").alias("low"),
+                    F.least(marked, drawn, F.ceil(mean + 12 * deviation)).cast("long").alias("high"))
 
     def log_factorial(n: Column) -> Column:
         x = n + 8.0  # the series is good from 8 on; the factors below are divided out
@@ -80,18 +86,22 @@ def hypergeometric(u: Column, marked: Column, others: Column, drawn: Column) ->
         return series - F.log(divided)
 
     def log_choose(n: Column, k: Column) -> Column:
-        return log_factorial(n) - log_factorial(k) - log_factorial(n - k)
+        return _let(n, log_factorial) - _let(k, log_factorial) - _let(n - k, log_factorial)
+
+    def search(e: Column) -> Column:
+        low, high = e["low"], e["high"]
+        start = F.exp(log_choose(marked, low) + log_choose(others, drawn - low) - log_choose(total, drawn))
+        state = F.struct(u.alias("left"), start.alias("p"), low.alias("k"))
 
-    start = F.exp(log_choose(marked, low) + log_choose(others, drawn - low) - log_choose(total, drawn))
-    state = F.struct(u.alias("left"), start.alias("p"), low.alias("k"))
+        def step(s: Column, _: Column) -> Column:
+            k = s["k"]
+            following = s["p"] * ((marked - k) * (drawn - k)) / ((k + 1) * (others - drawn + k + 1))
+            return F.when((s["left"] <= s["p"]) | (k >= high), F.struct(F.lit(-1.0).alias("left"), s["p"].alias("p"), k.alias("k"))).otherwise(
+                F.struct((s["left"] - s["p"]).alias("left"), following.alias("p"), (k + 1).alias("k")))
 
-    def step(s: Column, _: Column) -> Column:
-        k = s["k"]
-        following = s["p"] * ((marked - k) * (drawn - k)) / ((k + 1) * (others - drawn + k + 1))
-        return F.when((s["left"] <= s["p"]) | (k >= high), F.struct(F.lit(-1.0).alias("left"), s["p"].alias("p"), k.alias("k"))).otherwise(
-            F.struct((s["left"] - s["p"]).alias("left"), following.alias("p"), (k + 1).alias("k")))
+        return F.aggregate(F.sequence(low, high), state, step)["k"]
 
-    return F.aggregate(F.sequence(low, high), state, step)["k"]
+    return _let(ends, search)
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -109,9 +119,12 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
         def draw(s: Column, p: Column) -> Column:
             u = _uniform(F.lit(seed), F.col("all"), F.col("node"), F.coalesce(p["source"], F.lit("")), p["source"].isNull())
-            left = hypergeometric(u, p["quota"], s["pool"] - p["quota"], s["draws"])
-            part = F.struct(p["source"].alias("source"), p["first"].alias("first"), p["quota"].alias("quota"), left.alias("left"))
-            return F.struct((s["pool"] - p["quota"]).alias("pool"), (s["draws"] - left).alias("draws"), F.concat(s["done"], F.array(part)).alias("done"))
+
+            def after(left: Column) -> Column:
+                part = F.struct(p["source"].alias("source"), p["first"].alias("first"), p["quota"].alias("quota"), left.alias("left"))
+                return F.struct((s["pool"] - p["quota"]).alias("pool"), (s["draws"] - left).alias("draws"), F.concat(s["done"], F.array(part)).alias("done"))
+
+            return _let(hypergeometric(u, p["quota"], s["pool"] - p["quota"], s["draws"]), after)
 
         drawn = checkpointed(nodes.select("node", F.aggregate("parts", state, draw)["done"].alias("drawn")))
         halves = [
