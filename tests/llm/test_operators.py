@@ -69,6 +69,19 @@ def test_superminhash_estimates_similarity():
     assert abs((a == b).mean() - 0.5) < 0.06
 
 
+def test_bitmaps_never_understate_what_sets_share(spark):
+    draw, pairs = np.random.default_rng(3), []
+    for n in (1, 40, 300, 5000):
+        common, first, second = (draw.integers(0, 2**63, k).astype(np.uint64) for k in (n, n // 4, n // 3))
+        bits = [near_duplicates.bitmap(np.concatenate([common, own])) for own in (first, second)]
+        doubled = [n + len(own) - sum(int(b).bit_count() for b in np.asarray(x).view(np.uint64)) for own, x in zip((first, second), bits)]
+        pairs.append((n, bits[0].tolist(), doubled[0], bits[1].tolist(), doubled[1]))
+    found = spark.createDataFrame(pairs, "n long, bits array<long>, doubled long, bits_x array<long>, doubled_x long")
+    bounds = {r.n: r.most for r in found.select("n", near_duplicates.most_shared("", "_x").alias("most")).collect()}
+    assert all(most >= n for n, most in bounds.items())
+    assert bounds[40] <= 44
+
+
 def test_languages(spark, docs):
     english, german = "the cat and the other thing with them ", "der hund und die schule nicht mit ihnen "
     rows = [(i, (english if i % 2 else german) * (i + 1), "en" if i % 2 else "de") for i in range(20)]
