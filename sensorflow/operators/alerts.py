@@ -9,12 +9,11 @@ the first reading at or after it, or at the end of the input.
 
 Batch plan: a drop is the only event that cancels, so the series is cut into
 *runs* that start at each drop (two prefix scans: previous value, then a
-running count of drops).  Inside a run the deadlines form a chain - the first
-rise arms one, and the first rise at or after a deadline arms the next - which
-is folded over the run's sorted rise times with Spark's ``aggregate``.  Every
-deadline of the chain fires except possibly the last, which is cancelled when
-the next run's first reading (the drop) comes before it.  Runs are bounded by
-drops, so a busy sensor is spread over many independent groups.
+running count of drops).  Inside a run the deadlines form a chain: the first
+rise arms one, and the first rise at or after a deadline arms the next.  The
+chains of all runs are followed together by pointer doubling.  Every deadline of
+a chain fires except possibly the last, which is cancelled when the next run's
+first reading (the drop) comes before it.
 """
 
 from __future__ import annotations
@@ -37,20 +36,14 @@ def rise_message(key: str, interval_text: str):
     return F.concat(F.lit("传感器"), F.col(key), F.lit("温度值连续"), F.lit(interval_text), F.lit("s上升"))
 
 
-# Runs with at most this many rises are folded in one group (a few MB of
-# times); longer runs are chained by pointer doubling.  Session setting
-# ``sensorflow.alerts.foldLimit``.
-FOLD_LIMIT = 1 << 20
-FOLD_LIMIT_CONF = "sensorflow.alerts.foldLimit"
-
-
 def rise_deadlines(readings: DataFrame, interval: int, time_col: str = "timestamp",
                    order: Sequence[str] = ("timestamp", "seq"), key: str = "id",
                    initial: float = SMALLEST_POSITIVE_DOUBLE) -> DataFrame:
     """``key, alert_time`` for every deadline that fires (``time_col`` units).
 
     ``order`` must end with ``seq`` (unique), and ``time_col`` must not
-    decrease along it within a key.
+    decrease along it within a key.  A deadline beyond the 64-bit range is null;
+    it fires at the end of the input unless a drop follows.
     """
     order = list(order)
     spark = readings.sparkSession
@@ -75,81 +68,40 @@ def rise_deadlines(readings: DataFrame, interval: int, time_col: str = "timestam
     # The reading that starts run r + 1 bounds the last deadline of run r.
     next_start = (runs.filter("_drop").select(key, (F.col("_run") - 1).alias("_run"),
                                               F.col(time_col).alias("_cut")))
-    rises = runs.filter("_rise").select(key, "_run", "seq", F.col(time_col).alias("_time"))
-    limit = int(spark.conf.get(FOLD_LIMIT_CONF, str(FOLD_LIMIT)))
-    sizes = rises.groupBy(key, "_run").agg(F.count(F.lit(1)).alias("_n"))
-    long_runs = sizes.filter(F.col("_n") > limit).select(key, "_run")
-    if long_runs.limit(1).count() == 0:
-        chained = _fold_chains(rises, key, interval)
-    else:
-        short = rises.join(long_runs, [key, "_run"], "left_anti")
-        long = rises.join(long_runs, [key, "_run"], "left_semi")
-        chained = _fold_chains(short, key, interval).unionByName(_double_chains(long, key, interval))
+    chained = deadline_chains(runs.filter("_rise").select(key, "_run", F.col(time_col).alias("_time")), key, interval)
     with_cut = chained.join(next_start, [key, "_run"], "left")
-    fires = ~F.col("_last") | F.col("_cut").isNull() | (F.col("_deadline") <= F.col("_cut"))
+    fires = F.col("_next").isNotNull() | F.col("_cut").isNull() | (F.col("_deadline") <= F.col("_cut"))
     return with_cut.filter(fires).select(key, F.col("_deadline").alias("alert_time"))
 
 
-def _fold_chains(rises: DataFrame, key: str, interval: int) -> DataFrame:
-    """Deadline chain of each run by folding its sorted rises: ``key, _run, _deadline, _last``."""
-    ordered = F.array_sort(F.collect_list(F.struct("_time", "seq")))
-    chains = rises.groupBy(key, "_run").agg(ordered.alias("_rises"))
-    step = F.lit(interval)
-    init = F.struct(F.lit(None).cast("bigint").alias("d"),
-                    F.array().cast("array<bigint>").alias("fired"))
-
-    def merge(acc, x):
-        t = x["_time"]
-        return (F.when(acc["d"].isNull(), F.struct((t + step).alias("d"), acc["fired"].alias("fired")))
-                .when(t >= acc["d"], F.struct((t + step).alias("d"),
-                                              F.array_append(acc["fired"], acc["d"]).alias("fired")))
-                .otherwise(acc))
-
-    folded = chains.select(key, "_run", F.aggregate("_rises", init, merge).alias("_f"))
-    items = F.array_append(F.transform("_f.fired", lambda d: F.struct(d.alias("d"), F.lit(False).alias("last"))),
-                           F.struct(F.col("_f.d").alias("d"), F.lit(True).alias("last")))
-    return (folded.select(key, "_run", F.explode(items).alias("_i"))
-            .select(key, "_run", F.col("_i.d").alias("_deadline"), F.col("_i.last").alias("_last")))
-
-
-def _double_chains(rises: DataFrame, key: str, interval: int) -> DataFrame:
-    """Deadline chains of long runs by pointer doubling: ``key, _run, _deadline, _last``.
-
-    Each rise points to the rise that arms the next deadline after its own
-    (the first rise at or after ``time + interval`` in its run), found by a
-    suffix-min scan.  The chain of a run starts at its first rise; the set of
-    chain members is doubled each round (members reach ``2^k`` further steps
-    through pointers that are themselves composed), so a chain of length L
-    takes about log2(L) rounds of joins and no run is gathered in one task.
-    Each round is checkpointed to keep the plan short.
+def deadline_chains(rises: DataFrame, key: str, interval: int) -> DataFrame:
+    """The rises (``key, _run, _time``) that arm a deadline: ``key, _run, _time, _next, _deadline``.
+
+    ``_next`` is the time of the rise that arms the run's next deadline: the first
+    one at or after this deadline, found for every rise by a suffix-min scan.  The
+    chain of a run starts at its first rise.  Each round follows pointers twice as
+    long as the last and drops those that leave their run, so a chain of length L takes
+    about log2(L) rounds, short chains leave after the first ones, and no run is
+    gathered in one task.
     """
-    checkpoint_root(rises.sparkSession)
-    points = rises.select(key, "_run", F.col("_time").alias("_v"), F.lit(1).alias("_mark"),
-                          F.struct("_time", "seq").alias("_cand"), F.lit(None).cast("bigint").alias("_from"))
-    probes = rises.select(key, "_run", (F.col("_time") + F.lit(interval)).alias("_v"), F.lit(0).alias("_mark"),
-                          F.lit(None).cast(points.schema["_cand"].dataType).alias("_cand"),
-                          F.col("seq").alias("_from"))
-    scanned = prefix_scan(points.unionByName(probes), [key, "_run"], ["_v", "_mark"],
-                          [Agg("_next", "min", F.col("_cand"))], descending=True)
-    step = (scanned.filter(F.col("_mark") == 0)
-            .select(F.col("_from").alias("node"), F.col("_next.seq").alias("to"))).checkpoint()
-    heads = rises.groupBy(key, "_run").agg(F.min(F.struct("_time", "seq")).alias("_h"))
-    reached = heads.select(F.col("_h.seq").alias("node")).checkpoint()
+    run = [key, "_run"]
+    times = rises.distinct()
+    deadline = F.try_add("_time", F.lit(interval))
+    points = times.select(*run, F.col("_time").alias("_v"), F.lit(1).alias("_mark"), F.col("_time").alias("_at"),
+                          F.lit(None).cast("bigint").alias("_time"))
+    probes = times.select(*run, deadline.alias("_v"), F.lit(0).alias("_mark"), F.lit(None).cast("bigint").alias("_at"),
+                          "_time").filter("_v is not null")
+    scanned = prefix_scan(points.unionByName(probes), run, ["_v", "_mark"], [Agg("_next", "min", F.col("_at"))],
+                          descending=True)
+    step = scanned.filter("_mark = 0 and _next is not null").select(*run, "_time", "_next").checkpoint()
+    reached = times.groupBy(*run).agg(F.min("_time").alias("_time"))
     jump = step
-    size = reached.count()
-    while True:
-        ahead = reached.join(jump, "node").filter(F.col("to").isNotNull()).select(F.col("to").alias("node"))
-        grown = reached.unionByName(ahead).distinct().checkpoint()
-        new_size = grown.count()
-        if new_size == size:
-            break
-        reached, size = grown, new_size
-        nxt = jump.select(F.col("node").alias("to"), F.col("to").alias("_to2"))
-        jump = (jump.join(nxt, "to", "left").select("node", F.col("_to2").alias("to"))).checkpoint()
-    members = reached.join(rises.select(F.col("seq").alias("node"), key, "_run", "_time"), "node")
-    members = members.join(step, "node")
-    return members.select(key, "_run", (F.col("_time") + F.lit(interval)).alias("_deadline"),
-                          F.col("to").isNull().alias("_last"))
+    while not jump.isEmpty():
+        ahead = reached.join(jump, [*run, "_time"]).select(*run, F.col("_next").alias("_time"))
+        reached = reached.unionByName(ahead).checkpoint()
+        onward = jump.select(*run, F.col("_time").alias("_next"), F.col("_next").alias("_after"))
+        jump = jump.join(onward, [*run, "_next"]).select(*run, "_time", F.col("_after").alias("_next")).checkpoint()
+    return reached.join(step, [*run, "_time"], "left").withColumn("_deadline", deadline)
 
 
 def rise_alerts(readings: DataFrame, interval: int = 10, key: str = "id") -> DataFrame:

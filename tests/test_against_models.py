@@ -146,15 +146,7 @@ def test_reading_history(spark, sample, records, mode):
     assert got == exp
 
 
-@pytest.fixture
-def doubling(spark):
-    """Force every run of rises through the pointer-doubling path."""
-    spark.conf.set("sensorflow.alerts.foldLimit", "1")
-    yield
-    spark.conf.unset("sensorflow.alerts.foldLimit")
-
-
-def test_rise_alerts_by_pointer_doubling(spark, sample, lines, doubling):
+def test_rise_alerts_by_doubling_in_chunks(spark, sample, lines, chunked):
     by_key = defaultdict(list)
     for seq, key, ts, temp in sorted(lines, key=lambda r: (r[2], r[0])):
         by_key[key].append((ts, temp))
@@ -162,7 +154,7 @@ def test_rise_alerts_by_pointer_doubling(spark, sample, lines, doubling):
     assert got == models.rise_alerts(by_key, 10)
 
 
-def test_arrival_rise_alerts_by_pointer_doubling(spark, sample, records, doubling):
+def test_arrival_rise_alerts_by_doubling_in_chunks(spark, sample, records, chunked):
     rows, arrival = records
     by_key = defaultdict(list)
     for seq, key, _ts, temp in rows:
