@@ -12,6 +12,9 @@ none.  Relative to the end of its tumbling window a reading is
 The watermark is a running maximum over the global arrival order.  It is
 computed by ``scan.prefix_scan`` in arrival-order chunks (one small carry
 row per chunk, broadcast back), never by a window over the whole table.
+
+Any 64-bit timestamp is valid: a time too large for 64-bit milliseconds is
+null in the results, and a window whose end is too large for 64 bits never closes.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.operators.scan import Agg, prefix_scan
+from sensorflow.operators.windows import to_ms, window_end
 from sensorflow.session import checkpoint_root
 
 ON_TIME, UPDATE, LATE = "on_time", "update", "late"
@@ -35,7 +39,7 @@ def watermarks(readings: DataFrame, delay: int = 2) -> DataFrame:
     """Per reading, the watermark in force on arrival, in epoch milliseconds."""
     scanned = with_max_before(readings)
     return scanned.select("seq", "id", "timestamp",
-                          ((F.col("max_before") - F.lit(delay)) * 1000).alias("watermark_ms"))
+                          to_ms(F.try_subtract("max_before", F.lit(delay))).alias("watermark_ms"))
 
 
 def order_violations(readings: DataFrame) -> DataFrame:
@@ -48,11 +52,10 @@ def order_violations(readings: DataFrame) -> DataFrame:
 def classify(readings: DataFrame, size: int = 15, delay: int = 2, lateness: int = 5) -> DataFrame:
     """Add ``end`` (window end, s), ``wm`` (s, null for the first row) and ``kind``."""
     scanned = with_max_before(readings)
-    ts = F.col("timestamp")
-    end = ts - F.pmod(ts, F.lit(size)) + F.lit(size)
-    wm = F.col("max_before") - F.lit(delay)
-    kind = (F.when(wm.isNull() | (wm < end), F.lit(ON_TIME))
-            .when(wm < end + F.lit(lateness), F.lit(UPDATE))
+    end = window_end(F.col("timestamp"), size)
+    wm = F.try_subtract("max_before", F.lit(delay))
+    kind = (F.when(F.coalesce(wm < end, F.lit(True)), F.lit(ON_TIME))
+            .when(F.coalesce(wm < F.try_add(end, F.lit(lateness)), F.lit(True)), F.lit(UPDATE))
             .otherwise(F.lit(LATE)))
     return scanned.withColumn("end", end).withColumn("wm", wm).withColumn("kind", kind)
 
@@ -60,8 +63,8 @@ def classify(readings: DataFrame, size: int = 15, delay: int = 2, lateness: int
 def row_classes(readings: DataFrame, size: int = 15, delay: int = 2, lateness: int = 5) -> DataFrame:
     """``seq, id, timestamp, window_end_ms, watermark_ms, kind`` for every reading."""
     c = classify(readings, size, delay, lateness)
-    return c.select("seq", "id", "timestamp", (F.col("end") * 1000).alias("window_end_ms"),
-                    (F.col("wm") * 1000).alias("watermark_ms"), "kind")
+    return c.select("seq", "id", "timestamp", to_ms(F.col("end")).alias("window_end_ms"),
+                    to_ms(F.col("wm")).alias("watermark_ms"), "kind")
 
 
 def class_report(readings: DataFrame, size: int = 15, delay: int = 2, lateness: int = 5) -> DataFrame:
@@ -86,8 +89,8 @@ def first_trigger(rows: DataFrame, ends: DataFrame, delay: int) -> DataFrame:
     marks = (rows.groupBy("timestamp").agg(F.min("seq").alias("_s"))
              .select(F.col("timestamp").alias("_v"), F.lit(1).alias("_mark"), "_s",
                      F.lit(None).cast("bigint").alias("end")))
-    probes = ends.select((F.col("end") + F.lit(delay)).alias("_v"), F.lit(0).alias("_mark"),
-                         F.lit(None).cast("bigint").alias("_s"), "end")
+    probes = ends.select(F.try_add("end", F.lit(delay)).alias("_v"), F.lit(0).alias("_mark"),
+                         F.lit(None).cast("bigint").alias("_s"), "end").filter("_v is not null")
     merged = marks.unionByName(probes)
     scanned = prefix_scan(merged, [], ["_v", "_mark"],
                           [Agg("trigger_seq", "min", F.when(F.col("_mark") == 1, F.col("_s")))],
@@ -128,7 +131,7 @@ def window_min_firings(readings: DataFrame, size: int = 15, delay: int = 2,
         "id", "end", F.lit("late").alias("firing"), F.col("seq").alias("trigger_seq"),
         coldest.alias("_c"))
     out = first.unionByName(upd).unionByName(late)
-    return out.select("id", (F.col("end") * 1000).alias("window_end_ms"), "firing", "trigger_seq",
+    return out.select("id", to_ms(F.col("end")).alias("window_end_ms"), "firing", "trigger_seq",
                       "_c.seq", "_c.timestamp", "_c.temperature")
 
 
@@ -136,7 +139,7 @@ def on_time_window_counts(readings: DataFrame, size: int = 15, delay: int = 0) -
     """Per sensor and window, the number of readings that arrived before the watermark passed its end."""
     c = classify(readings, size, delay, 0)
     return (c.filter(F.col("kind") == ON_TIME).groupBy("id", "end").agg(F.count(F.lit(1)).alias("count"))
-            .select("id", (F.col("end") * 1000).alias("window_end_ms"), "count"))
+            .select("id", to_ms(F.col("end")).alias("window_end_ms"), "count"))
 
 
 def late_side_output(readings: DataFrame, size: int = 15, delay: int = 0,
@@ -144,4 +147,4 @@ def late_side_output(readings: DataFrame, size: int = 15, delay: int = 0,
     """Readings arriving once the watermark is ``late_after`` seconds or more past their window end."""
     c = classify(readings, size, delay, late_after)
     return c.filter(F.col("kind") == LATE).select("seq", "id", "timestamp", "temperature",
-                                                  (F.col("end") * 1000).alias("window_end_ms"))
+                                                  to_ms(F.col("end")).alias("window_end_ms"))

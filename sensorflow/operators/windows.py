@@ -4,7 +4,8 @@ Time windows work on integer epoch seconds: window ``k`` of size ``s`` is
 ``[s*k, s*(k+1))`` aligned to the epoch, and results report window bounds in
 epoch milliseconds.  Using integer arithmetic instead of Spark's
 ``window()`` keeps any 64-bit timestamp valid (no conversion to a
-microsecond timestamp) and keeps the grouping a plain hash aggregate, so a hot
+microsecond timestamp; a bound that is too large for 64-bit milliseconds is null, and
+its readings are still counted) and keeps the grouping a plain hash aggregate, so a hot
 sensor is pre-combined on the map side before the shuffle.
 
 Count windows number each sensor's readings (``scan.running_rank``) and
@@ -20,10 +21,19 @@ from pyspark.sql import functions as F
 from sensorflow.operators.scan import Agg, halo_frames, prefix_scan, running_rank
 
 
+def to_ms(seconds: Column) -> Column:
+    """Epoch seconds as milliseconds, null if they don't fit 64 bits."""
+    return F.try_multiply(seconds, F.lit(1000))
+
+
+def window_end(seconds: Column, size: int) -> Column:
+    """End of the tumbling window holding ``seconds``, null if it doesn't fit 64 bits."""
+    return F.try_add(seconds, F.lit(size) - F.pmod(seconds, F.lit(size)))
+
+
 def window_end_ms(seconds: Column, size: int) -> Column:
     """End of the tumbling window holding ``seconds``, in epoch milliseconds."""
-    start = seconds - F.pmod(seconds, F.lit(size))
-    return (start + F.lit(size)) * F.lit(1000)
+    return to_ms(window_end(seconds, size))
 
 
 def arrival_seconds(ts: Column) -> Column:
@@ -80,16 +90,15 @@ def sliding_counts(readings: DataFrame, size: int = 15, slide: int = 2, key: str
     not every reading.
     """
     per_second = readings.groupBy(key, "timestamp").agg(F.count(F.lit(1)).alias("_n"))
-    ts = F.col("timestamp")
-    # Windows holding ts: slide*k <= ts < slide*k + size.
-    last_k = F.floor(ts / F.lit(slide))
-    first_k = F.floor((ts - F.lit(size)) / F.lit(slide)) + 1
-    expanded = per_second.select(key, "_n", F.explode(F.sequence(first_k, last_k)).alias("_k"))
-    return (expanded.groupBy(key, "_k").agg(F.sum("_n").alias("count"))
-            .select(F.col(key).alias("id"),
-                    (F.col("_k") * F.lit(slide * 1000)).alias("window_start_ms"),
-                    (F.col("_k") * F.lit(slide * 1000) + F.lit(size * 1000)).alias("window_end_ms"),
-                    "count"))
+    # The last window that starts at or before the timestamp, and how far into it that lies.
+    into = F.pmod("timestamp", F.lit(slide))
+    last_k = F.expr(f"timestamp div {slide}") - ((F.col("timestamp") < 0) & (into != 0)).cast("bigint")
+    earlier = F.sequence(F.lit(0), F.floor((F.lit(size - 1) - into) / F.lit(slide)))
+    expanded = per_second.filter(into < size).select(key, "_n", last_k.alias("_last"), F.explode(earlier).alias("_back"))
+    start = F.try_multiply(F.col("_last") - F.col("_back"), F.lit(slide * 1000))
+    return (expanded.groupBy(key, start.alias("window_start_ms")).agg(F.sum("_n").alias("count"))
+            .select(F.col(key).alias("id"), "window_start_ms",
+                    F.try_add("window_start_ms", F.lit(size * 1000)).alias("window_end_ms"), "count"))
 
 
 def session_counts(readings: DataFrame, gap: int = 60, key: str = "id") -> DataFrame:
@@ -104,14 +113,13 @@ def session_counts(readings: DataFrame, gap: int = 60, key: str = "id") -> DataF
     with_prev = prefix_scan(per_second, [key], ["timestamp"],
                             [Agg("_prev", "max", F.col("timestamp"), inclusive=False)])
     starts = with_prev.withColumn(
-        "_start", F.when(F.col("_prev").isNull() | (F.col("timestamp") - F.col("_prev") > F.lit(gap)),
-                         F.col("timestamp")))
+        "_start", F.when(F.coalesce(F.try_subtract("timestamp", "_prev") > F.lit(gap), F.lit(True)), F.col("timestamp")))
     sessions = prefix_scan(starts, [key], ["timestamp"], [Agg("_session", "max", F.col("_start"))])
     return (sessions.groupBy(key, "_session").agg(F.max("timestamp").alias("_last"),
                                                   F.sum("_n").alias("count"))
             .select(F.col(key).alias("id"),
-                    (F.col("_session") * 1000).alias("session_start_ms"),
-                    ((F.col("_last") + F.lit(gap)) * 1000).alias("session_end_ms"),
+                    to_ms(F.col("_session")).alias("session_start_ms"),
+                    to_ms(F.try_add("_last", F.lit(gap))).alias("session_end_ms"),
                     F.col("count").cast("bigint").alias("count")))
 
 

@@ -23,12 +23,20 @@ def reading_payloads(readings: DataFrame) -> DataFrame:
                            reading_text(F.col("id"), F.col("timestamp"), F.col("temperature")).alias("value"))
 
 
+def in_key_order(df: DataFrame) -> DataFrame:
+    """``messages`` placed so that one task sends all of a key's messages, by ``seq``; those without a key are spread."""
+    place = F.coalesce("key", F.col("seq").cast("string").cast("binary"))
+    return df.repartition(place).sortWithinPartitions("key", "seq")
+
+
 def publish(df: DataFrame, servers: str, topic: str | None = None, acks: str = "all", retries: int = 1) -> None:
     """Batch-publish ``key``/``value`` (and optional ``topic``) columns with the Kafka writer.
 
-    Messages with the same key land in the same topic partition, in the order
-    written.  Needs the Kafka connector on the classpath; not exercised here.
+    Messages with the same key land in the same topic partition, in ``seq`` order
+    if ``df`` has ``key`` and ``seq``, else in the order written.  Needs the Kafka connector on the classpath; not exercised here.
     """
+    if {"key", "seq"} <= set(df.columns):
+        df = in_key_order(df)
     w = (df.select(*[c for c in ("key", "value", "topic") if c in df.columns]).write.format("kafka")
          .option("kafka.bootstrap.servers", servers).option("kafka.acks", acks)
          .option("kafka.retries", str(retries)))
