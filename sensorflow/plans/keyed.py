@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,12 +82,26 @@ def side_output_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.side_output(accepted_line_readings(spark, data_dir))
 
 
-def subtask_tagging(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
-    """Each reading tagged with the index of the task (of ``parallelism``) that handled it, with
-    per-task setup and teardown.
+def log_task_start(index: int) -> int:
+    """Per-task setup that logs the task's index and hands it to the teardown."""
+    logging.getLogger("sensorflow").info("task %d starts", index)
+    return index
+
+
+def log_task_end(index: int) -> None:
+    """Per-task teardown that logs the task's index."""
+    logging.getLogger("sensorflow").info("task %d ends", index)
+
+
+def subtask_tagging(spark: SparkSession, data_dir: str, parallelism: int = 4,
+                    setup: Callable[[int], object] = log_task_start,
+                    teardown: Callable[[object], None] = log_task_end) -> DataFrame:
+    """Each reading tagged with the index of the task (of ``parallelism``) that handled it.
+
+    Every task runs ``setup`` before its first row and ``teardown`` after its last.
     """
     r = accepted_line_readings(spark, data_dir).select("seq", "id")
-    return partitioning.map_with_lifecycle(r, parallelism).select("seq", "id", "subtask")
+    return partitioning.map_with_lifecycle(r, parallelism, setup, teardown).select("seq", "id", "subtask")
 
 
 def custom_partitioning(spark: SparkSession, data_dir: str) -> DataFrame:

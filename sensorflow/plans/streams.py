@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.readings import valid_reading
-from sensorflow.session import configure
+from sensorflow.operators.words import tokens
+from sensorflow.session import configure, new_run_dir
 from sensorflow.sources.lines import accepted, parse_lines
 from sensorflow.sources.topic import topic_values
-from sensorflow.streaming.runs import run_to_table
+from sensorflow.streaming.counters import key_numbering_batch
+from sensorflow.streaming.ingest import start_ingest
+from sensorflow.streaming.runs import await_query, run_to_table
 from sensorflow.streaming.sources import table_stream
-from sensorflow.streaming.stateful import running_count_stream
 
 
 def line_stream_echo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +43,26 @@ def checkpointed_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return run_to_table(readings, "checkpointed_reading_stream")
 
 
+def _counted_by_key(stream: DataFrame, label: str, key: str, order: list[str]) -> DataFrame:
+    """The rows of ``stream`` with the running ``count`` of their key along ``order``."""
+    base = new_run_dir(stream.sparkSession, label)
+    await_query(start_ingest(stream, key_numbering_batch(f"{base}/out", key, order), f"{base}/checkpoint"))
+    return _batch_folders(stream.sparkSession, f"{base}/out", [*stream.columns, "count"])
+
+
 def resume_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-sensor running count as a stateful stream that resumes from its checkpoint."""
+    """Per-sensor running count over streamed readings that resumes from its stored counts."""
+    configure(spark)
+    stream = table_stream(spark, data_dir, "readings").filter(valid_reading()).select("seq", "id")
+    return _counted_by_key(stream, "resume_running_count", "id", ["seq"])
+
+
+def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token occurrence of streamed text lines, how often its word has occurred so far."""
     configure(spark)
-    stream = table_stream(spark, data_dir, "readings").filter(valid_reading())
-    return run_to_table(running_count_stream(stream), "resume_running_count")
+    words = tokens(table_stream(spark, data_dir, "text_lines"), keep=("line_id",))
+    words = words.select("line_id", F.col("pos").cast("int").alias("pos"), "word")
+    return _counted_by_key(words, "running_word_count", "word", ["line_id", "pos"])
 
 
 def stream_window_counts_watermark(spark: SparkSession, data_dir: str, size: int = 15, delay: int = 2,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators import lateness, windows
 from sensorflow.plans.ingest import ACCEPTED_LINES_SQL
 from sensorflow.plans.inputs import accepted_line_readings, valid_record_readings
+from sensorflow.session import new_run_dir
 
 
 def tumbling_window_min(spark: SparkSession, data_dir: str, size: int = 15) -> DataFrame:
@@ -84,15 +85,22 @@ def window_min_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.window_min_firings(accepted_line_readings(spark, data_dir), 15, 2, 5)
 
 
-def window_counts(spark: SparkSession, data_dir: str, delay: int = 0) -> DataFrame:
-    """On-time readings per sensor and 15-second window (late readings go to a side output)."""
-    return lateness.on_time_window_counts(accepted_line_readings(spark, data_dir), 15, delay)
+def window_counts(spark: SparkSession, data_dir: str, delay: int = 0, late_path: str | None = None) -> DataFrame:
+    """On-time readings per sensor and 15-second window.
+
+    Readings that arrive 60 s or more after their window closed are written as
+    Parquet to ``late_path``, by default a folder ``late`` in a new run folder.
+    """
+    readings = accepted_line_readings(spark, data_dir)
+    late = lateness.late_side_output(readings, 15, delay, 60)
+    late.write.parquet(late_path or f"{new_run_dir(spark, 'window_counts')}/late")
+    return lateness.on_time_window_counts(readings, 15, delay)
 
 
 def event_time_timers(spark: SparkSession, data_dir: str, delay: int = 10) -> DataFrame:
     """One row per distinct (sensor, timer time); every registered timer fires once."""
     r = valid_record_readings(spark, data_dir)
-    return (r.groupBy("id", ((F.col("timestamp") + F.lit(delay)) * 1000).alias("timer_ms"))
+    return (r.groupBy("id", windows.to_ms(F.try_add("timestamp", F.lit(delay))).alias("timer_ms"))
             .agg(F.count(F.lit(1)).alias("readings")))
 
 

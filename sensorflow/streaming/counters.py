@@ -1,4 +1,4 @@
-"""A running count over the whole stream that survives restarts.
+"""Running counts over a stream, of all rows or of each key, that survive restarts.
 
 The count of a reading is its rank by seq among all readings so far.  Each
 micro-batch is numbered with a parallel prefix scan, offset by the total
@@ -47,3 +47,28 @@ def numbering_batch(output: str):
          .write.mode("overwrite").parquet(f"{output}/{TOTALS}/batch_id={batch_id}"))
 
     return run
+
+
+def key_numbering_batch(output: str, key: str, order: list[str]):
+    """``foreachBatch`` function numbering the rows of each ``key`` 1..n across all micro-batches.
+
+    Rows of a micro-batch are numbered along ``order`` by a prefix scan, on from the
+    key's count after the micro-batch before. The counts of all keys so far are
+    written to ``_totals`` after the rows, so a replayed micro-batch starts from the
+    same counts. Neither rows nor counts of a key are held in Python.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        part = f"batch_id={batch_id}"
+        count = F.col("_n")
+        rows = running_rank(batch, [key], order, name="_n")
+        if batch_id > 0:
+            totals = spark.read.parquet(f"{output}/{TOTALS}/batch_id={batch_id - 1}")
+            rows = rows.join(totals, key, "left")
+            count = count + F.coalesce("_total", F.lit(0))
+        rows.select(*batch.columns, count.alias("count")).write.mode("overwrite").parquet(f"{output}/{part}")
+        now = spark.read.schema(f"`{key}` string, count long").parquet(f"{output}/{part}").select(key, F.col("count").alias("_total"))
+        (now if batch_id == 0 else now.unionByName(totals)).groupBy(key).agg(F.max("_total").alias("_total")).write.mode(
+            "overwrite").parquet(f"{output}/{TOTALS}/{part}")
+
+    return run
