@@ -1,10 +1,10 @@
 """License statements in texts, found by ordered signature rules.
 
 Three phrases are located word by word in every text. The signature rules are
-regular expressions, one set for each license. A text is only tried against the
-rules of a license if it has the license's keyword. Where detections overlap, one
-inside another gives way to it, and of two that cross, the one with the lower
-priority goes.
+regular expressions, one set for each license. A text is only tried against a rule
+if it has one of the rule's keywords, which every match of the rule contains. Where
+detections overlap, one inside another gives way to it, and of two that cross, the
+one with the lower priority goes.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 PHRASE_KEYS = ("cc", "general", "rights")
 SIGNATURE_KEYS = ("licen", "spdx", "public domain", "openrail", "wtfpl", "cc0", "cc-by", "cc by", "creative", "bsd", "mit no attribution")
 
-#: Label, keyword and title patterns of each license. Blanks stand for any white space.
+#: Label, keywords (any of those between bars) and title patterns of each license. Blanks stand for any white space.
 LICENSES = (
     ("apache-2.0", "apache", r"apache (?:software )?licen[cs]e,? (?:version |v\.? ?)?2(?:\.0)?"),
     ("apache-1.1", "apache", r"apache (?:software )?licen[cs]e,? (?:version |v\.? ?)?1\.1"),
     ("apache", "apache", r"apache (?:software )?licen[cs]e"),
-    ("mit", "mit", r"(?:mit|expat|x11) licen[cs]e"),
+    ("mit", "mit|expat|x11", r"(?:mit|expat|x11) licen[cs]e"),
     ("mit-0", "mit", r"mit no attribution(?: licen[cs]e)?"),
     ("bsd-2-clause", "bsd", r"(?:bsd[- ]2[- ]clause|2[- ]clause bsd|simplified bsd|freebsd)(?: licen[cs]e)?"),
     ("bsd-3-clause", "bsd", r"(?:bsd[- ]3[- ]clause|3[- ]clause bsd|new bsd|revised bsd|modified bsd)(?: licen[cs]e)?"),
@@ -40,7 +40,7 @@ LICENSES = (
     ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e"),
     ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public licen[cs]e,? (?:version |v\.? ?)?2\.1"),
     ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public licen[cs]e,? (?:version |v\.? ?)?3(?:\.0)?"),
-    ("lgpl", "lesser", r"(?:gnu )?(?:lesser|library) general public licen[cs]e"),
+    ("lgpl", "lesser|library", r"(?:gnu )?(?:lesser|library) general public licen[cs]e"),
     ("gpl-2.0", "general public", r"(?:gnu )?general public licen[cs]e,? (?:version |v\.? ?)?2(?:\.0)?"),
     ("gpl-3.0", "general public", r"(?:gnu )?general public licen[cs]e,? (?:version |v\.? ?)?3(?:\.0)?"),
     ("gpl", "general public", r"gnu general public licen[cs]e"),
@@ -84,24 +84,26 @@ LICENSES = (
     ("cc-by-nd", "creative commons", r"creative commons attribution[- ]no-?deriv(?:ative)?s"),
     ("cc-by", "creative commons", r"creative commons attribution"),
 )
-#: Priority, relevance and form of the rules of every license; {} is its title, {id} its label.
+#: Keyword, priority, relevance and form of the rule that names a license by its label, {}.
+IDENTIFIER = ("spdx-license-identifier", 4, 1.0, r"spdx-license-identifier: ?{}")
+#: Priority, relevance and form of the other rules of every license; {} is its title.
 FORMS = (
-    (4, 1.0, r"spdx-license-identifier: ?{id}"),
     (3, 1.0, r"(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?{}"),
     (2, 0.9, r"(?:subject to|governed by|covered by|under) (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?{}"),
     (1, 0.7, r"{}"),
 )
 
 
-def rule_table() -> list[tuple[str, str, list[tuple[str, int, float]]]]:
-    """Label, keyword and ``(pattern, priority, relevance)`` of the rules of each license."""
-    table = []
-    for label, keyword, title in LICENSES:
-        rules = []
-        for priority, relevance, form in FORMS:
-            pattern = form.replace("{id}", label.replace(".", r"\.")).replace("{}", title).replace(" ", r"\s+").replace(r"\s+?", r"\s*")
-            rules.append((rf"(?i)(?<!{INSIDE}){pattern}(?!{INSIDE})", priority, relevance))
-        table.append((label, keyword, rules))
+def rule_table() -> dict[str, list[tuple[str, str, int, float]]]:
+    """``(label, pattern, priority, relevance)`` of all rules, by their keywords."""
+    def rule(label: str, form: str, name: str, priority: int, relevance: float) -> tuple[str, str, int, float]:
+        pattern = form.replace("{}", name).replace("[- ]", "(?:-| )").replace(" ", r"\s+").replace(r"\s+?", r"\s*")
+        return label, rf"(?i)(?<!{INSIDE}){pattern}(?!{INSIDE})", priority, relevance
+
+    keyword, priority, relevance, form = IDENTIFIER
+    table = {keyword: [rule(label, form, label.replace(".", r"\."), priority, relevance) for label in dict.fromkeys(label for label, *_ in LICENSES)]}
+    for label, keywords, title in LICENSES:
+        table.setdefault(keywords, []).extend(rule(label, form, title, priority, relevance) for priority, relevance, form in FORMS)
     return table
 
 
@@ -114,29 +116,31 @@ def words_in(text: Column) -> Column:
 
 
 def signatures(text: str, lowered: str) -> Column:
-    """Detections of the rules in a text column, given it in lower case too, as an array of structs, best first where they start alike.
+    """Detections of the rules in a text column, as an array of structs, best first where they start alike.
+
+    ``lowered`` is the text in lower case, with one blank for each run of white space.
 
     Each has ``start`` (code points from 0), ``stop``, ``label`` and ``relevance``.
     """
     quoted = lambda s: "r'" + s.replace("'", r"\x27") + "'"
     table = ", ".join(
-        f"named_struct('label', '{label}', 'keyword', '{keyword}', 'rules', array("
-        + ", ".join(f"named_struct('pattern', {quoted(p)}, 'priority', {priority}, 'relevance', {relevance}D)" for p, priority, relevance in rules) + "))"
-        for label, keyword, rules in rule_table())
+        "named_struct('keywords', array(" + ", ".join(f"'{keyword}'" for keyword in keywords.split("|")) + "), 'rules', array("
+        + ", ".join(f"named_struct('label', '{label}', 'pattern', {quoted(p)}, 'priority', {priority}, 'relevance', {relevance}D)" for label, p, priority, relevance in rules) + "))"
+        for keywords, rules in rule_table().items())
     # The text between two matches and the matches themselves give the places of all matches of a rule.
     return F.expr(f"""
         aggregate(
           array_sort(
             flatten(flatten(transform(
-              filter(array({table}), l -> contains({lowered}, l.keyword)),
-              l -> transform(l.rules, r -> aggregate(
+              filter(array({table}), g -> exists(g.keywords, k -> contains({lowered}, k))),
+              g -> transform(g.rules, r -> aggregate(
                 zip_with(split({text}, r.pattern), regexp_extract_all({text}, r.pattern, 0), (gap, hit) -> named_struct('gap', gap, 'hit', hit)),
                 named_struct('at', 0, 'found', cast(array() as array<struct<start:int,back:int,stop:int,priority:int,label:string,relevance:double>>)),
                 (a, x) -> if(x.hit is null, a, named_struct(
                   'at', a.at + length(x.gap) + length(x.hit),
                   'found', concat(a.found, array(named_struct(
                     'start', a.at + length(x.gap), 'back', -(a.at + length(x.gap) + length(x.hit)), 'stop', a.at + length(x.gap) + length(x.hit),
-                    'priority', -r.priority, 'label', l.label, 'relevance', r.relevance))))),
+                    'priority', -r.priority, 'label', r.label, 'relevance', r.relevance))))),
                 a -> a.found)))))),
           cast(array() as array<struct<start:int,back:int,stop:int,priority:int,label:string,relevance:double>>),
           (kept, d) -> case
@@ -162,7 +166,8 @@ def license_scan(docs: DataFrame) -> DataFrame:
             found = found | F.contains("lowered", F.lit(part))
         return found
 
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("lowered", F.lower("text")).select(
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
+        "lowered", F.regexp_replace(F.lower("text"), r"[\t-\r]\s*| \s+", " ")).select(
         "doc_id", "text", "lowered", words_in(F.col("text")).alias("n_words"), has(*PHRASE_KEYS).alias("phrased"), has(*SIGNATURE_KEYS).alias("licensed"))
     places = []
     for phrase in PHRASES:

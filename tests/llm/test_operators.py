@@ -208,6 +208,17 @@ def test_license_scan(spark):
     assert found[4].n_base == 0 and (found[5].first_word, found[5].n_words) == (1, 3)
 
 
+def test_licenses_are_found_by_every_rule(spark):
+    named = [(f"SPDX-License-Identifier: {label.upper()}", label) for label, *_ in licenses.LICENSES]
+    titled = [
+        ("the Expat license", "mit"), ("the X11 license", "mit"), ("GNU Library General Public License", "lgpl"), ("Creative\nCommons Attribution", "cc-by"),
+        ("GNU General\n  Public License, version 2", "gpl-2.0"), ("now in the public\r\ndomain", "public-domain"), ("MIT  No\tAttribution", "mit-0"),
+        ("BSD \n 2-Clause", "bsd-2-clause"), ("CC\n BY-SA", "cc-by-sa")]
+    cases = named + titled
+    found = {r.doc_id: r.detections for r in licenses.license_scan(spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "doc_id long, text string")).collect()}
+    assert [[d.label for d in found[k]] for k in range(len(cases))] == [[label] for _, label in cases]
+
+
 def test_text_measures():
     assert quality_lines.measures(None) == (0, 0, 0, 0, 0)
     assert quality_lines.measures("a b#\na b#\n\n c d") == (5, 9, 2, 1, 0)
