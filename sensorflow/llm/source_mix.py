@@ -4,8 +4,9 @@ Every source is cut into blocks of documents by a hash of the doc_id. The
 number of blocks and the number of documents in a block both grow with the
 square root of the source, so neither the list of blocks nor a single block gets
 large. A source gives whole passes over its blocks plus the first blocks, and
-then some documents of the next block, of one more permuted pass, until its
-words come near the target: this is its quota.
+then some documents of the next block, of one more permuted pass: this is its
+quota. What the next block leaves open is filled from the blocks after it, until
+no document fits that this pass has not taken.
 
 The quotas are dealt out to output shards by a splitting tree. Each node halves
 its range of shards and draws, from a multivariate hypergeometric distribution,
@@ -135,6 +136,40 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return nodes.select("node", F.explode("parts").alias("part")).select(F.col("part.source").alias("source"), F.col("node").alias("shard"), "part.first", "part.quota").where("quota > 0")
 
 
+def _filled(units: DataFrame) -> DataFrame:
+    """Fill the ``open`` words of each block with its ``units``, the longest that still fit first.
+
+    ``units`` has ``_source, block, turn, open, words, cut, n``: the documents of one
+    ``cut`` have ``n`` words, those of the block ``words``. Returns a row for each
+    block, with the ``cuts`` taken and the words ``left`` open.
+    """
+    block = ("_source", "block", "turn", "open", "words")
+    found = units.groupBy(*block).agg(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "cut"))).alias("found"))
+    return checkpointed(found.select(*block, F.expr("""
+        aggregate(found, named_struct('left', open, 'cuts', cast(array() as array<bigint>)), (a, d) ->
+            if(a.left + d.n >= 0, named_struct('left', a.left + d.n, 'cuts', concat(a.cuts, array(d.cut))), a))""").alias("fit")).select(*block, "fit.*"))
+
+
+def fill_from_later_blocks(units: DataFrame, filled: DataFrame) -> DataFrame:
+    """``filled`` blocks, and those after them that fill what they leave open.
+
+    ``units`` (``_source, block, turn, cut, n``) are the documents of all blocks. Each
+    round takes the next blocks' documents that fit, up to the block where they
+    are too many. That block leaves less than half of the gap, so the rounds are few.
+    """
+    everything, order = filled, Window.partitionBy("_source").orderBy("turn")
+    while True:
+        gaps = filled.where("open < words and left >= 1").select(F.col("_source").alias("s"), F.col("turn").alias("after"), "left")
+        if gaps.isEmpty():
+            return everything
+        units = checkpointed(units.where("n > 0").join(broadcast_if_small(gaps), F.expr("_source <=> s and turn > after and n <= left")).drop("s", "after"))
+        blocks = units.groupBy("_source", "turn", "left").agg(F.sum("n").alias("words")).withColumn("open", F.col("left") - F.sum("words").over(order) + F.col("words"))
+        reached = checkpointed(blocks.where("open > 0").select(F.col("_source").alias("s"), F.col("turn").alias("t"), "open", "words"))
+        units = units.drop("left")
+        filled = _filled(units.join(broadcast_if_small(reached), F.expr("_source <=> s and turn = t")))
+        everything = everything.unionByName(filled)
+
+
 def draw_documents(docs: DataFrame, shards: int = 8, seed: int = 17) -> DataFrame:
     """``docs`` with what the mix takes of each row.
 
@@ -155,12 +190,13 @@ def draw_documents(docs: DataFrame, shards: int = 8, seed: int = 17) -> DataFram
         .join(sources.select("source", F.ceil(F.sqrt("n")).alias("n_blocks")), F.expr("source <=> _source")).drop("source"))
     same_source = F.expr("source <=> _source")
 
+    placed = sizes.join(broadcast_if_small(targets), same_source).withColumn("block", F.expr("pmod(cut, n_blocks)"))
+    turn = F.struct(F.xxhash64(F.lit(seed + 1), "block").alias("hash"), "block")
     blocks = (
-        sizes.join(broadcast_if_small(targets), same_source).withColumn("block", F.expr("pmod(cut, n_blocks)"))
-        .groupBy("_source", "block").agg(F.sum("_size").alias("words"), F.first("n_blocks").alias("n_blocks"),
-                                         F.first("source_size").alias("source_size"), F.first("target").alias("target"))
+        placed.groupBy("_source", "block").agg(F.sum("_size").alias("words"), F.first("n_blocks").alias("n_blocks"),
+                                               F.first("source_size").alias("source_size"), F.first("target").alias("target"))
     )
-    order = Window.partitionBy("_source").orderBy(F.xxhash64(F.lit(seed + 1), "block"), "block")
+    order = Window.partitionBy("_source").orderBy(turn)
     rest = F.col("target") - F.col("passes") * F.col("source_size")
     blocks = checkpointed(
         blocks.withColumn("passes", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0)) + 1e-9), F.lit(0)))
@@ -171,21 +207,13 @@ def draw_documents(docs: DataFrame, shards: int = 8, seed: int = 17) -> DataFram
     quotas = blocks.groupBy("_source").agg(F.sum(F.col("passes") + F.when(F.col("open") > 0, 1).otherwise(0)).alias("quota"))
     runs = split_quotas(quotas.select(F.col("_source").alias("source"), F.col("quota").cast("long")), shards, seed)
     runs = runs.groupBy(F.col("source").alias("run_source")).agg(F.array_sort(F.collect_list(F.struct("first", "shard"))).alias("runs"))
-    part = (
-        sizes.join(broadcast_if_small(targets), same_source).withColumn("block", F.expr("pmod(cut, n_blocks)"))
-        .join(broadcast_if_small(blocks.where("open > 0 and open < words").select(F.col("_source").alias("s"), F.col("block").alias("b"), "open")),
-              F.expr("_source <=> s and block = b"))
-    )
-    # In the block cut short, the longest documents that still fit go first.
-    parts = part.groupBy("_source", "open", "cut").agg(F.sum("_size").alias("n")).groupBy("_source", "open").agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "cut"))).alias("found"))
-    fitted = parts.select(F.col("_source").alias("cut_source"), F.expr("""
-        aggregate(found, named_struct('left', open, 'cuts', cast(array() as array<bigint>)), (a, d) ->
-            if(a.left + d.n >= 0, named_struct('left', a.left + d.n, 'cuts', concat(a.cuts, array(d.cut))), a)).cuts""").alias("cuts"))
+    units = placed.groupBy("_source", "block", "cut").agg(F.sum("_size").alias("n")).withColumn("turn", turn)
+    short = broadcast_if_small(blocks.where("open > 0 and open < words").select(F.col("_source").alias("s"), F.col("block").alias("b"), "open", "words"))
+    fitted = fill_from_later_blocks(units, _filled(units.join(short, F.expr("_source <=> s and block = b")))).select(
+        F.col("_source").alias("cut_source"), F.col("block").alias("cut_block"), "cuts")
     plan = checkpointed(
-        blocks.withColumn("whole", extra).join(runs, F.expr("_source <=> run_source"), "left").join(fitted, F.expr("_source <=> cut_source"), "left")
-        .select("_source", "block", "n_blocks", F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), "whole",
-                F.when((F.col("open") > 0) & (F.col("open") < F.col("words")), F.col("cuts")).alias("cuts"),
+        blocks.withColumn("whole", extra).join(runs, F.expr("_source <=> run_source"), "left").join(fitted, F.expr("_source <=> cut_source and block = cut_block"), "left")
+        .select("_source", "block", "n_blocks", F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), "whole", "cuts",
                 F.expr("""transform(sequence(0, cast(passes as int)), pass ->
                     element_at(filter(runs, r -> r.first <= pass * n_blocks + place), -1).shard)""").alias("shards")))
     copies = F.size("shards") - 1 + F.when((F.col("whole") == 1) | F.array_contains("cuts", F.col("_cut")), 1).otherwise(0)

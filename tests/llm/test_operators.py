@@ -95,20 +95,32 @@ def test_languages(spark, docs):
     assert language_id.learn_profiles(docs.limit(0)).languages == ()
 
 
+def assert_nothing_more_fits(drawn):
+    by_source = {}
+    for r in drawn:
+        by_source.setdefault(r.source, []).append(r)
+    for rows in by_source.values():
+        target, passes = rows[0]["_target"], int(rows[0]["_target"] / max(rows[0]["_source_size"], 1) + 1e-9)
+        gap = target - sum(r.words * len(r["_draws"]) for r in rows)
+        assert -1 <= gap < min((r.words for r in rows if r.words and len(r["_draws"]) == passes < 3), default=1)
+
+
 def test_mix_reaches_targets(docs):
     drawn = source_mix.draw_documents(docs).withColumn("words", source_mix.word_count()).collect()
     assert len(drawn) == docs.count() and max(len(r["_draws"]) for r in drawn) <= 3
-    by_source = {}
-    for r in drawn:
-        by_source.setdefault(r.source, [0, r["_target"], 0])
-        by_source[r.source][0] += r.words * len(r["_draws"])
-        by_source[r.source][2] = max(by_source[r.source][2], r.words)
-    assert all(taken <= target + 1 and target - taken <= longest for taken, target, longest in by_source.values())
+    assert_nothing_more_fits(drawn)
     assert drawn == source_mix.draw_documents(docs).withColumn("words", source_mix.word_count()).collect()
     assert source_mix.mixed(docs).columns == docs.columns
     assert source_mix.mixed(docs.limit(0)).count() == 0
 
 
+def test_mix_fills_the_gap_before_a_long_document(spark):
+    sizes = [5000 if k % 40 < 2 else 3 + k % 50 for k in range(800)]
+    rows = [(k, "word " * n, f"s{k % 2}") for k, n in enumerate(sizes)]
+    drawn = source_mix.draw_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).withColumn("words", source_mix.word_count()).collect()
+    assert_nothing_more_fits(drawn)
+
+
 def test_capped_targets_are_reshared(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 90), (None, 0)], "source string, source_size long")
     found = {r.source: r.target for r in source_mix.source_targets(sizes).collect()}
