@@ -60,6 +60,12 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return [(re.sub(r"\\[\\n]", lambda m: roles[m[0]], unescape(m[1])), unescape(m[2])) for m in _TURN.finditer(formatted)]
 
 
+def _in_tree(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``tree_id``, where null equals null, and ``key``."""
+    right = right.withColumnRenamed("tree_id", "_tree").withColumnRenamed(key, "_key")
+    return left.join(right, F.expr(f"tree_id <=> _tree and {key} = _key"), how).drop("_tree", "_key")
+
+
 def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """Messages on the best root-to-leaf paths: ``tree_id, branch, place, role, text``.
 
@@ -67,17 +73,16 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     text, score``. A message without parent, or whose parent isn't there, is a root. ``branch``
     counts from 1, the path with the highest mean score (null: 0); ties go to the
     smaller message_id of the leaf. ``place`` counts from 0, the root. Messages on
-    a circle of replies belong to no path.
+    a circle of replies belong to no path. Messages without tree_id form one tree.
     """
     nodes = checkpointed(messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).cast("double").alias("score")))
     known = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
-    same = ["tree_id", "parent_id"]
-    jump = checkpointed(nodes.join(known, same, "left").select(
+    jump = checkpointed(_in_tree(nodes, known, "parent_id", "left").select(
         "tree_id", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("up"), F.col("score").alias("total"), F.lit(1).cast("long").alias("n")))
     jumps, rounds = [jump], max(1, nodes.count()).bit_length() + 1
     while len(jumps) <= rounds and jump.where("up is not null").limit(1).count():
         above = jump.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("further"), F.col("total").alias("more"), F.col("n").alias("m"))
-        jump = checkpointed(jump.join(above, ["tree_id", "up"], "left").select(
+        jump = checkpointed(_in_tree(jump, above, "up", "left").select(
             "tree_id", "message_id", F.col("further").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
             (F.col("n") + F.coalesce("m", F.lit(0))).alias("n")))
         jumps.append(jump)
@@ -85,14 +90,14 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     parents = nodes.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     ranking = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("n")), "message_id")
     paths = (
-        jump.where("up is null").join(parents, ["tree_id", "message_id"], "left_anti").withColumn("branch", F.row_number().over(ranking))
+        _in_tree(jump.where("up is null"), parents, "message_id", "left_anti").withColumn("branch", F.row_number().over(ranking))
         .where(F.col("branch") <= per_tree).select("tree_id", "branch", "message_id", (F.col("n") - 1).alias("place"))
     )
     for k, step in enumerate(jumps[:-1]):  # the messages known so far, and those 2 ** k above them
         up = step.where("up is not null").select("tree_id", "message_id", "up")
         paths = checkpointed(paths.union(
-            paths.join(up, ["tree_id", "message_id"]).select("tree_id", "branch", F.col("up").alias("message_id"), F.col("place") - 2**k)))
-    return paths.join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"]).select("tree_id", "branch", "place", "role", "text")
+            _in_tree(paths, up, "message_id").select("tree_id", "branch", F.col("up").alias("message_id"), F.col("place") - 2**k)))
+    return _in_tree(paths, messages.select("tree_id", "message_id", "role", "text"), "message_id").select("tree_id", "branch", "place", "role", "text")
 
 
 def formatted(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -118,6 +123,7 @@ def chains(turns: DataFrame) -> DataFrame:
     """Plain conversations (``conv_id, turn, role, text``) as trees in which each row replies to the one before.
 
     Rows with the same turn, or without one (first), are ordered by role and text.
+    Rows without conv_id form one conversation.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     place = F.row_number().over(order)

@@ -150,6 +150,14 @@ def test_reply_tree_gives_best_branch(spark):
     assert reply_trees.formatted(messages.limit(0)).count() == 0
 
 
+def test_turns_without_conversation_id_form_one_conversation(spark):
+    """The turns are made up."""
+    turns = spark.createDataFrame([(None, 1, "assistant", "hello"), (None, 0, "user", "hi"), (0, 0, "user", "other"), (None, 2, "user", "bye")],
+                                  "conv_id long, turn long, role string, text string")
+    found = {r.tree_id: reply_trees.parse(r.conversation) for r in reply_trees.formatted(reply_trees.chains(turns)).collect()}
+    assert found == {None: [("user", "hi"), ("assistant", "hello"), ("user", "bye")], 0: [("user", "other")]}
+
+
 @pytest.mark.parametrize("text", ["</s>[INST] ok [/INST]", "<\\s>", "<\\\\/s><s>", "<|im_end|>\n<|im_start|>user\nx", "a\\", "<<SYS>> <\\<SYS>>", "[<s>", ""])
 def test_control_strings_survive_formatting(text):
     """The texts are made up to look like marks of chat formats."""
