@@ -55,28 +55,20 @@ def configure(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job outputs.
 
-    On a cluster the setting must point at shared storage, and it is an error if
-    it is unset. Local runs and tests without it get a fresh temporary folder,
-    recorded in the session, so every later call in the same session agrees.  The Spark
-    context's checkpoint folder (used by ``DataFrame.checkpoint``) is set to
-    the same place when it has none yet.
+    This is the folder named by ``spark.checkpoint.dir``. Where that is unset it is the
+    Spark context's checkpoint folder, which local runs without one get as a new
+    temporary folder. On a cluster an unset folder is an error, because executors
+    can't see a local one.
     """
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        master = spark.conf.get("spark.master", "local")
-        if not re.match(r"local(\[|$)", master):
-            raise ValueError(f"set {CHECKPOINT_CONF} to shared storage: executors of {master} can't see a local folder")
-        root = tempfile.mkdtemp(prefix="sensorflow-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    try:
-        sc = spark.sparkContext
-    except Exception:
-        return root
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root
+    if context.getCheckpointDir() is None:
+        if not root and not re.match(r"local(\[|$)", context.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to shared storage: executors of {context.master} can't see a local folder")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="sensorflow-ckpt-"))
+    return root or re.sub(r"^file:(?=/[^/])", "", context.getCheckpointDir())
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
