@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import decontamination, language_id, licenses, near_duplicates, quality_lines, source_mix, token_files, toxicity, url_trust
+from sensorflow.llm import decontamination, language_id, licenses, merkle_manifest, near_duplicates, quality_lines, source_mix, token_files, toxicity, url_trust
 from sensorflow.llm.common import fold_of
 from sensorflow.session import new_run_dir
 from sensorflow.sources.tables import read_table
@@ -90,3 +90,23 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(documents, labels.where(fold_of(F.col("doc_id"), 4) != 2))
     scored = toxicity.with_toxicity(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", (fold_of(F.col("doc_id"), 4) == 2).alias("held_out"), "score", "predicted")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the Merkle manifest of ``documents`` and check every row's proof against a copy without line feeds.
+
+    Half of the rows, chosen by the checksum of their doc_id, lose their line feeds in the
+    copy. Their proofs must fail if they had any, and all others must hold.
+    """
+    documents, folder = read_table(spark, data_dir, "documents"), new_run_dir(spark, "manifest")
+    columns = [F.col(c) for c in merkle_manifest.COLUMNS]
+    altered = merkle_manifest.row_digest(*columns[:-1], F.translate("text", "\n", ""))
+    leaf = merkle_manifest.row_digest(*columns)
+    merkle_manifest.write_manifest(documents.select(
+        "doc_id", "source", leaf.alias("leaf"),
+        F.when((fold_of(F.col("doc_id"), 2) == 0) & F.col("text").contains("\n"), altered).alias("altered")), folder)
+    found = merkle_manifest.proofs(spark, folder)
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        merkle_manifest.folded(F.coalesce("altered", "leaf"), F.col("path")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
