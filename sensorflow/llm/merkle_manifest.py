@@ -119,11 +119,13 @@ def paths(spark: SparkSession, folder: str, above: DataFrame) -> DataFrame:
 
     ``above`` has the ``tree, path`` from each top node on; ``path`` then leads from the leaf.
     """
-    levels = sorted(spark.read.parquet(folder).select("level").distinct().toPandas()["level"])
+    stored_levels = sorted(spark.read.parquet(folder).select("level").distinct().toPandas()["level"])
     kept = [c for c in above.columns if c not in ("tree", "path")]
     found = above.withColumn("at", F.lit(0).cast("long"))
-    for level in reversed(levels):
-        stored = spark.read.parquet(f"{folder}/level={level}").withColumn("levels", levels_of(F.col("members"), F.col("steps")))
+    for level in reversed(stored_levels):
+        # A generated column is computed once for each subtree, a projected one would be for each member.
+        levels = F.explode(F.array(levels_of(F.col("members"), F.col("steps"))))
+        stored = spark.read.parquet(f"{folder}/level={level}").select("*", levels.alias("levels"))
         own = F.transform("members", lambda m: F.struct(
             m["place"].alias("place"), m["item"].alias("item"), siblings(F.col("levels"), m["place"], F.col("steps")).alias("path")))
         members = stored.select("tree", "at", own.alias("members")).join(broadcast_if_small(found, 20_000), ["tree", "at"])
