@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import decontamination, language_id, licenses, merkle_manifest, near_duplicates, quality_lines, source_mix, token_files, toxicity, url_trust
+from sensorflow.llm import decontamination, filter_audit, language_id, licenses, merkle_manifest, near_duplicates, quality_lines, source_mix, token_files, toxicity, url_trust
 from sensorflow.llm.common import fold_of
-from sensorflow.session import new_run_dir
+from sensorflow.session import configure, new_run_dir
 from sensorflow.sources.tables import read_table
+from sensorflow.streaming.sources import table_stream
 
 #: Rules for web pages: host, path and verdict.
 URL_RULES = (
@@ -110,3 +111,10 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("path")).alias("proof_sha256"),
         merkle_manifest.folded(F.coalesce("altered", "leaf"), F.col("path")).alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def filter_effects(spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """What five text filters remove from each source, in every order: one row per source, order and step."""
+    configure(spark)
+    stream = table_stream(spark, data_dir, "documents", files_per_batch)
+    return filter_audit.audit(filter_audit.count_failures(stream, read_table(spark, data_dir, "labels"), new_run_dir(spark, "filters")))
