@@ -95,6 +95,7 @@ def write_trees(leaves: DataFrame, folder: str) -> DataFrame:
         nodes = stored.select("tree", "at", "size", top.alias("node"), F.lit(None).cast("string").alias("item"))
         level += STRIDE
         if ARITY**level >= most:
+            spark.range(1).select(F.lit(level).alias("levels")).write.parquet(f"{folder}/height")
             return nodes.select("tree", "node")
 
 
@@ -119,10 +120,10 @@ def paths(spark: SparkSession, folder: str, above: DataFrame) -> DataFrame:
 
     ``above`` has the ``tree, path`` from each top node on; ``path`` then leads from the leaf.
     """
-    stored_levels = sorted(spark.read.parquet(folder).select("level").distinct().toPandas()["level"])
+    height = spark.read.parquet(f"{folder}/height").first()["levels"]
     kept = [c for c in above.columns if c not in ("tree", "path")]
     found = above.withColumn("at", F.lit(0).cast("long"))
-    for level in reversed(stored_levels):
+    for level in range(height - STRIDE, -1, -STRIDE):
         # A generated column is computed once for each subtree, a projected one would be for each member.
         levels = F.explode(F.array(levels_of(F.col("members"), F.col("steps"))))
         stored = spark.read.parquet(f"{folder}/level={level}").select("*", levels.alias("levels"))
