@@ -3,14 +3,17 @@
 A stream of document files is processed in micro-batches:
 
 1. Every text gets a mask of the filters it fails by itself, and a digest.
-2. Each distinct text has a state: the smallest doc_id met so far and where it was
+2. The state has the smallest doc_id of each text met so far, and where it was
    counted. All documents count as copies at first. The one with the smallest id is
    put right, and if a smaller one arrives later, the earlier one is counted as a copy
    again.
-3. The corrections of a micro-batch are summed up to one counter for each part, mask
-   and label.
+3. These changes are summed up to one counter for each part, mask and label.
 
 The result for any order of the filters follows from the counters alone.
+
+The state is a table with about 60 bytes for each text. A micro-batch adds its own
+rows and looks its texts up in those before, so micro-batches should be large: some
+dozens for the whole input, not thousands.
 """
 
 from __future__ import annotations
@@ -21,12 +24,11 @@ from math import factorial
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from sensorflow.streaming.ingest import start_ingest
-from sensorflow.streaming.runs import await_query, state_partitions
+from sensorflow.streaming.runs import await_query
 
 #: Short, repetitive, loud (capitals), symbols and copy. A document's mask has bit k for the k-th of them.
 FILTERS = "ABCDE"
@@ -36,7 +38,7 @@ CAPITALS, SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 #: An id above all others, for rows without one.
 NO_ID = 2**63 - 1
 COUNTERS = "part string, mask int, good boolean, toxic boolean, n long"
-FIRST = "doc_id long, part string, good boolean, toxic boolean"
+TEXTS = "digest string, mask int, part string, good boolean, toxic boolean, doc_id long, n long, batch_id int"
 
 
 def own_mask(text: str) -> int:
@@ -60,65 +62,54 @@ def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "part", "mask", "digest"])
 
 
-def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the copies of a text in a batch together, so that even a very common text sends few rows to its state."""
-    for batch in batches:
-        groups = pa.Table.from_batches([batch]).group_by(["digest", "mask", "part", "good", "toxic"]).aggregate([("doc_id", "min"), ("doc_id", "count")])
-        yield from groups.rename_columns(["digest", "mask", "part", "good", "toxic", "doc_id", "n"]).to_batches()
-
-
-class FirstOfText(StatefulProcessor):
-    """Corrects the counters whenever a text's smallest doc_id changes."""
+def changes(texts: DataFrame, batch_id: int) -> DataFrame:
+    """What a micro-batch adds to the counters: ``part, mask, good, toxic, n``.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.first = handle.getValueState("first", FIRST)
+    ``texts`` has the rows of this micro-batch and of all before.
+    """
+    now = texts.where(F.col("batch_id") == batch_id)
+    first = F.min(F.struct("doc_id", "part", "good", "toxic"))
+    latest = now.groupBy("digest", "mask").agg(first.alias("new"))
+    before = texts.where(F.col("batch_id") < batch_id).join(latest.select("digest"), "digest", "left_semi").groupBy("digest").agg(first.alias("old"))
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        _, mask = key
-        best = None
-        for row in rows:
-            yield Row(part=row.part, mask=mask | COPY, good=row.good, toxic=row.toxic, n=row.n)
-            found = (row.doc_id, row.part, row.good, row.toxic)
-            best = found if best is None else min(best, found)
-        before = self.first.get()
-        if before is None or best < tuple(before):
-            self.first.update(best)
-            for (_, part, good, toxic), n in [(best, 1)] + ([(before, -1)] if before else []):
-                yield Row(part=part, mask=mask, good=good, toxic=toxic, n=n)
-                yield Row(part=part, mask=mask | COPY, good=good, toxic=toxic, n=-n)
+    def moved(row: str, n: int) -> list:
+        place = [F.col(f"{row}.{c}").alias(c) for c in ("part", "good", "toxic")]
+        return [F.struct(*place, "mask", F.lit(n).alias("n")), F.struct(*place, F.col("mask").bitwiseOR(COPY).alias("mask"), F.lit(-n).alias("n"))]
 
-    def close(self) -> None:
-        pass
+    corrections = (
+        latest.join(before, "digest", "left").where("old is null or new < old")
+        .select(F.explode(F.concat(F.array(*moved("new", 1)), F.when(F.col("old").isNotNull(), F.array(*moved("old", -1))).otherwise(F.array()))).alias("c"))
+        .select("c.part", "c.mask", "c.good", "c.toxic", "c.n")
+    )
+    copies = now.select("part", F.col("mask").bitwiseOR(COPY).alias("mask"), "good", "toxic", "n")
+    return copies.union(corrections).groupBy("part", "mask", "good", "toxic").agg(F.sum("n").alias("n"))
 
 
 def count_failures(documents: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """Process all files of the stream ``documents`` (``doc_id, source, text``); returns the counters.
 
-    ``labels`` has ``doc_id, quality, toxic``. ``folder`` keeps the checkpoint and
-    the counters of each micro-batch; calling this again with the same folder takes in
+    ``labels`` has ``doc_id, quality, toxic``. ``folder`` keeps the checkpoint, the
+    state and the counters of each micro-batch; calling this again with the same folder takes in
     what has arrived since. A null text is an empty one, a null source an empty part. A
     row without doc_id comes after all others of its text. Rows that repeat a doc_id
     and its text are copies but for one.
     """
     spark = documents.sparkSession
     marks = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
-    known = (
-        documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("source", F.lit("")).alias("part"), "text")
-        .mapInArrow(judged, "doc_id long, part string, mask int, digest string").join(marks, "doc_id", "left")
-        .select("digest", "mask", "part", F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic"), "doc_id")
-    )
-    corrections = (
-        known.mapInArrow(combined, "digest string, mask int, part string, good boolean, toxic boolean, doc_id long, n long").groupBy("digest", "mask")
-        .transformWithState(statefulProcessor=FirstOfText(), outputStructType=COUNTERS, outputMode="Update", timeMode="None")
-    )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("part", "mask", "good", "toxic").agg(F.sum("n").alias("n"))
-        sums.write.mode("overwrite").parquet(f"{folder}/counters/batch_id={batch_id}")
 
-    with state_partitions(spark):
-        query = start_ingest(corrections, store, f"{folder}/checkpoint")
-    await_query(query)
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        known = (
+            batch.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("source", F.lit("")).alias("part"), "text")
+            .mapInArrow(judged, "doc_id long, part string, mask int, digest string").join(marks, "doc_id", "left")
+            .fillna(False, ["good", "toxic"])
+        )
+        # Copies come together before the shuffle, so a very common text costs a few rows.
+        texts = known.groupBy("digest", "mask", "part", "good", "toxic").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+        texts.write.mode("overwrite").parquet(f"{folder}/texts/batch_id={batch_id}")
+        stored = spark.read.schema(TEXTS).parquet(f"{folder}/texts")
+        changes(stored, batch_id).write.mode("overwrite").parquet(f"{folder}/counters/batch_id={batch_id}")
+
+    await_query(start_ingest(documents, take_in, f"{folder}/checkpoint"))
     return spark.read.schema(COUNTERS).parquet(f"{folder}/counters").groupBy("part", "mask", "good", "toxic").agg(F.sum("n").alias("n"))
 
 

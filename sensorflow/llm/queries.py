@@ -113,7 +113,7 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
-def filter_effects(spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
+def filter_effects(spark: SparkSession, data_dir: str, files_per_batch: int = 20_000) -> DataFrame:
     """What five text filters remove from each source, in every order: one row per source, order and step."""
     configure(spark)
     stream = table_stream(spark, data_dir, "documents", files_per_batch)
