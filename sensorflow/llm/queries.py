@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import decontamination, filter_audit, language_id, licenses, merkle_manifest, near_duplicates, quality_lines, source_mix, token_files, toxicity, url_trust
+from sensorflow.llm import decontamination, filter_audit, language_id, licenses, merkle_manifest, near_duplicates, page_templates, quality_lines, source_mix, token_files, toxicity, url_trust
 from sensorflow.llm.common import fold_of
 from sensorflow.session import configure, new_run_dir
 from sensorflow.sources.tables import read_table
@@ -118,3 +118,8 @@ def filter_effects(spark: SparkSession, data_dir: str, files_per_batch: int = 20
     configure(spark)
     stream = table_stream(spark, data_dir, "documents", files_per_batch)
     return filter_audit.audit(filter_audit.count_failures(stream, read_table(spark, data_dir, "labels"), new_run_dir(spark, "filters")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page: ``page_id, url, text, n_chars``."""
+    return page_templates.page_texts(read_table(spark, data_dir, "pages"))
