@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from sensorflow.llm.common import broadcast_if_small, checkpointed
 from sensorflow.llm.url_trust import url_host
 
-#: Comments, elements without text, tags and declarations.
+#: Comments, elements without text, tags and declarations. What isn't closed reaches to the end of the page.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|template|svg|iframe|textarea)\b[^>]*+>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^>"'])*+)>|<[!?/][^>]*+>""", re.I | re.S)
+    r"""<!--.*?(?:-->|\Z)|<(script|style|template|svg|iframe|textarea)\b[^>]*+(?:>|\Z).*?(?:</\1\s*>|\Z)"""
+    r"""|<(/?)([a-z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^>"'])*+["']?)(?:>|.*)|<[!?/][^>]*+(?:>|\Z)""", re.I | re.S)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements that hold other blocks, those that hold text, and blocks without content.
 CONTAINERS = frozenset("html head body main article section div table tbody thead tfoot tr ul ol dl blockquote figure details fieldset center nav header footer aside form menu dialog select button noscript".split())
@@ -51,6 +51,8 @@ OUTSIDE_WORDS = frozenset((
 HEADING_WEIGHT = 20
 #: Share of a page's prose that a main region holds.
 MAIN_PERCENT = 80
+#: Elements that may be open at once; further ones don't count as elements.
+MAX_DEPTH = 500
 #: Different pages that must have a text in common before it can be part of a template.
 MIN_PAGES = 10
 
@@ -81,7 +83,7 @@ class Page:
         #: Open elements: tag, path, whether outside the article, whether in an article.
         self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
         self.parts: list[str] = []
-        self.links, self.link_letters, at = 0, 0, 0
+        self.links, self.link_letters, self.too_deep, at = 0, 0, 0, 0
         for found in MARKUP.finditer(html):
             self._text(html[at : found.start()])
             at = found.end()
@@ -122,6 +124,9 @@ class Page:
             self._flush()
         elif tag in CONTAINERS or tag in TEXT_BLOCKS:
             self._flush()
+            if self.too_deep or not ends and len(self.open) > MAX_DEPTH:
+                self.too_deep += -1 if ends else 1
+                return
             if ends:
                 self._close(frozenset([tag]), frozenset())
                 return
