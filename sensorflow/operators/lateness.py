@@ -135,16 +135,39 @@ def window_min_firings(readings: DataFrame, size: int = 15, delay: int = 2,
                       "_c.seq", "_c.timestamp", "_c.temperature")
 
 
-def on_time_window_counts(readings: DataFrame, size: int = 15, delay: int = 0) -> DataFrame:
+def classified(readings: DataFrame, size: int = 15, delay: int = 0, lateness: int = 60) -> DataFrame:
+    """``classify`` for several outputs: computed once and kept in the shared checkpoint folder."""
+    rows = classify(readings, size, delay, lateness).select("seq", "id", "timestamp", "temperature", "end", "kind")
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def on_time_window_counts(classes: DataFrame) -> DataFrame:
     """Per sensor and window, the number of readings that arrived before the watermark passed its end."""
-    c = classify(readings, size, delay, 0)
-    return (c.filter(F.col("kind") == ON_TIME).groupBy("id", "end").agg(F.count(F.lit(1)).alias("count"))
+    return (classes.filter(F.col("kind") == ON_TIME).groupBy("id", "end").agg(F.count(F.lit(1)).alias("count"))
             .select("id", to_ms(F.col("end")).alias("window_end_ms"), "count"))
 
 
-def late_side_output(readings: DataFrame, size: int = 15, delay: int = 0,
-                     late_after: int = 60) -> DataFrame:
-    """Readings arriving once the watermark is ``late_after`` seconds or more past their window end."""
-    c = classify(readings, size, delay, late_after)
-    return c.filter(F.col("kind") == LATE).select("seq", "id", "timestamp", "temperature",
-                                                  to_ms(F.col("end")).alias("window_end_ms"))
+def late_side_output(classes: DataFrame) -> DataFrame:
+    """Readings that arrived after the allowed lateness of their window."""
+    return classes.filter(F.col("kind") == LATE).select("seq", "id", "timestamp", "temperature",
+                                                        to_ms(F.col("end")).alias("window_end_ms"))
+
+
+def published_sums(classes: DataFrame) -> DataFrame:
+    """Per sensor and window, number and sum of the readings that were not late."""
+    return (classes.filter(F.col("kind") != LATE).groupBy("id", to_ms(F.col("end")).alias("window_end_ms"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temperature")))
+
+
+def corrected_sums(published: DataFrame, late: DataFrame) -> DataFrame:
+    """The ``published_sums`` that readings of the ``late_side_output`` change, before and after.
+
+    Windows whose end doesn't fit 64-bit milliseconds are left out.
+    """
+    added = (late.filter("window_end_ms is not null").groupBy("id", "window_end_ms")
+             .agg(F.count(F.lit(1)).alias("late"), F.sum("temperature").alias("_added")))
+    before = F.coalesce("readings", F.lit(0)).cast("bigint")
+    return (added.join(published, ["id", "window_end_ms"], "left")
+            .select("id", "window_end_ms", before.alias("published"), "late", F.col("temperature").alias("published_sum"),
+                    (F.coalesce("temperature", F.lit(0.0)) + F.col("_added")).alias("corrected_sum")))

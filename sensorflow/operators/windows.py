@@ -101,6 +101,24 @@ def sliding_counts(readings: DataFrame, size: int = 15, slide: int = 2, key: str
                     F.try_add("window_start_ms", F.lit(size * 1000)).alias("window_end_ms"), "count"))
 
 
+def resampled(readings: DataFrame, step: int = 60, max_fill: int = 5, key: str = "id") -> DataFrame:
+    """Mean temperature per key and slot ``[step*k, step*(k+1))`` of its timestamps, short gaps filled.
+
+    An empty slot between two filled ones takes the value of the earlier one, for at
+    most ``max_fill`` slots in a row; its ``readings`` is 0.  A gap costs as many rows as
+    it gives, however long it is.
+    """
+    late_part = (F.col("timestamp") < 0) & (F.pmod("timestamp", F.lit(step)) != 0)
+    slot = F.expr(f"timestamp div {step}") - late_part.cast("bigint")
+    slots = readings.groupBy(key, slot.alias("_slot")).agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("temperature"))
+    ahead = prefix_scan(slots, [key], ["_slot"], [Agg("_next", "min", F.col("_slot"), inclusive=False)], descending=True)
+    empty = F.coalesce(F.try_subtract("_next", "_slot") - 1, F.lit(max_fill))
+    fill = F.when(F.col("_next").isNull(), F.lit(0)).otherwise(F.least(empty, F.lit(max_fill)))
+    return (ahead.withColumn("_after", F.explode(F.sequence(F.lit(0).cast("bigint"), fill.cast("bigint"))))
+            .select(F.col(key).alias("id"), F.try_multiply(F.col("_slot") + F.col("_after"), F.lit(step)).alias("slot_start"),
+                    F.when(F.col("_after") == 0, F.col("readings")).otherwise(F.lit(0)).cast("bigint").alias("readings"), "temperature"))
+
+
 def session_counts(readings: DataFrame, gap: int = 60, key: str = "id") -> DataFrame:
     """Sessions per key: maximal runs of timestamps at most ``gap`` seconds apart.
 

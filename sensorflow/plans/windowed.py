@@ -91,10 +91,27 @@ def window_counts(spark: SparkSession, data_dir: str, delay: int = 0, late_path:
     Readings that arrive 60 s or more after their window closed are written as
     Parquet to ``late_path``, by default a folder ``late`` in a new run folder.
     """
-    readings = accepted_line_readings(spark, data_dir)
-    late = lateness.late_side_output(readings, 15, delay, 60)
-    late.write.parquet(late_path or f"{new_run_dir(spark, 'window_counts')}/late")
-    return lateness.on_time_window_counts(readings, 15, delay)
+    classes = lateness.classified(accepted_line_readings(spark, data_dir), 15, delay, 60)
+    lateness.late_side_output(classes).write.parquet(late_path or f"{new_run_dir(spark, 'window_counts')}/late")
+    return lateness.on_time_window_counts(classes)
+
+
+def late_window_corrections(spark: SparkSession, data_dir: str, delay: int = 0, late_after: int = 60) -> DataFrame:
+    """Temperature sums per sensor and 15-second window that late readings change, before and after.
+
+    The sums are first published without them, as Parquet in ``published`` of a new run
+    folder, and the late readings go to ``late``; the corrections come from these two.
+    """
+    folder = new_run_dir(spark, "late_window_corrections")
+    classes = lateness.classified(accepted_line_readings(spark, data_dir), 15, delay, late_after)
+    lateness.published_sums(classes).write.parquet(f"{folder}/published")
+    lateness.late_side_output(classes).write.parquet(f"{folder}/late")
+    return lateness.corrected_sums(spark.read.parquet(f"{folder}/published"), spark.read.parquet(f"{folder}/late"))
+
+
+def resampled_readings(spark: SparkSession, data_dir: str, step: int = 60, max_fill: int = 5) -> DataFrame:
+    """One temperature per sensor and minute, with gaps of up to ``max_fill`` minutes filled."""
+    return windows.resampled(valid_record_readings(spark, data_dir), step, max_fill)
 
 
 def event_time_timers(spark: SparkSession, data_dir: str, delay: int = 10) -> DataFrame:
@@ -239,3 +256,25 @@ WITH k AS (
 )
 SELECT id, k * 2000 AS window_start_ms, k * 2000 + 15000 AS window_end_ms, count(*) AS count FROM k GROUP BY id, k
 """
+
+# DuckDB statement of the window sums that readings 60 s behind their window change.
+LATE_WINDOW_CORRECTIONS_SQL = f"""
+WITH r AS ({ACCEPTED_LINES_SQL}), w AS (
+  SELECT id, temperature, ("timestamp" - ("timestamp" % 15 + 15) % 15) + 15 AS wend,
+         coalesce(max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  >= ("timestamp" - ("timestamp" % 15 + 15) % 15) + 75, false) AS late
+  FROM r
+)
+SELECT id, wend * 1000 AS window_end_ms, count(*) FILTER (WHERE NOT late) AS published, count(*) FILTER (WHERE late) AS late,
+       sum(temperature) FILTER (WHERE NOT late) AS published_sum, sum(temperature) AS corrected_sum
+FROM w GROUP BY id, wend HAVING count(*) FILTER (WHERE late) > 0
+"""
+
+# DuckDB statement of one value per sensor and minute, gaps of up to 5 minutes filled.
+RESAMPLED_READINGS_SQL = f"""
+WITH s AS (
+  SELECT id, floor("timestamp" / 60)::BIGINT AS k, count(*) AS readings, avg(temperature) AS temperature FROM {_VALID} GROUP BY 1, 2
+), n AS (SELECT *, lead(k) OVER (PARTITION BY id ORDER BY k) AS next FROM s),
+f AS (SELECT *, unnest(range(0, least(coalesce(next - k, 1), 6))) AS i FROM n)
+SELECT id, (k + i) * 60 AS slot_start, CASE WHEN i = 0 THEN readings ELSE 0 END AS readings, temperature FROM f
+"""

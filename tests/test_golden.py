@@ -165,9 +165,9 @@ def test_lateness_walkthrough(spark):
 def test_window_counts_with_late_side_output(spark):
     df = readings(spark, [(1, "k", 0, 1.0), (2, "k", 14, 1.0), (3, "k", 15, 1.0), (4, "k", 200, 1.0),
                           (5, "k", 3, 1.0), (6, "k", 180, 1.0)])
-    got = {(r.window_end_ms, r["count"]) for r in lateness.on_time_window_counts(df, 15, 0).collect()}
+    got = {(r.window_end_ms, r["count"]) for r in lateness.on_time_window_counts(lateness.classified(df, 15, 0, 60)).collect()}
     assert got == {(15000, 2), (30000, 1), (210000, 1)}
-    late = {r.seq for r in lateness.late_side_output(df, 15, 0, 60).collect()}
+    late = {r.seq for r in lateness.late_side_output(lateness.classified(df, 15, 0, 60)).collect()}
     assert late == {5}
 
 
