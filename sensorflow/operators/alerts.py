@@ -38,8 +38,12 @@ def rise_message(key: str, interval_text: str):
 
 def rise_deadlines(readings: DataFrame, interval: int, time_col: str = "timestamp",
                    order: Sequence[str] = ("timestamp", "seq"), key: str = "id",
-                   initial: float = SMALLEST_POSITIVE_DOUBLE) -> DataFrame:
-    """``key, alert_time`` for every deadline that fires (``time_col`` units).
+                   initial: float = SMALLEST_POSITIVE_DOUBLE, before: str | None = None) -> DataFrame:
+    """``key, alert_time, last`` for every deadline that fires (``time_col`` units).
+
+    ``last`` marks a deadline that no later rise or drop follows: it fires once its time
+    has come, at the latest at the end of the input.  The column ``before``, if given,
+    has the temperature before a key's first reading, else that is ``initial``.
 
     ``order`` must end with ``seq`` (unique), and ``time_col`` must not
     decrease along it within a key.  A deadline beyond the 64-bit range is null;
@@ -47,14 +51,15 @@ def rise_deadlines(readings: DataFrame, interval: int, time_col: str = "timestam
     """
     order = list(order)
     spark = readings.sparkSession
-    rows = readings.select(key, "temperature", *dict.fromkeys([time_col, *order]))
+    known = F.col(before) if before else F.lit(None).cast("double")
+    rows = readings.select(key, "temperature", known.alias("_before"), *dict.fromkeys([time_col, *order]))
     last = F.struct(*[F.col(c) for c in order], F.col("temperature").alias("_t"))
     # Event times repeat (bad clocks report the same second many times), so
     # time-ordered scans cut chunks by range over (key, time, seq).
     by_range = len(order) > 1
     with_prev = prefix_scan(rows, [key], order, [Agg("_prev", "max", last, inclusive=False)],
                             by_range=by_range)
-    prev = F.coalesce(F.col("_prev._t"), F.lit(initial))
+    prev = F.coalesce(F.col("_prev._t"), "_before", F.lit(initial))
     marked = (with_prev.withColumn("_rise", F.col("temperature") > prev)
               .withColumn("_drop", F.col("temperature") < prev).drop("_prev"))
     runs = prefix_scan(marked, [key], order, [Agg("_run", "sum", F.col("_drop").cast("bigint"))],
@@ -70,8 +75,9 @@ def rise_deadlines(readings: DataFrame, interval: int, time_col: str = "timestam
                                               F.col(time_col).alias("_cut")))
     chained = deadline_chains(runs.filter("_rise").select(key, "_run", F.col(time_col).alias("_time")), key, interval)
     with_cut = chained.join(next_start, [key, "_run"], "left")
-    fires = F.col("_next").isNotNull() | F.col("_cut").isNull() | (F.col("_deadline") <= F.col("_cut"))
-    return with_cut.filter(fires).select(key, F.col("_deadline").alias("alert_time"))
+    last = F.col("_next").isNull() & F.col("_cut").isNull()
+    fires = last | F.col("_next").isNotNull() | (F.col("_deadline") <= F.col("_cut"))
+    return with_cut.filter(fires).select(key, F.col("_deadline").alias("alert_time"), last.alias("last"))
 
 
 def deadline_chains(rises: DataFrame, key: str, interval: int) -> DataFrame:

@@ -104,9 +104,11 @@ def latest_per_key(readings: DataFrame, key: str = "id", order: str = "seq",
 
 
 def reading_history(readings: DataFrame, max_len: int = 10, key: str = "id",
-                    block: int = 1 << 16) -> DataFrame:
+                    block: int = 1 << 16, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per reading, the key's earlier temperatures, oldest first, cut to the last ``max_len``.
 
+    The result has ``seq, id, history`` and the columns to ``keep``.
+
     With a cap the frame is bounded, so rows are cut into blocks with halo
     copies of the previous block's tail and no key is gathered in one task.
     ``max_len=0`` keeps the whole history: the output itself then grows with
@@ -117,9 +119,9 @@ def reading_history(readings: DataFrame, max_len: int = 10, key: str = "id",
     if max_len <= 0:
         w = Window.partitionBy(key).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
         return readings.select("seq", F.col(key).alias("id"),
-                               F.collect_list("temperature").over(w).alias("history"))
-    ranked = running_rank(readings.select("seq", key, "temperature"), [key], ["seq"], name="_n")
+                               F.collect_list("temperature").over(w).alias("history"), *keep)
+    ranked = running_rank(readings.select("seq", key, "temperature", *keep), [key], ["seq"], name="_n")
     expanded, window = halo_frames(ranked, [key], "_n", max_len, block)
     hist = F.collect_list("temperature").over(window.rowsBetween(-max_len, -1))
     return (expanded.withColumn("history", hist).filter(~F.col("_halo"))
-            .select("seq", F.col(key).alias("id"), "history"))
+            .select("seq", F.col(key).alias("id"), "history", *keep))

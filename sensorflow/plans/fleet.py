@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators.asof import with_latest_event
 from sensorflow.operators.quality import fault_codes, fleet_coverage
 from sensorflow.plans.ingest import ACCEPTED_LINES_SQL
-from sensorflow.plans.inputs import accepted_line_readings, valid_record_readings
+from sensorflow.plans.inputs import accepted_line_readings, records_table, valid_record_readings
+from sensorflow.sources import generate
 from sensorflow.sources.tables import read_table
 
 
@@ -22,6 +25,12 @@ def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet_coverage(read_table(spark, data_dir, "sensor_temp"), valid_record_readings(spark, data_dir))
 
 
+def generated_readings(spark: SparkSession, data_dir: str, seed: int = 0, start: int | None = None) -> DataFrame:
+    """Stand-in readings for load tests, as many as the table ``readings`` has, one a second from ``start`` (default: now)."""
+    rows = records_table(spark, data_dir).count()
+    return generate.generated_readings(spark, rows, seed, start=int(time.time()) if start is None else start)
+
+
 def feed_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid typed reading beside the line feed's latest reading of the same sensor at that time."""
     typed = valid_record_readings(spark, data_dir).select("seq", "id", "timestamp", "temperature")

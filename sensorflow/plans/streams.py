@@ -16,8 +16,11 @@ from sensorflow.operators.words import tokens
 from sensorflow.session import configure, new_run_dir
 from sensorflow.sources.lines import accepted, parse_lines
 from sensorflow.sources.topic import topic_values
+from sensorflow.sources.tables import read_table
+from sensorflow.streaming import keyed
 from sensorflow.streaming.counters import key_numbering_batch
 from sensorflow.streaming.ingest import start_ingest
+from sensorflow.streaming.monitor import SensorMonitor
 from sensorflow.streaming.runs import await_query, run_to_table
 from sensorflow.streaming.sources import table_stream
 
@@ -136,6 +139,40 @@ def operator_state_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch_folders(spark, f"{base}/out", ["seq", "count"])
 
 
+def topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed records of topic ``sensor`` as a table: the last good reading of each key, deletions applied."""
+    configure(spark)
+    return keyed.topic_table(table_stream(spark, data_dir, "topic_records"), new_run_dir(spark, "topic_to_table"))
+
+
+def sensor_origin_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and origin it reports through: number of readings and the latest of them."""
+    configure(spark)
+    return keyed.origin_maps(table_stream(spark, data_dir, "reading_lines"), new_run_dir(spark, "sensor_origin_map"))
+
+
+def reading_history_stream(spark: SparkSession, data_dir: str, max_len: int = 10) -> DataFrame:
+    """Per streamed reading, the sensor's earlier temperatures, handed on from one micro-batch to the next."""
+    configure(spark)
+    readings = table_stream(spark, data_dir, "readings").filter(valid_reading())
+    return keyed.histories(readings, new_run_dir(spark, "reading_history"), max_len)
+
+
+def monitor_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor feed as one job: per sensor its readings, repeats, alerts, and temperature before and after.
+
+    The tables of readings, rejected lines, alerts and stored temperatures are in a new run folder.
+    """
+    configure(spark)
+    folder = new_run_dir(spark, "monitor_sensors")
+    monitor = SensorMonitor(spark, folder)
+    monitor.run(table_stream(spark, data_dir, "reading_lines"))
+    before = read_table(spark, data_dir, "sensor_temp")
+    monitor.stored(before).write.parquet(f"{folder}/sensor_temp")
+    return monitor.report().join(before.select("id", F.col("temp").alias("stored_before")), "id", "left").select(
+        "id", "readings", "dropped", "stored_before", "temperature", "jump_alerts", "rise_alerts")
+
+
 def id_length_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id length per reading, each registering a processing-time timer 5 s later that emits nothing."""
     from sensorflow.streaming.runs import run_until_caught_up

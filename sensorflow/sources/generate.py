@@ -4,7 +4,7 @@ Every column is a pure function of ``(seed, row index)`` through
 ``xxhash64``, so any partition can be regenerated identically after a lost
 executor, and a replay yields the same rows.  Rows: ids ``source_0`` ..
 ``source_<n_ids-1>``, one reading per ``interval`` seconds from ``start``,
-temperatures uniform in ``[low, high)`` rounded half-to-even to 2 decimals.
+temperatures uniform in ``[low, high)``, then rounded half-to-even to 2 decimals.
 """
 
 from __future__ import annotations
@@ -30,19 +30,5 @@ def generated_readings(spark: SparkSession, rows: int, seed: int = 0, n_ids: int
         F.col("id").alias("seq"),
         F.concat(F.lit("source_"), sensor.cast("string")).alias("id"),
         (F.lit(start) + F.col("id") * F.lit(interval)).alias("timestamp"),
-        F.least(temperature, F.lit(high - 0.01)).alias("temperature"),
-    )
-
-
-def generated_stream(spark: SparkSession, rows_per_second: int = 1, seed: int = 0, n_ids: int = 10,
-                     low: float = 35.0, high: float = 45.0) -> DataFrame:
-    """A live stream of generated readings from Spark's ``rate`` source."""
-    src = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
-    sensor = F.pmod(F.xxhash64(F.lit(seed), F.lit(1), F.col("value")), F.lit(n_ids))
-    u = F.pmod(F.xxhash64(F.lit(seed), F.lit(2), F.col("value")), F.lit(1 << 52)).cast("double") / F.lit(float(1 << 52))
-    return src.select(
-        F.col("value").alias("seq"),
-        F.concat(F.lit("source_"), sensor.cast("string")).alias("id"),
-        F.unix_seconds("timestamp").alias("timestamp"),
-        F.least(F.bround(F.lit(low) + u * F.lit(high - low), 2), F.lit(high - 0.01)).alias("temperature"),
+        temperature.alias("temperature"),
     )

@@ -24,13 +24,14 @@ def topic_values(records: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
             .select("partition", "offset", utf8_text(F.col("value")).alias("value")))
 
 
-def parse_topic(records: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
-    """Decode and parse one topic: positions, key text, broker time, parsed fields, reason."""
+def parse_topic(records: DataFrame, topic: str = SENSOR_TOPIC, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode and parse one topic: positions, key text, broker time, columns to ``keep``, parsed fields, reason."""
     decoded = records.filter(F.col("topic") == F.lit(topic)).select(
         "partition", "offset",
         utf8_text(F.col("key")).alias("key"),
         F.col("timestamp").alias("broker_time"),
         utf8_text(F.col("value")).alias("value"),
+        *keep,
     )
     parsed = with_parsed_line(decoded, "value")
     return parsed.withColumn(
