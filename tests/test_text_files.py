@@ -1,13 +1,44 @@
-"""Reading text files line by line with their order."""
+"""Text files: line numbers in file order, whatever the splits."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
+import pytest
+
 from sensorflow.operators.words import word_count
+from sensorflow.plans.ingest import ingest_text
 from sensorflow.sources.text import text_lines
 
+#: Made up: marks at the start and inside, carriage returns, empty lines, no line feed at the end.
+FILES = {"a.txt": "﻿x,1,20\n﻿y,2,21\r\n\n", "b.txt": "bad\rline\nlast,3,22.5", "c.txt": "", "e.txt": "\n" * 50 + "end\n"}
+
+
+def lines_of(text):
+    return text.split("\n")[: None if text and not text.endswith("\n") else -1]
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "7"])
+def test_lines_are_numbered_through_files_and_splits(spark, tmp_path, split_bytes):
+    expected = []
+    for origin in ("one", "two"):
+        (tmp_path / f"origin={origin}").mkdir()
+        for name, text in FILES.items():
+            (tmp_path / f"origin={origin}" / name).write_bytes(text.encode())
+        numbered = [line for name in FILES for line in lines_of(FILES[name])]
+        expected += [(origin, n, line) for n, line in enumerate(numbered, 1)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        got = sorted((r.origin, r.line_id, r.line) for r in text_lines(spark, str(tmp_path), "origin").collect())
+        whole = sorted((r.line_id, r.line) for r in text_lines(spark, str(tmp_path)).collect())
+        read = {(r.origin, r.line_no): (r.id, r.reason) for r in ingest_text(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == expected
+    assert whole == [(n, line) for n, (_, _, line) in enumerate(expected, 1)]
+    assert read["one", 1] == ("﻿x", None) and read["two", 2] == ("﻿y", None) and read["one", 3] == (None, "missing_field")
+
 
 def test_text_lines_keep_file_order(spark):
     folder = tempfile.mkdtemp(prefix="text-")
