@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.llm.common import checkpointed, mix64, rolling_hashes
+from sensorflow.llm.common import broadcast_if_small, checkpointed, mix64, rolling_hashes
 
 #: Documents whose shingles are signed together, by their number of shingles.
 SHINGLES_AT_ONCE = 100_000
@@ -302,12 +302,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, bands: i
     unless a document with an id has the same set. Other columns are ignored.
     """
     signed = checkpointed(sign(docs, bands, rows, width))
-    classes = signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    members = checkpointed(signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").drop("digest"))
-    keyed = (
-        signed.join(classes, "digest").where("doc_id = class_id")
-        .select("class_id", "n_shingles", "sketch", F.explode("bands").alias("key"))
-    )
+    # Only sets that several documents have need a join; all other documents are their own class.
+    common = checkpointed(signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
+
+    def classed(rows: DataFrame) -> DataFrame:
+        own = F.when(F.col("digest").isNotNull(), F.coalesce("first", "doc_id"))
+        return rows.join(broadcast_if_small(common.drop("n")), "digest", "left").withColumn("class_id", own).drop("digest", "first")
+
+    members = checkpointed(classed(signed.select("doc_id", "n_shingles", "digest")))
+    keyed = classed(signed).where("doc_id = class_id").select("class_id", "n_shingles", "sketch", F.explode("bands").alias("key"))
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     buckets = checkpointed(keyed.join(sizes, "key").withColumn("draw", F.expr("pmod(xxhash64(class_id), 1000000007) / 1000000007D")))
     candidates = buckets.select("class_id").distinct()

@@ -62,7 +62,7 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Write ``documents`` as token files to a new folder in shared storage and describe what they hold."""
+    """Write ``documents`` in their order as token files to a new folder in shared storage and describe what they hold."""
     folder = new_run_dir(spark, "tokens")
     files = token_files.write_token_files(documents, folder, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
     return token_files.read_token_files(files, folder)
@@ -70,7 +70,7 @@ def tokenized(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, number and checksum of every document's token ids, read back from the files written."""
-    return tokenized(spark, read_table(spark, data_dir, "documents"))
+    return tokenized(spark, token_files.by_doc_id(read_table(spark, data_dir, "documents")))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

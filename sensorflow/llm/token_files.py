@@ -21,11 +21,13 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,7 +129,8 @@ class WordEncoder:
     punctuation, and letters are compared without regard to case. The ids of words
     met before are remembered, up to a number of words. New words are taken
     apart into letters and closing punctuation, and what is new of these is
-    encoded in one call.
+    encoded in one call. A word whose normal form isn't all letters is encoded whole,
+    because its last mark may belong with the punctuation.
     """
 
     PUNCTUATION = ".,;:!?#*$%&|()\"-"
@@ -171,7 +174,7 @@ class WordEncoder:
             letters = word.rstrip(self.PUNCTUATION)
             mark = word[len(letters) :]
             letters = letters.lower() if letters.isascii() else letters
-            if not letters or letters.isalpha():
+            if not letters or normalize("NFC", letters).isalpha():
                 split.append((word, letters, mark))
             else:
                 known[word] = self._ids(word).tobytes()
@@ -189,16 +192,15 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, planes: int = 4) -> DataFrame:
-    """Encode the texts of ``docs`` (``doc_id, text``) and write their ids in ascending order of doc_id.
+    """Encode the texts of ``docs`` (``doc_id, text``) and write their ids in the order in which the rows lie.
 
-    Every task writes one file of neighbouring documents into ``folder``, a path
+    Every task writes one file with the rows of its partition into ``folder``, a path
     or URI that all executors share. ``end_id`` follows each document. Returns the
     list of files in order: ``file, size, n_docs, n_ids, start``, where ``start``
     counts the ids of all files before. A task that is run again writes a file of
     another name, and only listed files count.
 
-    A null text is an empty one. A null doc_id sorts first; rows that repeat a
-    doc_id follow each other, ordered by text. An empty table gives no files.
+    A null text is an empty one, rows may repeat, and an empty table gives no files.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
@@ -206,29 +208,31 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
-        encoder, writer, first = word_encoder(tokenizer_json), None, None
+        encoder, writer = word_encoder(tokenizer_json), None
         name = f"{path}/{uuid.uuid4().hex}.tokens"
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 if writer is None:
                     store.create_dir(path, recursive=True)
                     out = store.open_output_stream(name)
-                    writer, first = TokenFileWriter(out, planes), doc_id.as_py()
+                    writer = TokenFileWriter(out, planes)
                 writer.add(doc_id.as_py(), encoder.encode(text.as_py() or "") + end)
         if writer is not None:
             writer.finish()
             out.close()
-            size = store.get_file_info(name).size
-            yield pa.RecordBatch.from_pylist([{"file": name, "size": size, "n_docs": len(writer.doc_ids), "n_ids": writer.n_ids, "first": first}],
-                                             schema=pa.schema({"file": pa.string(), "size": pa.int64(), "n_docs": pa.int64(), "n_ids": pa.int64(), "first": pa.int64()}))
-
-    files = checkpointed(
-        docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-        .mapInArrow(written, "file string, size long, n_docs long, n_ids long, first long"))
-    before = Window.orderBy(F.asc_nulls_first("first")).rowsBetween(Window.unboundedPreceding, -1)
+            row = {"file": name, "size": store.get_file_info(name).size, "n_docs": len(writer.doc_ids), "n_ids": writer.n_ids, "part": TaskContext.get().partitionId()}
+            yield pa.RecordBatch.from_pylist([row])
+
+    files = checkpointed(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(written, "file string, size long, n_docs long, n_ids long, part long"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("file", "size", "n_docs", "n_ids", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
 
 
+def by_doc_id(docs: DataFrame) -> DataFrame:
+    """``docs`` sorted by doc_id over all partitions; a null one comes first, and rows that repeat one are sorted by text."""
+    return docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+
+
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """What the files hold, per document: ``doc_id, start, n_tokens, ids_crc32``.
 

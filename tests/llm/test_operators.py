@@ -203,12 +203,37 @@ def test_token_file_round_trip(planes):
     assert all(np.array_equal(a, b) for (_, a), (_, b) in zip(found, given))
 
 
+def test_encoder_gives_the_tokenizer_ids_in_many_scripts():
+    """Random made-up texts; among them are letters that Unicode's normal form takes apart, next to punctuation."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    draw = random.Random(5)
+    scripts = [(0x20, 0x7E), (0xC0, 0x17F), (0x300, 0x345), (0x370, 0x3FF), (0x5D0, 0x5EA), (0x620, 0x65F), (0x905, 0x963), (0x958, 0x95F), (0x9DC, 0x9DF),
+               (0xE01, 0xE4E), (0x1100, 0x11FF), (0x1E00, 0x1EFF), (0x3041, 0x30FF), (0x4E00, 0x4FFF), (0xAC00, 0xAD00), (0xF900, 0xFAFF), (0xFB1D, 0xFB4E), (0x1F600, 0x1F64F)]
+    punctuation = encoder.PUNCTUATION + " \n\t"
+    texts = ["\u0959, \u4e3f"]
+    for _ in range(6000):
+        low, high = draw.choice(scripts)
+        texts.append("".join(draw.choice(punctuation) if draw.random() < 0.35 else chr(draw.randint(low, high)) for _ in range(draw.randint(1, 12))))
+    wrong = [t for t in texts if np.frombuffer(encoder.encode(t), "<u4").tolist() != encoder.tokenizer.encode(t, add_special_tokens=False).ids]
+    assert wrong == []
+
+
+def test_token_files_keep_the_order_of_rows(spark, tmp_path):
+    table = spark.createDataFrame([(k * 7 % 50, f"text {k * 7 % 50}") for k in range(50)] * 2, "doc_id long, text string").coalesce(3)
+    rows = [r.doc_id for r in table.collect()]
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = token_files.write_token_files(table, str(tmp_path), file, 2)
+    found = token_files.read_token_files(files, str(tmp_path)).orderBy("start").collect()
+    assert [r.doc_id for r in found] == rows and files.count() == table.rdd.getNumPartitions()
+
+
 def test_token_files_hold_the_tokenizer_ids(docs, tmp_path):
     from tokenizers import Tokenizer
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     table = docs.union(docs.sparkSession.createDataFrame([(-5, "Don't <|endoftext|> x²y, ΣΑΣ H̱ 'a' a.b (c)\t12,3", None, None, None, None)], DOC))
-    files = token_files.write_token_files(table, str(tmp_path), file, 2)
+    files = token_files.write_token_files(token_files.by_doc_id(table), str(tmp_path), file, 2)
     found = sorted(((r.doc_id is not None, r.doc_id), r.start, r.n_tokens, r.ids_crc32) for r in token_files.read_token_files(files, str(tmp_path)).collect())
     tokenizer, start, expected = Tokenizer.from_file(file), 0, []
     for r in sorted(table.collect(), key=lambda r: (r.doc_id is not None, r.doc_id)):
