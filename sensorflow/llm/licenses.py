@@ -22,7 +22,8 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 #: A text without any of these has no such phrase, and no signature.
 PHRASE_KEYS = ("cc", "general", "rights")
-SIGNATURE_KEYS = ("licen", "spdx", "public domain", "openrail", "wtfpl", "cc0", "cc-by", "cc by", "creative", "bsd", "mit no attribution")
+SIGNATURE_KEYS = ("licen", "spdx", "public domain", "openrail", "wtfpl", "cc0", "cc-by", "cc by", "creative", "bsd", "mit no attribution",
+                  "gpl", "permission ", "redistribut", "free software", "provided 'as", "unencumbered")
 
 #: Label, keywords (any of those between bars) and title patterns of each license. Blanks stand for any white space.
 LICENSES = (
@@ -44,6 +45,14 @@ LICENSES = (
     ("gpl-2.0", "general public", r"(?:gnu )?general public licen[cs]e,? (?:version |v\.? ?)?2(?:\.0)?"),
     ("gpl-3.0", "general public", r"(?:gnu )?general public licen[cs]e,? (?:version |v\.? ?)?3(?:\.0)?"),
     ("gpl", "general public", r"gnu general public licen[cs]e"),
+    ("agpl-3.0", "agpl", r"(?:gnu )?agpl(?:[- ]?v(?:ersion |\. ?)?|-| )?3(?:\.0)?(?:\+|-only|-or-later)?"),
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl(?:[- ]?v(?:ersion |\. ?)?|-| )?2\.1(?:\+|-only|-or-later)?"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl(?:[- ]?v(?:ersion |\. ?)?|-| )?3(?:\.0)?(?:\+|-only|-or-later)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl(?:[- ]?v(?:ersion |\. ?)?|-| )?2(?:\.0)?(?:\+|-only|-or-later)?"),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl(?:[- ]?v(?:ersion |\. ?)?|-| )?3(?:\.0)?(?:\+|-only|-or-later)?"),
+    ("gpl", "gpl", r"(?:gnu gpl|gpl licen[cs]e)"),
     ("gfdl", "documentation", r"(?:gnu )?free documentation licen[cs]e"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[cs]e,? (?:version |v\.? ?)?1\.1"),
     ("mpl-2.0", "mozilla", r"mozilla public licen[cs]e,? (?:version |v\.? ?)?2(?:\.0)?"),
@@ -84,8 +93,20 @@ LICENSES = (
     ("cc-by-nd", "creative commons", r"creative commons attribution[- ]no-?deriv(?:ative)?s"),
     ("cc-by", "creative commons", r"creative commons attribution"),
 )
-#: Keyword, priority, relevance and form of the rule that names a license by its label, {}.
-IDENTIFIER = ("spdx-license-identifier", 4, 1.0, r"spdx-license-identifier: ?{}")
+#: Label, keyword and telling words of licenses that stand in a text themselves, and their priority and relevance.
+WORDINGS = (
+    ("mit", "permission is hereby", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("isc", "permission to use", r"permission to use, copy, modify,? (?:and|and/or) distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "provided 'as", r"this software is provided 'as-is', without any express or implied warranty"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("gpl-3.0", "free software", r"under the terms of the gnu general public licen[cs]e as published by the free software foundation,? either version 3"),
+    ("gpl-2.0", "free software", r"under the terms of the gnu general public licen[cs]e as published by the free software foundation;? either version 2"),
+    ("lgpl-2.1", "free software", r"under the terms of the gnu lesser general public licen[cs]e as published by the free software foundation;? either version 2\.1"),
+)
+WORDING_PRIORITY, WORDING_RELEVANCE = 5, 1.0
+#: Keyword, priority, relevance and form of the rule that names a license by its label, {}, alone or in an expression.
+IDENTIFIER = ("spdx-license-identifier", 4, 1.0, r"(?<=spdx-license-identifier:[^\n]{0,99}){}(?:-only|-or-later|\+)?")
 #: Priority, relevance and form of the other rules of every license; {} is its title.
 FORMS = (
     (3, 1.0, r"(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?{}"),
@@ -102,6 +123,8 @@ def rule_table() -> dict[str, list[tuple[str, str, int, float]]]:
 
     keyword, priority, relevance, form = IDENTIFIER
     table = {keyword: [rule(label, form, label.replace(".", r"\."), priority, relevance) for label in dict.fromkeys(label for label, *_ in LICENSES)]}
+    for label, keywords, words in WORDINGS:
+        table.setdefault(keywords, []).append(rule(label, "{}", words, WORDING_PRIORITY, WORDING_RELEVANCE))
     for label, keywords, title in LICENSES:
         table.setdefault(keywords, []).extend(rule(label, form, title, priority, relevance) for priority, relevance, form in FORMS)
     return table
@@ -122,9 +145,11 @@ def signatures(text: str, lowered: str) -> Column:
 
     Each has ``start`` (code points from 0), ``stop``, ``label`` and ``relevance``.
     """
-    quoted = lambda s: "r'" + s.replace("'", r"\x27") + "'"
+    def quoted(words: str) -> str:
+        return 'r"' + words + '"'
+
     table = ", ".join(
-        "named_struct('keywords', array(" + ", ".join(f"'{keyword}'" for keyword in keywords.split("|")) + "), 'rules', array("
+        "named_struct('keywords', array(" + ", ".join(quoted(keyword) for keyword in keywords.split("|")) + "), 'rules', array("
         + ", ".join(f"named_struct('label', '{label}', 'pattern', {quoted(p)}, 'priority', {priority}, 'relevance', {relevance}D)" for label, p, priority, relevance in rules) + "))"
         for keywords, rules in rule_table().items())
     # The text between two matches and the matches themselves give the places of all matches of a rule.

@@ -181,7 +181,11 @@ def draw_documents(docs: DataFrame, shards: int = 8, seed: int = 17) -> DataFram
     repeat a doc_id lie in the same block and are drawn together; rows
     without doc_id share one block of their source.
     """
-    doc = docs.withColumn("_size", word_count())
+    return drawn_rows(docs, shards, seed).select("row.*", "_size", "_source_size", "_target", "_draws")
+
+
+def drawn_rows(docs: DataFrame, shards: int, seed: int) -> DataFrame:
+    """``draw_documents`` with the columns of ``docs`` in the struct ``row``, whatever their names are."""
     cut = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)))
     sizes = checkpointed(docs.select("source", word_count().alias("_size"), cut.alias("cut")))
     sources = checkpointed(sizes.groupBy("source").agg(F.count("*").alias("n"), F.sum("_size").alias("source_size")))
@@ -217,11 +221,12 @@ def draw_documents(docs: DataFrame, shards: int = 8, seed: int = 17) -> DataFram
                 F.expr("""transform(sequence(0, cast(passes as int)), pass ->
                     element_at(filter(runs, r -> r.first <= pass * n_blocks + place), -1).shard)""").alias("shards")))
     copies = F.size("shards") - 1 + F.when((F.col("whole") == 1) | F.array_contains("cuts", F.col("_cut")), 1).otherwise(0)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), word_count().alias("_size"), F.col("source").alias("_from"), cut.alias("_cut"))
     return (
-        doc.withColumn("_cut", cut).join(broadcast_if_small(targets.select(F.col("_source").alias("_s"), F.col("n_blocks").alias("_n"))), F.expr("source <=> _s"))
+        rows.join(broadcast_if_small(targets.select(F.col("_source").alias("_s"), F.col("n_blocks").alias("_n"))), F.expr("_from <=> _s"))
         .withColumn("_block", F.expr("pmod(_cut, _n)")).join(broadcast_if_small(plan), F.expr("_s <=> _source and _block = block"))
         .withColumn("_draws", F.slice("shards", 1, F.least(copies, F.lit(MAX_REPEATS))))
-        .select(*doc.columns, "_source_size", "_target", "_draws")
+        .select("row", "_size", "_source_size", "_target", "_draws")
     )
 
 
@@ -231,7 +236,6 @@ def mixed(docs: DataFrame, shards: int = 8, seed: int = 17) -> DataFrame:
     Each shard is a fair sample of the mix. Its rows are spread over as many
     partitions as Spark finds fit, in the order of a hash.
     """
-    drawn = draw_documents(docs, shards, seed)
-    taken = drawn.select(*docs.columns, F.posexplode("_draws").alias("_copy", "_shard"))
-    place = F.xxhash64(F.lit(seed + 2), "doc_id", "_copy")
-    return taken.withColumn("_place", place).repartitionByRange("_shard", "_place").sortWithinPartitions("_shard", "_place").select(*docs.columns)
+    taken = drawn_rows(docs, shards, seed).select("row", F.posexplode("_draws").alias("copy", "shard"))
+    place = F.xxhash64(F.lit(seed + 2), "row.doc_id", "copy")
+    return taken.withColumn("place", place).repartitionByRange("shard", "place").sortWithinPartitions("shard", "place").select("row.*")

@@ -264,6 +264,29 @@ def test_licenses_are_found_by_every_rule(spark):
     assert [[d.label for d in found[k]] for k in range(len(cases))] == [[label] for _, label in cases]
 
 
+def test_licenses_by_short_name_wording_and_expression(spark):
+    cases = [
+        ("Licensed under the GPLv3", "gpl-3.0"), ("License: GPL-3.0", "gpl-3.0"), ("Released under the LGPL license", "lgpl"), ("GNU GPL v2 or later", "gpl-2.0"),
+        ("AGPL-3.0-or-later", "agpl-3.0"), ("LGPL 2.1+", "lgpl-2.1"), ("the word gplus is no license", ""),
+        ("Permission is hereby granted, free of charge, to any person obtaining\na copy of this software and associated files", "mit"),
+        ("Redistribution and use in source and binary forms, with or without\n * modification", ""),
+        ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that", "bsd"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+        ("This software is provided 'as-is', without any express or implied warranty.", "zlib"),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", "apache-2.0,mit"), ("SPDX-License-Identifier: (GPL-2.0-only WITH x) AND BSD-3-Clause\nother", "bsd-3-clause,gpl-2.0"),
+    ]
+    found = {r.doc_id: r.labels for r in licenses.license_scan(spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "doc_id long, text string")).collect()}
+    assert [(text, found[k]) for k, (text, _) in enumerate(cases)] == cases
+
+
+def test_mix_takes_any_extra_column(spark, docs):
+    clashing = docs.select("doc_id", "text", "source", *(F.lit(k).alias(name) for k, name in enumerate(
+        ("block", "shards", "cuts", "whole", "n_blocks", "row", "copy", "_size", "_draws", "words"))))
+    mix = source_mix.mixed(clashing)
+    assert mix.columns == clashing.columns and {r["_draws"] for r in mix.collect()} == {8}
+    assert mix.count() == source_mix.mixed(docs).count()
+
+
 def test_text_measures():
     assert quality_lines.measures(None) == (0, 0, 0, 0, 0)
     assert quality_lines.measures("a b#\na b#\n\n c d") == (5, 9, 2, 1, 0)
