@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.operators.scan import Agg, halo_frames, prefix_scan, running_rank
+from sensorflow.session import checkpoint_root
 
 
 def to_ms(seconds: Column) -> Column:
@@ -127,7 +128,9 @@ def session_counts(readings: DataFrame, gap: int = 60, key: str = "id") -> DataF
     those (previous timestamp, then the start of the current session) assign
     sessions without gathering a whole key in one task.
     """
-    per_second = readings.groupBy(key, "timestamp").agg(F.count(F.lit(1)).alias("_n"))
+    # The scans read their input several times: that is these counts, not the readings.
+    checkpoint_root(readings.sparkSession)
+    per_second = readings.groupBy(key, "timestamp").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     with_prev = prefix_scan(per_second, [key], ["timestamp"],
                             [Agg("_prev", "max", F.col("timestamp"), inclusive=False)])
     starts = with_prev.withColumn(

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from sensorflow.functions.text import utf16_length
+
 COUNT_STATE = T.StructType([T.StructField("n", T.LongType())])
 
 # Ship the processors with the job (by value), so executors need not have
@@ -48,8 +50,8 @@ class RunningCount(StatefulProcessor):
 
 
 class LengthWithTimers(StatefulProcessor):
-    """Emit each row's id length now and register a processing-time timer
-    ``delay_ms`` later whose firing emits nothing."""
+    """Pass the rows on, one part in memory at a time, and register a processing-time
+    timer ``delay_ms`` later whose firing emits nothing."""
 
     def __init__(self, delay_ms: int = 5000):
         self.delay_ms = delay_ms
@@ -58,11 +60,8 @@ class LengthWithTimers(StatefulProcessor):
         self.handle = handle
 
     def handleInputRows(self, key, rows, timerValues):
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-        now = timerValues.getCurrentProcessingTimeInMs()
-        self.handle.registerTimer(now + self.delay_ms)
-        pdf["id_length"] = pdf["id"].map(lambda s: len(s.encode("utf-16-le")) // 2).astype("int32")
-        yield pdf[["seq", "id", "id_length"]]
+        self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.delay_ms)
+        yield from rows
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         return iter([])
@@ -92,7 +91,8 @@ def running_word_count_stream(occurrences: DataFrame) -> DataFrame:
 def id_length_timer_stream(readings: DataFrame, delay_ms: int = 5000) -> DataFrame:
     """Id length per reading, with a processing-time timer per reading that emits nothing."""
     schema = "seq long, id string, id_length int"
-    return (readings.select("seq", "id").filter(F.col("id").isNotNull()).groupBy("id")
+    measured = readings.filter(F.col("id").isNotNull()).select("seq", "id", utf16_length(F.col("id")).alias("id_length"))
+    return (measured.groupBy("id")
             .transformWithStateInPandas(statefulProcessor=LengthWithTimers(delay_ms), outputStructType=schema,
                                         outputMode="Append", timeMode="ProcessingTime"))
 

@@ -52,3 +52,8 @@ def test_scans_prune_columns_and_push_filters(spark, sf0001):
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)
     assert "arrived_at" not in schema and "seq" in schema
     assert "PushedFilters: [IsNotNull(id), IsNotNull(timestamp)" in plan
+
+
+def test_sessions_read_their_table_once(spark, sf0001, chunked):
+    plan = windowed.session_window_counts(spark, sf0001)._jdf.queryExecution().toString()
+    assert "FileScan" not in plan

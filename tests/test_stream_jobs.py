@@ -214,3 +214,21 @@ def test_keyed_state_streams_across_micro_batches(spark, sf0001):
                            run_dir=os.path.join(scratch, f"run{i}"))
         exp = batch().select(*got.columns)
         assert got.count() == exp.count() and got.exceptAll(exp).count() == 0, i
+
+
+def test_processing_time_timers_fire(spark, sf0001):
+    scratch = tempfile.mkdtemp(prefix="timers-")
+    readings = table_stream(spark, sf0001, "readings").select("seq", "id")
+    query = (id_length_timer_stream(readings, delay_ms=1).writeStream.format("parquet").option("path", f"{scratch}/out")
+             .option("checkpointLocation", f"{scratch}/checkpoint").trigger(processingTime="200 milliseconds").start())
+    try:
+        fired, deadline = 0, time.monotonic() + 90
+        while not fired and time.monotonic() < deadline:
+            assert query.exception() is None
+            fired = sum(int(op.customMetrics.get("numExpiredTimers", 0)) for p in query.recentProgress for op in p.stateOperators)
+            time.sleep(0.3)
+    finally:
+        query.stop()
+    assert fired > 0
+    out = spark.read.parquet(f"{scratch}/out")
+    assert out.count() == read_table(spark, sf0001, "readings").filter("id is not null").count()
