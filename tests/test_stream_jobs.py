@@ -225,7 +225,8 @@ def test_processing_time_timers_fire(spark, sf0001):
         fired, deadline = 0, time.monotonic() + 90
         while not fired and time.monotonic() < deadline:
             assert query.exception() is None
-            fired = sum(int(op.customMetrics.get("numExpiredTimers", 0)) for p in query.recentProgress for op in p.stateOperators)
+            # A timer that has fired is deleted, and nothing else deletes these.
+            fired = sum(int(op.customMetrics.get("numDeletedTimers", 0)) for p in query.recentProgress for op in p.stateOperators)
             time.sleep(0.3)
     finally:
         query.stop()
