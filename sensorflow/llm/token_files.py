@@ -174,7 +174,7 @@ class WordEncoder:
             letters = word.rstrip(self.PUNCTUATION)
             mark = word[len(letters) :]
             letters = letters.lower() if letters.isascii() else letters
-            if not letters or normalize("NFC", letters).isalpha():
+            if not letters or letters.isalpha() and (letters.isascii() or normalize("NFC", letters).isalpha()):
                 split.append((word, letters, mark))
             else:
                 known[word] = self._ids(word).tobytes()
