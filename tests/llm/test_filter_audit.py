@@ -3,7 +3,6 @@
 import os
 from itertools import permutations
 
-from pyspark.sql import functions as F
 
 from sensorflow.llm import filter_audit
 from sensorflow.streaming.sources import table_stream
