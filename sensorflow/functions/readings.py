@@ -57,32 +57,6 @@ def is_finite(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
 
 
-def parse_line(line: Column) -> Column:
-    """Parse one sensor line into ``struct<id, timestamp, temperature, reason>``.
-
-    ``reason`` is null for an accepted line, else the first failing check.
-    Fields after the third are ignored; the id is kept verbatim.  As a single
-    expression this re-evaluates the split per field; on a DataFrame prefer
-    ``with_parsed_line``, which computes every step once.
-    """
-    fields = java_split(line, ",")
-    n = F.size(fields)
-    ts = parse_timestamp(field(fields, 1))
-    temp = parse_temperature(field(fields, 2))
-    reason = (
-        F.when(n < 3, F.lit(MISSING_FIELD))
-        .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
-        .when(temp.isNull(), F.lit(BAD_TEMPERATURE))
-    )
-    accepted = reason.isNull()
-    return F.struct(
-        F.when(accepted, field(fields, 0)).alias("id"),
-        F.when(accepted, ts).alias("timestamp"),
-        F.when(accepted, temp).alias("temperature"),
-        reason.alias("reason"),
-    )
-
-
 def with_parsed_line(df: DataFrame, line_col: str = "line", fields_col: str | None = None) -> DataFrame:
     """Add ``id, timestamp, temperature, reason`` parsed from ``line_col``.
 

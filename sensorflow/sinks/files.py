@@ -11,14 +11,3 @@ def write_routes(labelled: DataFrame, path: str, label_col: str = "output", mode
     One scan feeds all outputs: ``<path>/<label_col>=<label>/`` holds each route.
     """
     labelled.write.mode(mode).partitionBy(label_col).parquet(path)
-
-
-def print_stream(stream: DataFrame, label: str | None = None, checkpoint: str | None = None):
-    """Development output: print each micro-batch to the console, rows prefixed by ``label``."""
-    from pyspark.sql import functions as F
-
-    out = stream.select(F.lit(label).alias("label"), "*") if label else stream
-    writer = out.writeStream.format("console").option("truncate", "false")
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return writer.start()

@@ -88,18 +88,6 @@ def run_to_table(stream: DataFrame, label: str, output_mode: str = "append",
     return spark.read.schema(stream.schema).parquet(out)
 
 
-def idempotent_batch_writer(path: str):
-    """``foreachBatch`` function writing each micro-batch to ``<path>/batch_id=<id>``.
-
-    A micro-batch replayed after a failure overwrites its own folder instead
-    of appending a second copy.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
-
-    return write
-
-
 def run_until_caught_up(stream: DataFrame, label: str, run_dir: str | None = None,
                         interval: str = "200 milliseconds", timeout_s: float | None = None) -> DataFrame:
     """Like ``run_to_table`` for queries with processing-time timers.

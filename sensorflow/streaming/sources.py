@@ -38,8 +38,3 @@ def topic_stream(spark: SparkSession, servers: str, topic: str = "sensor",
     return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic).option("kafka.group.id", group_id)
             .option("startingOffsets", starting_offsets).load())
-
-
-def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Lines from a TCP socket (development only: no replay, no fault tolerance)."""
-    return spark.readStream.format("socket").option("host", host).option("port", port).load()
