@@ -3,8 +3,9 @@
 A linear-chain conditional random field scores every line by features of its own
 and by the label of the line before. Viterbi decoding finds the best labels of
 all lines together, and the share of content characters decides on the document.
-The model is trained on documents of known quality: their lines take the
-document's label, and what junk and good documents have in common cancels out.
+The model is trained on documents of known quality and on mixtures of them: good
+documents into which a run of lines of a junk one is put. Lines take the label of the
+document they come from, and what junk and good documents have in common cancels out.
 """
 
 from __future__ import annotations
@@ -69,25 +70,42 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return np.array(labels[::-1], bool)
 
 
+def mixtures(documents: list[tuple[str, int]], longest: int = 8, seed: int = 5) -> list[tuple[str, list[int]]]:
+    """Every good document (quality 1) with a run of up to ``longest`` lines of a junk one put in, and the label of each line."""
+    draw = np.random.default_rng(seed)
+    junk = [[line for line in text.split("\n") if line.split()] for text, quality in documents if quality == 0]
+    junk = [lines for lines in junk if lines]
+    mixed = []
+    for text, quality in documents:
+        good = [line for line in text.split("\n") if line.split()]
+        if quality == 1 and good and junk:
+            other = junk[draw.integers(len(junk))]
+            first, at = draw.integers(len(other)), draw.integers(len(good) + 1)
+            planted = other[first : first + draw.integers(1, longest + 1)]
+            mixed.append(("\n".join(good[:at] + planted + good[at:]), [1] * at + [0] * len(planted) + [1] * (len(good) - at)))
+    return mixed
+
+
 def train_lines(documents: list[tuple[str, int]], lines: int = 40, steps: int = 150) -> LineModel:
-    """Fit the field to ``(text, quality)`` pairs by gradient ascent on the likelihood.
+    """Fit the field to ``(text, quality)`` pairs and their ``mixtures`` by gradient ascent on the likelihood.
 
     Documents are cut into runs of ``lines`` lines, which are treated alike side by side.
     """
+    if len({quality for text, quality in documents if text.split()}) < 2:
+        return LineModel(np.eye(1, len(FEATURES))[0], np.zeros((2, 2)))
     runs, labels = [], []
-    for text, quality in documents:
+    for text, known in [*documents, *mixtures(documents)]:
         features, _ = line_features(text)
+        marks = known if isinstance(known, list) else [known] * len(features)
         for k in range(0, len(features), lines):
             runs.append(features[k : k + lines])
-            labels.append(quality)
-    if len(set(labels)) < 2:
-        return LineModel(np.eye(1, len(FEATURES))[0], np.zeros((2, 2)))
-    x = np.zeros((len(runs), lines, len(FEATURES)))
-    for i, run in enumerate(runs):
-        x[i, : len(run)] = run
+            labels.append(marks[k : k + lines])
+    x, y = np.zeros((len(runs), lines, len(FEATURES))), np.zeros((len(runs), lines))
+    for i, (run, marks) in enumerate(zip(runs, labels)):
+        x[i, : len(run)], y[i, : len(run)] = run, marks
     there = np.arange(lines) < np.array([len(r) for r in runs])[:, None]
-    y = np.array(labels)
-    balance = np.where(y == 1, 0.5 / (y == 1).mean(), 0.5 / (y == 0).mean())
+    junk = ((y == 0) & there).any(axis=1)
+    balance = np.where(junk, 0.5 / junk.mean(), 0.5 / (1 - junk.mean()))
     weights, transitions = np.zeros(len(FEATURES)), np.zeros((2, 2))
     speed_w, speed_t = np.zeros_like(weights), np.zeros_like(transitions)
     total = (balance * there.sum(1)).sum()
@@ -103,13 +121,13 @@ def train_lines(documents: list[tuple[str, int]], lines: int = 40, steps: int =
             backward[:, j - 1] = np.where(there[:, j, None], np.logaddexp(after[:, :, 0], after[:, :, 1]), 0)
         norm = np.logaddexp(forward[:, -1, 0], forward[:, -1, 1])[:, None]
         content = np.exp(forward[:, :, 1] + backward[:, :, 1] - norm) * there
-        slope_w = np.einsum("nl,nlf->f", balance[:, None] * (y[:, None] * there - content), x) / total - 0.001 * weights
+        slope_w = np.einsum("nl,nlf->f", balance[:, None] * (y * there - content), x) / total - 0.001 * weights
         slope_t = np.zeros((2, 2))
         both = there[:, 1:]
         for a in (0, 1):
             for b in (0, 1):
                 expected = np.exp(forward[:, :-1, a] + transitions[a, b] + scores[:, 1:, b] + backward[:, 1:, b] - norm) * both
-                slope_t[a, b] = (balance[:, None] * (((y == a) & (y == b))[:, None] * both - expected)).sum() / total
+                slope_t[a, b] = (balance[:, None] * (((y[:, :-1] == a) & (y[:, 1:] == b)) * both - expected)).sum() / total
         speed_w, speed_t = 0.9 * speed_w + slope_w, 0.9 * speed_t + slope_t - 0.01 * transitions
         weights, transitions = weights + 0.5 * speed_w, transitions + 0.5 * speed_t
     return LineModel(weights, transitions)

@@ -313,3 +313,15 @@ def test_toxicity_on_held_out_rows(spark):
     assert right >= 95 and len(found) == 302 and all(0 <= r.score <= 1 for r in found.values())
     none = toxicity.with_toxicity(table, toxicity.learn_toxicity(table, labels.limit(0)))
     assert none.agg(F.max("score")).first()[0] == 0
+
+
+def test_lines_of_junk_in_good_documents():
+    # Made up: prose, and menu lines such as web pages carry.
+    draw = random.Random(8)
+    words = "river stone light walks under green morning paper house slowly between winter".split()
+    prose = [[" ".join(draw.choices(words, k=14)).capitalize() + "." for _ in range(8)] for _ in range(60)]
+    menus = [[" | ".join(draw.choices(words, k=6)) for _ in range(8)] for _ in range(60)]
+    model = quality_lines.train_lines([("\n".join(t), 1) for t in prose[:40]] + [("\n".join(t), 0) for t in menus[:40]])
+    for good, junk in zip(prose[40:], menus[40:]):
+        features, _ = quality_lines.line_features("\n".join(good[:4] + junk[:3] + good[4:]))
+        assert quality_lines.viterbi(features @ model.weights, model.transitions).tolist() == [True] * 4 + [False] * 3 + [True] * 4
