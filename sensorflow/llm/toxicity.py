@@ -143,20 +143,21 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = 12_000)
     """Learn from the rows of ``docs`` (``doc_id, text``) that ``labels`` marks as toxic (1) or not (0).
 
     About ``documents`` of them are used, chosen by a hash of the doc_id, which bounds
-    the cost of training at any size of the corpus. A fifth of them calibrates.
+    the cost of training at any size of the corpus. A fifth of them only calibrates.
     With labels of one kind only, every text gets the rate of toxic ones as its score.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     n = known.count()
     draw = F.expr("pmod(xxhash64(doc_id), 1000000)")
     chosen = known.where(draw < int(min(1.0, documents / max(n, 1)) * 1_000_000)).dropDuplicates(["doc_id"])
-    sample = checkpointed(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    sample = checkpointed(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                          .withColumn("calibrates", F.expr("pmod(xxhash64(doc_id, 1), 5) = 0")))
     rate = sample.agg(F.avg("toxic")).first()[0]
     if rate in (None, 0.0, 1.0):
         return ToxicityModel(np.empty(0, np.uint64), None, None, rate or 0.0)
-    lexicon = learn_lexicon(sample)
+    lexicon = learn_lexicon(sample.where("not calibrates"))
     measured = checkpointed(
-        sample.select("toxic", F.expr("pmod(xxhash64(doc_id, 1), 5) = 0").alias("calibrates"), features("text", lexicon).alias("f"))
+        sample.select("toxic", "calibrates", features("text", lexicon).alias("f"))
         .select(F.col("toxic").cast("double").alias("label"), "calibrates", "f.*").coalesce(4))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(measured)
     trees = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, seed=3).fit(vectors.where("not calibrates"))
