@@ -38,6 +38,7 @@ class Passages:
 
     ids: np.ndarray
     texts: list[bytes]
+    lengths: np.ndarray
     edits: np.ndarray
     grams: np.ndarray
     owners: np.ndarray
@@ -85,7 +86,7 @@ def index_passages(rows: list[tuple[int, str]], edit_share: float) -> Passages:
     table[slots(grams)] = True
     lengths = np.array([len(t) for _, t in rows], np.int64)
     return Passages(
-        np.array([i for i, _ in rows], np.int64), [t for _, t in rows], np.minimum((lengths * edit_share).astype(np.int64), (lengths - Q) // Q),
+        np.array([i for i, _ in rows], np.int64), [t for _, t in rows], lengths, np.minimum((lengths * edit_share).astype(np.int64), (lengths - Q) // Q),
         grams[order], np.repeat(np.arange(len(rows)), sizes)[order],
         np.concatenate([np.empty(0, np.int64), *(np.arange(n) for n in sizes)])[order], table, short)
 
@@ -159,17 +160,16 @@ def full_bands(plain: bytes, sought: Passages) -> Iterator[tuple[int, int]]:
     neighbours lie in one band. Bands that the text has passed are given and forgotten.
     """
     keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    lengths = np.array([len(t) for t in sought.texts], np.int64)
-    bounds = lengths - Q + 1 - Q * sought.edits
 
     def full(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int]]:
-        enough = keys[counts >= bounds[keys >> 40]]
+        owner = keys >> 40
+        enough = keys[counts >= sought.lengths[owner] - Q + 1 - Q * sought.edits[owner]]
         yield from zip((enough >> 40).tolist(), ((enough & ((1 << 40) - 1)) - (1 << 39)).tolist())
 
     for position, owners, diagonals in shared_qgrams(plain, sought):
         if len(keys):
             owner, band = keys >> 40, (keys & ((1 << 40) - 1)) - (1 << 39)
-            passed = (band + 2) * (sought.edits[owner] + 1) + lengths[owner] <= position
+            passed = (band + 2) * (sought.edits[owner] + 1) + sought.lengths[owner] <= position
             yield from full(keys[passed], counts[passed])
             keys, counts = keys[~passed], counts[~passed]
         bands = diagonals // (sought.edits[owners] + 1)
@@ -178,7 +178,8 @@ def full_bands(plain: bytes, sought: Passages) -> Iterator[tuple[int, int]]:
             both, places = np.unique(np.concatenate([keys, new]), return_inverse=True)
             new, found = both, np.bincount(places, np.concatenate([counts, found])).astype(np.int64)
         keys, counts = new, found
-    yield from full(keys, counts)
+    if len(keys):
+        yield from full(keys, counts)
 
 
 def passages_in(text: str | None, sought: Passages) -> dict[int, int]:
