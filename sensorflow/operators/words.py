@@ -36,6 +36,20 @@ def running_word_count(lines: DataFrame, line_col: str = "line", order: str = "l
     return counted.select(F.col(order).alias("line_id"), "pos", "word", "count")
 
 
+def word_index(lines: DataFrame, path_col: str = "path", line_col: str = "line", order: str = "line_id") -> DataFrame:
+    """Per word and file: ``word, path, count, first_line, files, weight``, to rank search results.
+
+    ``files`` is the number of files with the word.  ``weight`` is the count times the
+    logarithm of all files over those, so a word of every file weighs 0.
+    """
+    found = tokens(lines, line_col, keep=(path_col, order)).groupBy("word", F.col(path_col).alias("path")).agg(
+        F.count(F.lit(1)).alias("count"), F.min(order).alias("first_line"))
+    spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    n = lines.select(path_col).distinct().count()
+    return found.join(spread, "word").select("word", "path", "count", "first_line", "files",
+                                             (F.col("count") * F.log(F.lit(n) / F.col("files"))).alias("weight"))
+
+
 def distinct_words_per_file(lines: DataFrame, path_col: str = "path", line_col: str = "line",
                             rsd: float = 0.01) -> DataFrame:
     """Per file: exact line and token counts and an estimate of distinct tokens (HyperLogLog++).

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.text import utf16_length
-from sensorflow.operators import alerts, partitioning, rolling, routing
+from sensorflow.operators import alerts, incidents, partitioning, rolling, routing
 from sensorflow.plans.ingest import ACCEPTED_LINES_SQL
 from sensorflow.plans.inputs import accepted_line_readings, records_table, valid_record_readings
 
@@ -66,6 +66,11 @@ def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_summary(valid_record_readings(spark, data_dir))
 
 
+def alert_incidents(spark: SparkSession, data_dir: str, gap: int = 60) -> DataFrame:
+    """Runs of a sensor's alerts on the typed feed, each at most ``gap`` seconds after the one before."""
+    return incidents.incidents(incidents.alert_times(valid_record_readings(spark, data_dir)), gap)
+
+
 def id_length_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id length per reading; the timers it registers fire without output."""
     r = accepted_line_readings(spark, data_dir)

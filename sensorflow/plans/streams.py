@@ -22,6 +22,7 @@ from sensorflow.streaming.counters import key_numbering_batch
 from sensorflow.streaming.ingest import start_ingest
 from sensorflow.streaming.monitor import SensorMonitor
 from sensorflow.streaming.runs import await_query, run_to_table
+from sensorflow.streaming.silence import SilenceWatch
 from sensorflow.streaming.sources import table_stream
 
 
@@ -158,6 +159,14 @@ def reading_history_stream(spark: SparkSession, data_dir: str, max_len: int = 10
     return keyed.histories(readings, new_run_dir(spark, "reading_history"), max_len)
 
 
+def silence_alerts(spark: SparkSession, data_dir: str, limit: int = 600) -> DataFrame:
+    """Alerts on sensors of the line feed that sent nothing for ``limit`` seconds, with the time they came back."""
+    configure(spark)
+    watch = SilenceWatch(spark, new_run_dir(spark, "silence_alerts"), limit)
+    watch.run(table_stream(spark, data_dir, "reading_lines"))
+    return watch.alerts()
+
+
 def monitor_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor feed as one job: per sensor its readings, repeats, alerts, and temperature before and after.
 

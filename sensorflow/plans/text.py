@@ -19,6 +19,11 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.running_word_count(text_table(spark, data_dir))
 
 
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word and text file: count, first line, number of files with the word, and its search weight."""
+    return words.word_index(text_table(spark, data_dir))
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text file: lines, tokens and an estimate of distinct tokens."""
     return words.distinct_words_per_file(text_table(spark, data_dir))
@@ -39,3 +44,19 @@ WITH t AS (
 )
 SELECT w AS word, count(*) AS count FROM (SELECT unnest(toks) AS w FROM t) GROUP BY w
 """
+
+# DuckDB statement of the word index.
+WORD_INDEX_SQL = """
+WITH t AS (
+  SELECT path, line_id, CASE WHEN line = '' THEN ['']
+              WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS toks
+  FROM text_lines
+), f AS (
+  SELECT word, path, count(*) AS count, min(line_id) AS first_line
+  FROM (SELECT path, line_id, unnest(toks) AS word FROM t) GROUP BY word, path
+)
+SELECT *, count(*) OVER (PARTITION BY word) AS files,
+       count * ln((SELECT count(DISTINCT path) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM f
+"""
