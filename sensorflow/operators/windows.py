@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.operators.scan import Agg, halo_frames, prefix_scan, running_rank
-from sensorflow.session import checkpoint_root
+from sensorflow.session import checkpoint_root, partitions_for
 
 
 def to_ms(seconds: Column) -> Column:
@@ -85,19 +85,31 @@ def window_stats(readings: DataFrame, size: int = 15, key: str = "id") -> DataFr
 def sliding_counts(readings: DataFrame, size: int = 15, slide: int = 2, key: str = "id") -> DataFrame:
     """Readings per key in windows ``[slide*k, slide*k + size)`` for every integer ``k``.
 
-    Readings are first pre-counted per ``(key, timestamp)``, then each distinct
-    timestamp is expanded into the ``ceil(size/slide)`` or so windows that hold
-    it and the counts are summed: the expansion touches distinct timestamps,
-    not every reading.
+    Readings are first pre-counted per ``(key, timestamp)``.  These counts go to the
+    block of successive windows they lie in (at an edge, to both blocks), and are
+    expanded into the ``ceil(size/slide)`` or so windows that hold them only there: the
+    expanded rows don't move, and a task holds the windows of a bounded number of readings.
     """
+    width = max(512, -(-size // slide)) * slide * 1000
+
+    def start(k: Column) -> Column:
+        return F.try_multiply(k, F.lit(slide * 1000))
+
+    def block(k: Column) -> Column:
+        return F.coalesce(F.floor(start(k) / F.lit(width)), F.lit(0))
+
     per_second = readings.groupBy(key, "timestamp").agg(F.count(F.lit(1)).alias("_n"))
     # The last window that starts at or before the timestamp, and how far into it that lies.
     into = F.pmod("timestamp", F.lit(slide))
     last_k = F.expr(f"timestamp div {slide}") - ((F.col("timestamp") < 0) & (into != 0)).cast("bigint")
-    earlier = F.sequence(F.lit(0), F.floor((F.lit(size - 1) - into) / F.lit(slide)))
-    expanded = per_second.filter(into < size).select(key, "_n", last_k.alias("_last"), F.explode(earlier).alias("_back"))
-    start = F.try_multiply(F.col("_last") - F.col("_back"), F.lit(slide * 1000))
-    return (expanded.groupBy(key, start.alias("window_start_ms")).agg(F.sum("_n").alias("count"))
+    held = per_second.filter(into < size).select(
+        key, "_n", last_k.alias("_last"), (last_k - F.floor((F.lit(size - 1) - into) / F.lit(slide))).alias("_first"))
+    blocks = held.withColumn("_block", F.explode(F.array_distinct(F.array(block(F.col("_first")), block(F.col("_last"))))))
+    # A reading gives size/slide windows.
+    parts = partitions_for(readings.sparkSession, readings.count() * max(1, size // slide))
+    expanded = (blocks.repartition(parts, key, "_block").withColumn("_k", F.explode(F.sequence("_first", "_last")))
+                .filter(block(F.col("_k")) == F.col("_block")))
+    return (expanded.groupBy(key, "_block", start(F.col("_k")).alias("window_start_ms")).agg(F.sum("_n").alias("count"))
             .select(F.col(key).alias("id"), "window_start_ms",
                     F.try_add("window_start_ms", F.lit(size * 1000)).alias("window_end_ms"), "count"))
 
