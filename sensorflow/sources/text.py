@@ -37,4 +37,5 @@ def text_lines(spark: SparkSession, path: str, group: str | None = None) -> Data
     offsets = splits.select("path", "_block", "_first", marked.alias("_marked"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     at = F.col("_pos") - F.col("_first") + 1
     line = F.when(F.col("_marked") & (at == 1), F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
-    return raw.join(offsets, ["path", "_block"]).select((F.col("_offset") + at).alias("line_id"), "path", line.alias("line"), *groups)
+    # One row for each split: sent to all tasks, so that no line moves and no split is gathered in one task.
+    return raw.join(F.broadcast(offsets), ["path", "_block"]).select((F.col("_offset") + at).alias("line_id"), "path", line.alias("line"), *groups)

@@ -52,3 +52,15 @@ def test_text_lines_keep_file_order(spark):
     assert [r.line for r in got] == files["a.txt"] + files["b.txt"]
     counts = {r.word: r["count"] for r in word_count(text_lines(spark, folder)).collect()}
     assert counts["hello"] == 2 and counts[""] == 2
+
+
+def test_lines_stay_in_the_tasks_that_read_them(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("one\ntwo\n")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = text_lines(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
