@@ -8,24 +8,32 @@ equal reading changes nothing.  A pending deadline fires (one alert) before
 the first reading at or after it, or at the end of the input.
 
 Batch plan: a drop is the only event that cancels, so the series is cut into
-*runs* that start at each drop (two prefix scans: previous value, then a
-running count of drops).  Inside a run the deadlines form a chain: the first
-rise arms one, and the first rise at or after a deadline arms the next.  The
-chains of all runs are followed together by pointer doubling.  Every deadline of
-a chain fires except possibly the last, which is cancelled when the next run's
+*runs* that start at each drop.  Inside a run the deadlines form a chain: the first
+rise arms one, and the first rise at or after a deadline arms the next.  Every deadline
+of a chain fires except possibly the last, which is cancelled when the next run's
 first reading (the drop) comes before it.
+
+Readings are sorted into *chunks*, ranges of (sensor, order), and each task follows the
+runs inside its chunk.  The runs at the edges of chunks are few readings as a rule, which
+are then followed together.  If they are many, because a sensor rises steadily over
+chunks, two prefix scans (previous value, then a running count of drops) cut them into
+runs, and the chains of all runs are followed together by pointer doubling.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sensorflow.operators.rolling import jump_alerts
-from sensorflow.operators.scan import Agg, prefix_scan
-from sensorflow.session import checkpoint_root
+from sensorflow.operators.scan import MIN_ROWS_CONF, Agg, prefix_scan
+from sensorflow.session import ROWS_PER_PARTITION, checkpoint_root
 
 # Java's Double.MIN_VALUE, the smallest positive double: the starting "previous" value.
 SMALLEST_POSITIVE_DOUBLE = 5e-324
@@ -52,21 +60,97 @@ def rise_deadlines(readings: DataFrame, interval: int, time_col: str = "timestam
     order = list(order)
     spark = readings.sparkSession
     known = F.col(before) if before else F.lit(None).cast("double")
-    rows = readings.select(key, "temperature", known.alias("_before"), *dict.fromkeys([time_col, *order]))
+    columns = list(dict.fromkeys([time_col, *order]))
+    # Read several times: to count, to find the ranges and to sort.
+    checkpoint_root(spark)
+    rows = readings.select(key, "temperature", known.alias("_before"), *columns).checkpoint()
+    per_chunk = int(spark.conf.get(MIN_ROWS_CONF, str(ROWS_PER_PARTITION)))
+    fired = []
+    chunks = -(-rows.count() // per_chunk)
+    if chunks > 1:
+        followed = _follow_runs(rows.repartitionByRange(chunks, key, *order), key, order, time_col, interval, initial, False).checkpoint()
+        fired = [followed.filter("_state > 0")]
+        rows = followed.filter("_state = 0").drop("_state")
+        chunks = -(-rows.count() // per_chunk)
+    if chunks <= 1:
+        fired.append(_follow_runs(rows.repartition(1), key, order, time_col, interval, initial, True))
+        rows = None
+    deadlines = [df.select(key, F.try_add(time_col, F.lit(interval)).alias("alert_time"), (F.col("_state") == 2).alias("last")) for df in fired]
+    if rows is not None:
+        deadlines.append(_scanned_deadlines(rows, interval, time_col, order, key, initial))
+    return reduce(DataFrame.unionByName, deadlines)
+
+
+def _follow_runs(chunks: DataFrame, key: str, order: list[str], time_col: str, interval: int, initial: float, whole: bool) -> DataFrame:
+    """The rises of each partition whose deadline fires, with ``_state`` 2 if it is the ``last`` one, else 1.
+
+    Unless the partition is the ``whole`` series, its first and last run may go on in others.
+    Their readings, and the drop that ends the first, are returned with ``_state`` 0 and the temperature before.
+    """
+    def follow(batches):
+        rows = pd.concat(batches, ignore_index=True)
+        if rows.empty:
+            return
+        ids = pd.factorize(rows[key], use_na_sentinel=False)[0]
+        new = np.append(True, ids[1:] != ids[:-1])
+        temperature = rows["temperature"].to_numpy(float)
+        previous = np.where(new, initial, np.append(initial, temperature[:-1]))
+        given = rows["_before"].to_numpy(float)
+        previous = np.where(np.isnan(given), previous, given)
+        starts = np.flatnonzero(new | (temperature < previous))
+        run = np.searchsorted(starts, np.arange(len(rows)), "right") - 1
+        state = np.full(len(rows), -1)
+        rises = np.flatnonzero(temperature > previous)
+        edges = np.zeros(len(rows), bool)
+        if not whole:
+            # Whether the first reading is a rise or a drop depends on the partition before.
+            first_end = starts[1] + (not new[starts[1]]) if len(starts) > 1 else len(rows)
+            edges[:first_end] = True
+            edges[starts[-1]:] = True
+            rises = rises[(run[rises] > 0) & (run[rises] < len(starts) - 1)]
+            previous[0] = given[0]
+        times = rows[time_col].to_numpy()
+        # The drop that ends each run, if one does.
+        ends = [int(times[i]) if not new[i] else None for i in starts[1:]] + [None]
+        armed = None
+        for i, r, time in zip(rises.tolist(), run[rises].tolist(), times[rises].tolist()):
+            if armed is not None and armed[1] == r:
+                if time < deadline:
+                    continue
+                state[armed[0]] = 1
+            elif armed is not None:
+                settle(state, armed, ends, deadline)
+            armed, deadline = (i, r), time + interval
+        if armed is not None:
+            settle(state, armed, ends, deadline)
+        out = rows.assign(_before=previous, _state=state)
+        yield out[state > 0]
+        yield out[edges].assign(_state=0)
+
+    def settle(state, armed, ends, deadline):
+        end = ends[armed[1]]
+        if end is None or deadline <= end:
+            state[armed[0]] = 2 if end is None else 1
+
+    schema = StructType([*chunks.schema.fields, StructField("_state", IntegerType())])
+    return chunks.sortWithinPartitions(key, *order).mapInPandas(follow, schema)
+
+
+def _scanned_deadlines(rows: DataFrame, interval: int, time_col: str, order: list[str], key: str, initial: float) -> DataFrame:
+    """``rise_deadlines`` by scans and pointer doubling: for runs too long for one task."""
     last = F.struct(*[F.col(c) for c in order], F.col("temperature").alias("_t"))
     # Event times repeat (bad clocks report the same second many times), so
     # time-ordered scans cut chunks by range over (key, time, seq).
     by_range = len(order) > 1
     with_prev = prefix_scan(rows, [key], order, [Agg("_prev", "max", last, inclusive=False)],
                             by_range=by_range)
-    prev = F.coalesce(F.col("_prev._t"), "_before", F.lit(initial))
+    prev = F.coalesce("_before", F.col("_prev._t"), F.lit(initial))
     marked = (with_prev.withColumn("_rise", F.col("temperature") > prev)
               .withColumn("_drop", F.col("temperature") < prev).drop("_prev"))
     runs = prefix_scan(marked, [key], order, [Agg("_run", "sum", F.col("_drop").cast("bigint"))],
                        by_range=by_range)
     # Rises and drops feed several branches: write them once to the shared
     # checkpoint folder (this also cuts the lineage of the two scans).
-    checkpoint_root(spark)
     runs = (runs.filter(F.col("_rise") | F.col("_drop"))
             .select(key, "_run", "seq", time_col, "_rise", "_drop").checkpoint(eager=True))
 
