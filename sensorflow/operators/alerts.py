@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sensorflow.operators.rolling import jump_alerts
-from sensorflow.operators.scan import MIN_ROWS_CONF, Agg, prefix_scan
+from sensorflow.operators.scan import MAX_CHUNKS, MAX_CHUNKS_CONF, MIN_ROWS_CONF, Agg, prefix_scan
 from sensorflow.session import ROWS_PER_PARTITION, checkpoint_root
 
 # Java's Double.MIN_VALUE, the smallest positive double: the starting "previous" value.
@@ -66,7 +66,7 @@ def rise_deadlines(readings: DataFrame, interval: int, time_col: str = "timestam
     rows = readings.select(key, "temperature", known.alias("_before"), *columns).checkpoint()
     per_chunk = int(spark.conf.get(MIN_ROWS_CONF, str(ROWS_PER_PARTITION)))
     fired = []
-    chunks = -(-rows.count() // per_chunk)
+    chunks = min(-(-rows.count() // per_chunk), int(spark.conf.get(MAX_CHUNKS_CONF, str(MAX_CHUNKS))))
     if chunks > 1:
         followed = _follow_runs(rows.repartitionByRange(chunks, key, *order), key, order, time_col, interval, initial, False).checkpoint()
         fired = [followed.filter("_state > 0")]
