@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators.alerts import rise_deadlines
 from sensorflow.operators.quality import dedupe_replays
 from sensorflow.operators.rolling import jump_alerts
+from sensorflow.session import shuffles_sized_for
 from sensorflow.sources.lines import accepted, parse_lines, rejected
 from sensorflow.streaming.ingest import start_ingest
 from sensorflow.streaming.runs import await_query
@@ -45,27 +46,34 @@ class SensorMonitor:
     def _write(self, rows: DataFrame, table: str, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.folder}/{table}/batch_id={batch_id}")
 
+    def _read(self, table: str, schema: str, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}/batch_id={batch_id}").drop("batch_id")
+
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         """Process one micro-batch of lines."""
-        parsed = parse_lines(batch).persist()
-        try:
-            self._write(rejected(parsed), "quarantine", batch_id)
-            first = dedupe_replays(accepted(parsed))
+        lines = batch.count()
+        with shuffles_sized_for(self.spark, lines), shuffles_sized_for(batch.sparkSession, lines):
+            self._take_in(batch, batch_id)
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        # Parsing lines twice takes less time and memory than keeping them parsed.
+        parsed = parse_lines(batch)
+        self._write(rejected(parsed), "quarantine", batch_id)
+        first = dedupe_replays(accepted(parsed, ["seq", "arrived_at", "id", "timestamp", "temperature"]))
+        if batch_id == 0:
+            self._write(first, "readings", batch_id)
+            arrivals = kept = self._read("readings", READINGS, batch_id)
+        else:
             self._write(first, "arrivals", batch_id)
-        finally:
-            parsed.unpersist()
-        arrivals = self.spark.read.schema(READINGS).parquet(f"{self.folder}/arrivals/batch_id={batch_id}").drop("batch_id")
-        same = ["id", "timestamp", "temperature"]
-        new = arrivals
-        if batch_id > 0:
+            arrivals = self._read("arrivals", READINGS, batch_id)
+            same = ["id", "timestamp", "temperature"]
             known = self.spark.read.schema(READINGS).parquet(f"{self.folder}/readings").filter(F.col("batch_id") < batch_id)
-            new = arrivals.join(known.select(*same), same, "left_anti").select(*arrivals.columns)
-        self._write(new, "readings", batch_id)
-        kept = self.spark.read.schema(READINGS).parquet(f"{self.folder}/readings/batch_id={batch_id}").drop("batch_id")
+            self._write(arrivals.join(known.select(*same), same, "left_anti").select(*arrivals.columns), "readings", batch_id)
+            kept = self._read("readings", READINGS, batch_id)
 
         earlier = self.sensors.before(batch_id).join(kept.select("id").distinct(), "id", "left_semi").select("id", "last.*").filter("seq is not null")
         self._write(self._alerts(kept, earlier), "raised", batch_id)
-        raised = self.spark.read.schema(ALERTS).parquet(f"{self.folder}/raised/batch_id={batch_id}")
+        raised = self._read("raised", ALERTS, batch_id)
         self._write(raised.filter("kind != 'pending'"), "alerts", batch_id)
         self.sensors.add(self._changes(arrivals, kept, raised), batch_id)
 
