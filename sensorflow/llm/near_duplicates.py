@@ -304,12 +304,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, bands: i
     signed = checkpointed(sign(docs, bands, rows, width))
     classes = signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     members = checkpointed(signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").drop("digest"))
-    keyed = (
-        signed.join(classes, "digest").where("doc_id = class_id")
-        .select("class_id", "n_shingles", "sketch", F.explode("bands").alias("key"))
-    )
+    single = signed.join(classes, "digest").where("doc_id = class_id")
+    # Most keys belong to one class only, so sketches are added once those are gone.
+    keyed = single.select("class_id", F.explode("bands").alias("key"))
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = checkpointed(keyed.join(sizes, "key").withColumn("draw", F.expr("pmod(xxhash64(class_id), 1000000007) / 1000000007D")))
+    buckets = checkpointed(
+        keyed.join(sizes, "key").join(single.select("class_id", "n_shingles", "sketch").distinct(), "class_id")
+        .withColumn("draw", F.expr("pmod(xxhash64(class_id), 1000000007) / 1000000007D")))
     candidates = buckets.select("class_id").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("class_id"), "text").join(candidates, "class_id", "left_semi")
     sets = checkpointed(shingle_sets(texts, width))
