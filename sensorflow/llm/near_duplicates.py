@@ -39,6 +39,8 @@ LEADERS = (4, 32)
 CLASSES_AT_ONCE = 200
 #: Bits of a class's shingle bitmap.
 BITMAP_BITS = 1024
+#: Rows of buckets for which the steps between comparisons get one more task, and their fewest tasks.
+ROWS_PER_TASK, FEWEST_TASKS = 10_000, 8
 
 
 def shingles(text: str | None, width: int = 5) -> np.ndarray:
@@ -233,7 +235,7 @@ def with_keys(placed: DataFrame) -> DataFrame:
     return placed.join(placed.groupBy("class_id").agg(F.collect_list("key").alias("keys")), "class_id")
 
 
-def candidate_pairs(placed: DataFrame, leads: str, tested: int, similar: Column) -> DataFrame:
+def candidate_pairs(placed: DataFrame, leads: str, tested: int, similar: Column, few: int) -> DataFrame:
     """Pairs of a leader and another class of its bucket that is in another group.
 
     ``placed`` has the classes of each bucket with their group's ``root``;
@@ -241,11 +243,12 @@ def candidate_pairs(placed: DataFrame, leads: str, tested: int, similar: Column)
     (``draw * size`` below ``tested``) have met all others. The classes of a large
     bucket are dealt out over many tasks, each with a copy of the leaders. Classes
     that share several buckets are compared in the one with the smallest key.
+    At most ``few`` tasks deal the classes out.
     """
     spark = placed.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = f"cast(ceil(size / {CLASSES_AT_ONCE}) as int)"
-    fresh = with_keys(placed).where(f"draw * size >= {tested}").withColumn("leads", F.expr(leads))
+    fresh = with_keys(placed).where(f"draw * size >= {tested}").withColumn("leads", F.expr(leads)).coalesce(few)
     dealt = fresh.withColumn("part", F.expr(f"pmod(hash(class_id), {parts})")).repartition(tasks, "key", "part")
     first = (
         fresh.where("leads").withColumn("part", F.explode(F.expr(f"sequence(0, {parts} - 1)"))).repartition(tasks, "key", "part")
@@ -256,28 +259,30 @@ def candidate_pairs(placed: DataFrame, leads: str, tested: int, similar: Column)
         F.least("class_id_x", "class_id").alias("b"), F.greatest("class_id_x", "class_id").alias("a"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, few: int) -> DataFrame:
     """Component of every node of ``links`` (a, b): ``node, root``, root being its smallest node.
 
     Every round points the neighbours of a node to the smallest of them (first
     the larger neighbours, then the smaller ones), which at least halves long
-    chains. Nodes that are roots get no row of their own.
+    chains. Nodes that are roots get no row of their own. Tables are kept in at most
+    ``few`` partitions: links are short, and every partition costs files in each round.
     """
     edges = checkpointed(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-                         .where("node != root").distinct())
+                         .where("node != root").distinct().coalesce(few))
     state = None
     while True:
-        both = edges.select("node", "root").union(edges.select(F.col("root"), F.col("node")))
+        both = edges.select(F.explode(F.array(
+            F.struct("node", "root"), F.struct(F.col("root").alias("node"), F.col("node").alias("root")))).alias("e")).select("e.*")
         least = both.groupBy("node").agg(F.min("root").alias("low"))
         outer = (
             both.join(least.select("node", F.least("node", "low").alias("low")), "node")
-            .where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
+            .where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root")).coalesce(few).distinct().coalesce(few)
         )
         lowest = outer.groupBy("node").agg(F.min("root").alias("low"))
         inner = (
             outer.join(lowest, "node").select(F.explode(F.array(
                 F.struct("node", F.col("low").alias("root")), F.struct(F.col("root").alias("node"), F.col("low").alias("root"))
-            )).alias("e")).select("e.node", "e.root").where("node != root").distinct()
+            )).alias("e")).select("e.node", "e.root").where("node != root").coalesce(few).distinct().coalesce(few)
         )
         edges = checkpointed(inner)
         now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(node, root))")).first()
@@ -311,33 +316,35 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, bands: i
     buckets = checkpointed(
         keyed.join(sizes, "key").join(single.select("class_id", "n_shingles", "sketch").distinct(), "class_id")
         .withColumn("draw", F.expr("pmod(xxhash64(class_id), 1000000007) / 1000000007D")))
+    few = max(FEWEST_TASKS, buckets.count() // ROWS_PER_TASK)
+    buckets = buckets.coalesce(few)
     candidates = buckets.select("class_id").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("class_id"), "text").join(candidates, "class_id", "left_semi")
-    sets = checkpointed(shingle_sets(texts, width))
+    sets = checkpointed(shingle_sets(texts, width)).coalesce(few)
     # Two sets can't share more than what the smaller one shares with anyone.
     shared = "least(n_shingles - own, n_shingles_x - own_x)"
     similar = F.expr(f"100 * {shared} >= {percent} * (n_shingles + n_shingles_x - {shared})") & may_be_similar(
         "sketch", "sketch_x", bands * rows, percent)
     overlapping = (100 + percent) * most_shared("", "_x") >= percent * (F.col("n_shingles") + F.col("n_shingles_x"))
 
-    pairs = candidate_pairs(buckets.withColumn("root", F.col("class_id")).withColumn("own", F.lit(0)), f"draw * size < {LEADERS[0]}", 0, similar)
-    groups = connected_components(confirmed(pairs, sets, percent))
+    pairs = candidate_pairs(buckets.withColumn("root", F.col("class_id")).withColumn("own", F.lit(0)), f"draw * size < {LEADERS[0]}", 0, similar, few)
+    groups = connected_components(confirmed(pairs, sets, percent), few)
     for tested, leaders in zip(LEADERS, (*LEADERS[1:], None)):
         root = F.coalesce("root", "class_id")
-        placed = buckets.where(f"size > {tested}").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn("root", root)
+        placed = buckets.where(f"size > {tested}").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn("root", root).coalesce(few)
         largest = (
             placed.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
             .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
         )
-        placed = checkpointed(placed.join(largest, "key"))
+        placed = checkpointed(placed.join(largest, "key").coalesce(few))
         left = sets.join(placed.select("class_id").distinct(), "class_id", "left_semi")
         set_bits = F.aggregate("bits", F.lit(0), lambda n, bits: n + F.bit_count(bits))
         placed = checkpointed(
             placed.join(left.select("class_id", "bits"), "class_id").join(own_shingles(left), "class_id", "left")
-            .withColumns({"own": F.coalesce("own", F.lit(0)), "doubled": F.col("n_shingles") - set_bits}))
+            .withColumns({"own": F.coalesce("own", F.lit(0)), "doubled": F.col("n_shingles") - set_bits}).coalesce(few))
         leads = f"draw * size < {leaders}" if leaders else "root != main"
-        links = confirmed(candidate_pairs(placed, leads, tested, similar & overlapping), sets, percent)
-        groups = connected_components(links.union(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+        links = confirmed(candidate_pairs(placed, leads, tested, similar & overlapping, few), sets, percent)
+        groups = connected_components(links.union(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))), few)
 
     component = F.coalesce("root", "class_id", "doc_id")
     return members.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
