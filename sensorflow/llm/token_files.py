@@ -17,14 +17,16 @@ read alone.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -35,8 +37,11 @@ from sensorflow.llm.common import checkpointed
 
 MAGIC = b"TOKPLANE"
 IDS_PER_CHUNK = 1 << 16
-#: Words whose ids a task remembers.
+#: Parts of words whose ids a task remembers.
 REMEMBERED = 800_000
+#: Bytes of text, and new parts of words, that a task encodes together.
+TEXT_AT_ONCE = 1 << 23
+PARTS_AT_ONCE = 20_000
 NO_ID = -(2**63)
 
 
@@ -126,11 +131,11 @@ class WordEncoder:
     """Encodes texts with a tokenizer that splits them into words and marks the last token of each.
 
     No token may reach over a space, a line feed or the edge between letters and
-    punctuation, and letters are compared without regard to case. The ids of words
-    met before are remembered, up to a number of words. New words are taken
-    apart into letters and closing punctuation, and what is new of these is
-    encoded in one call. A word whose normal form isn't all letters is encoded whole,
-    because its last mark may belong with the punctuation.
+    punctuation, and letters are compared without regard to case. Each distinct word
+    of the texts given together is taken apart once into letters and closing
+    punctuation. Their ids are remembered, up to a number of parts, and new letters
+    are encoded many at a time. A word whose normal form isn't all letters is encoded
+    whole, because its last mark may belong with the punctuation.
     """
 
     PUNCTUATION = ".,;:!?#*$%&|()\"-"
@@ -140,49 +145,68 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {"": b""}
+        self.letters: dict[str, bytes | None] = {}
+        self.whole: dict[str, bytes | None] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith(self.WORD_END)]] = True
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, parts: list[str]) -> None:
-        """Remember the ids of parts that are one word each to the tokenizer."""
-        ids = self._ids(" ".join(parts))
-        ends = np.flatnonzero(self.last[ids]) + 1
-        if len(ends) == len(parts):
-            octets, start = ids.tobytes(), 0
-            for part, end in zip(parts, (4 * ends).tolist()):
-                self.known[part] = octets[start:end]
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _letter_ids(self, parts: list[str]) -> dict[str, bytes | None]:
+        """The ids of parts that are one word each to the tokenizer, and None for others."""
+        found: dict[str, bytes | None] = dict.fromkeys(parts)
+        words = [p for p in parts if p.isalpha() and (p.isascii() or normalize("NFC", p).lower().isalpha())]
+        octets = self._ids([" ".join(words)])[0]
+        ends = 4 * np.flatnonzero(self.last[np.frombuffer(octets, "<u4")]) + 4
+        if len(ends) == len(words):
+            start = 0
+            for word, end in zip(words, ends.tolist()):
+                found[word] = octets[start:end]
                 start = end
-        else:  # a letter that Unicode's normal form takes apart
-            for part in parts:
-                self.known[part] = self._ids(part).tobytes()
+        else:  # a letter that the tokenizer takes apart
+            found.update(zip(words, self._ids(words)))
+        return found | {"": b""}
+
+    def _recall(self, known: dict[str, bytes | None], parts: pa.Array, learn: Callable[[list[str]], dict]) -> pa.Array:
+        """The ids of distinct parts; those that aren't known are learned."""
+        wanted = parts.to_numpy(zero_copy_only=False).tolist()
+        new = [p for p in wanted if p not in known]
+        if len(self.letters) + len(self.whole) + len(new) > REMEMBERED:
+            self.letters.clear()
+            self.whole.clear()
+            new = wanted
+        for k in range(0, len(new), PARTS_AT_ONCE):
+            known.update(learn(new[k : k + PARTS_AT_ONCE]))
+        return pa.array([known[p] for p in wanted], pa.large_binary())
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words."""
+        def whole(parts: pa.Array) -> pa.Array:
+            return self._recall(self.whole, parts, lambda new: dict(zip(new, self._ids(new))))
+
+        letters = pc.utf8_rtrim(words, characters=self.PUNCTUATION)
+        letters = pc.if_else(pc.string_is_ascii(letters), pc.ascii_lower(letters), letters).dictionary_encode()
+        marks = pc.replace_substring_regex(words, f"(?s)^.*[^{re.escape(self.PUNCTUATION)}]", "").dictionary_encode()
+        ids = pc.binary_join_element_wise(
+            self._recall(self.letters, letters.dictionary, self._letter_ids).take(letters.indices),
+            whole(marks.dictionary).take(marks.indices), pa.scalar(b"", pa.large_binary()))
+        return pc.replace_with_mask(ids, ids.is_null(), whole(words.filter(ids.is_null()))) if ids.null_count else ids
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; a null text is an empty one."""
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        found = words.flatten().dictionary_encode()
+        _, offsets, octets = self._word_ids(found.dictionary).take(found.indices).buffers()
+        edges = np.cumsum([0, *pc.list_value_length(words).to_pylist()])
+        starts = np.frombuffer(offsets, np.int64)[edges].tolist()
+        for start, end in zip(starts, starts[1:]):
+            yield octets[start:end].to_pybytes()
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if len(known) + 2 * len(new) > REMEMBERED:
-            self.known = known = {"": b""}
-            new = list(set(words))
-        split = []
-        for word in new:
-            letters = word.rstrip(self.PUNCTUATION)
-            mark = word[len(letters) :]
-            letters = letters.lower() if letters.isascii() else letters
-            if not letters or letters.isalpha() and (letters.isascii() or normalize("NFC", letters).isalpha()):
-                split.append((word, letters, mark))
-            else:
-                known[word] = self._ids(word).tobytes()
-        if parts := [p for p in {p for _, *parts in split for p in parts} if p not in known]:
-            self._learn(parts)
-        for word, letters, mark in split:
-            known[word] = known[letters] + known[mark]
-        return b"".join(map(known.__getitem__, words))
+        """The ids of one text."""
+        return next(self.encode_all(pa.array([text])))
 
 
 @lru_cache(1)
@@ -191,6 +215,16 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
+def cut_by_size(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts whose texts take about ``size`` bytes; no text is cut."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, planes: int = 4) -> DataFrame:
     """Encode the texts of ``docs`` (``doc_id, text``) and write their ids in the order in which the rows lie.
 
@@ -210,13 +244,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         store, path = fs.FileSystem.from_uri(folder)
         encoder, writer = word_encoder(tokenizer_json), None
         name = f"{path}/{uuid.uuid4().hex}.tokens"
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                if writer is None:
-                    store.create_dir(path, recursive=True)
-                    out = store.open_output_stream(name)
-                    writer = TokenFileWriter(out, planes)
-                writer.add(doc_id.as_py(), encoder.encode(text.as_py() or "") + end)
+        for batch in cut_by_size(batches, "text", TEXT_AT_ONCE):
+            if writer is None:
+                store.create_dir(path, recursive=True)
+                out = store.open_output_stream(name)
+                writer = TokenFileWriter(out, planes)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_all(batch["text"])):
+                writer.add(doc_id, ids + end)
         if writer is not None:
             writer.finish()
             out.close()

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -219,6 +220,34 @@ def test_encoder_gives_the_tokenizer_ids_in_many_scripts():
     assert wrong == []
 
 
+def test_encoder_encodes_new_letters_of_many_texts_together():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    learn, learned = encoder._letter_ids, []
+    encoder._letter_ids = lambda parts: learned.append(sorted(parts)) or learn(parts)
+    texts = ["Sun, rain", None, "", "rain.\nSUN  it's", "\u0130. sun"]
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(pa.array(texts))]
+        assert found == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert learned == [["", "it's", "rain", "sun", "\u0130"]] and encoder.encode("") == b""
+
+
+def test_encoder_forgets_parts_beyond_its_limit(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 6)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    for text in ("sun, 1st rain.", "it's 2nd wind!", "rain; 1st sun"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.letters) + len(encoder.whole) <= 6
+
+
+def test_texts_encoded_together_are_bounded_and_whole():
+    texts = ["a" * 6, None, "b" * 5, "", "c" * 40, "d"]
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array(t, pa.string())}) for t in (texts, [], [None])]
+    parts = [part["text"].to_pylist() for part in token_files.cut_by_size(iter(batches), "text", 10)]
+    assert parts == [["a" * 6, None], ["b" * 5, ""], ["c" * 40, "d"], [None]]
+
+
 def test_token_files_keep_the_order_of_rows(spark, tmp_path):
     table = spark.createDataFrame([(k * 7 % 50, f"text {k * 7 % 50}") for k in range(50)] * 2, "doc_id long, text string").coalesce(3)
     rows = [r.doc_id for r in table.collect()]
