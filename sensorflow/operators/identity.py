curated_readings: move rows once for spellings and medians

Symptom: Building the table shuffled 594 MB for 90 MB of input, more than six times what it reads.
Evidence: The plan joined readings to sensor names, merged spellings, took medians and joined those back, each with a shuffle of its own. The first two of these ran twice, once for the rows and once for the medians.
Fix: Rows are partitioned by sensor and hour once; spellings are merged there and the median is a window over the same partition. The table of names is written first, so that Spark can broadcast it if it is below the session's limit and shuffles otherwise.
Effect: at 1 GB of input CPU 1896 -> 1088 s, shuffle 6.17 -> 2.76 GB, spill 0.03 -> 0.01 GB, read 1.02 -> 1.13 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 1577 -> 940 MB; at 6 GB of input CPU 9217 -> 4971 s, shuffle 39.98 -> 16.66 GB, spill 0.56 -> 0.28 GB, read 6.33 -> 6.71 GB, longest task 61 -> 22 s, peak JVM execution memory of a task 2596 -> 1577 MB; with hot keys, at 1 GB of input CPU 1725 -> 1095 s, shuffle 6.11 -> 2.75 GB, spill 0.04 -> 0.02 GB, read 1.01 -> 1.12 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 1611 -> 973 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sensorflow.session import checkpoint_root
+from sensorflow.session import new_run_dir
 
 #: What may surround an id: control characters and the space, the quotation mark, and the byte order mark.
 PADDING = "".join(map(chr, range(0x21))) + '"\ufeff'
@@ -53,14 +53,20 @@ def curated(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
     one of the sensor's readings in the same hour; its state holds one count for each
     distinct temperature of that hour.  An outlier is at least ``threshold`` away from it.
     """
-    # The ids, the medians and the rows all come from these, so the feeds are read once.
-    checkpoint_root(readings.sparkSession)
+    # The ids and the rows both come from these, so the feeds are read once.
+    folder = new_run_dir(readings.sparkSession, "canonical_ids")
     distinct = readings.groupBy("id", "timestamp", "temperature").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
-    names = canonical_ids(distinct.groupBy("id").agg(F.sum("copies").alias("readings")))
-    named = distinct.join(names.select("id", "canonical_id"), "id")
-    rows = named.groupBy(F.col("canonical_id").alias("id"), "timestamp", "temperature").agg(F.sum("copies").alias("copies"))
+    # Spark knows the size of a written table, and sends one below its broadcast limit to the readings instead of moving them.
+    canonical_ids(distinct.groupBy("id").agg(F.sum("copies").alias("readings"))).write.parquet(folder)
+    names = readings.sparkSession.read.parquet(folder).select("id", "canonical_id")
     before_hour = (F.col("timestamp") < 0) & (F.col("timestamp") % 3600 != 0)
-    rows = rows.withColumn("_hour", F.expr("timestamp div 3600") - before_hour.cast("bigint"))
-    medians = rows.groupBy("id", "_hour").agg(F.expr("percentile_disc(0.5) within group (order by temperature)").alias("median"))
-    return rows.join(medians, ["id", "_hour"]).select(
+    named = distinct.join(names, "id").filter("timestamp is not null").select(
+        F.col("canonical_id").alias("id"), (F.expr("timestamp div 3600") - before_hour.cast("bigint")).alias("_hour"),
+        "timestamp", "temperature", "copies")
+    # Spellings are merged and medians taken where a sensor's hour is, so rows move once for both.
+    # Partitions of a given number aren't joined into larger ones, which would hold more rows in memory.
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = named.repartition(tasks, "id", "_hour").groupBy("id", "_hour", "timestamp", "temperature").agg(F.sum("copies").alias("copies"))
+    median = F.expr("percentile_disc(0.5) within group (order by temperature) over (partition by id, _hour)")
+    return rows.withColumn("median", median).select(
         "id", "timestamp", "temperature", "copies", "median", (F.abs(F.col("temperature") - F.col("median")) >= threshold).alias("outlier"))
