@@ -7,7 +7,7 @@ any point loses and repeats nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sensorflow.operators.alerts import rise_deadlines
@@ -21,6 +21,9 @@ from sensorflow.streaming.state import StateTable
 
 READINGS = "seq bigint, arrived_at timestamp, id string, timestamp bigint, temperature double, copies bigint, batch_id int"
 ALERTS = "kind string, id string, seq bigint, alert_time_ms bigint"
+#: Totals of a micro-batch's sensors, their last new reading, and the one before the micro-batch.
+SEEN = ("id string, copies bigint, readings bigint, seq bigint, temperature double, end_ms bigint, "
+        "earlier struct<seq: bigint, temperature: double, armed_ms: bigint>, batch_id int")
 #: Counts so far, and a sensor's latest reading with the time at which a pending alert was set off.
 SENSORS = ("id string, readings bigint, dropped bigint, jump_alerts bigint, rise_alerts bigint, "
            "last struct<seq: bigint, temperature: double, armed_ms: bigint>")
@@ -51,15 +54,15 @@ class SensorMonitor:
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         """Process one micro-batch of lines."""
-        lines = batch.count()
+        # Parsing lines twice takes less time and memory than keeping them parsed.  They are counted the first time.
+        counted = Observation()
+        self._write(rejected(parse_lines(batch.observe(counted, F.count(F.lit(1)).alias("lines")))), "quarantine", batch_id)
+        lines = counted.get["lines"]
         with shuffles_sized_for(self.spark, lines), shuffles_sized_for(batch.sparkSession, lines):
             self._take_in(batch, batch_id)
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        # Parsing lines twice takes less time and memory than keeping them parsed.
-        parsed = parse_lines(batch)
-        self._write(rejected(parsed), "quarantine", batch_id)
-        first = dedupe_replays(accepted(parsed, ["seq", "arrived_at", "id", "timestamp", "temperature"]))
+        first = dedupe_replays(accepted(parse_lines(batch), ["seq", "arrived_at", "id", "timestamp", "temperature"]))
         if batch_id == 0:
             self._write(first, "readings", batch_id)
             arrivals = kept = self._read("readings", READINGS, batch_id)
@@ -71,17 +74,30 @@ class SensorMonitor:
             self._write(arrivals.join(known.select(*same), same, "left_anti").select(*arrivals.columns), "readings", batch_id)
             kept = self._read("readings", READINGS, batch_id)
 
-        earlier = self.sensors.before(batch_id).join(kept.select("id").distinct(), "id", "left_semi").select("id", "last.*").filter("seq is not null")
-        self._write(self._alerts(kept, earlier), "raised", batch_id)
+        # Alerts and state need little more than one row for each sensor, so the readings are gone through once for that.
+        self._write(self._seen(arrivals, kept, batch_id), "seen", batch_id)
+        seen = self._read("seen", SEEN, batch_id)
+        self._write(self._alerts(kept, seen), "raised", batch_id)
         raised = self._read("raised", ALERTS, batch_id)
         self._write(raised.filter("kind != 'pending'"), "alerts", batch_id)
-        self.sensors.add(self._changes(arrivals, kept, raised), batch_id)
+        self.sensors.add(self._changes(seen, raised), batch_id)
 
-    def _alerts(self, kept: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Alerts of the readings ``kept``, going on from each sensor's ``earlier`` last one.
+    def _seen(self, arrivals: DataFrame, kept: DataFrame, batch_id: int) -> DataFrame:
+        """One row for each sensor in ``arrivals``; one without readings in ``kept`` has no ``seq``."""
+        seen = kept.groupBy("id").agg(
+            F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("readings"), F.max("seq").alias("seq"),
+            F.max_by("temperature", "seq").alias("temperature"), F.unix_millis(F.max_by("arrived_at", "seq")).alias("end_ms"))
+        if arrivals is not kept:
+            copies = arrivals.groupBy("id").agg(F.sum("copies").alias("copies"))
+            seen = copies.join(seen.drop("copies"), "id", "left").fillna(0, "readings")
+        return seen.join(self.sensors.before(batch_id).select("id", F.col("last").alias("earlier")), "id", "left")
+
+    def _alerts(self, kept: DataFrame, seen: DataFrame) -> DataFrame:
+        """Alerts of the readings ``kept``, going on from the last one that each sensor had earlier.
 
         A rise that no drop or later reading has settled yet is ``pending``.
         """
+        earlier = seen.filter("seq is not null and earlier.seq is not null").select("id", "earlier.*")
         jumps = jump_alerts(earlier.select("id", "seq", "temperature").unionByName(kept.select("id", "seq", "temperature")), self.threshold)
         # The earlier reading stands for the rise that set off the pending alert, or for neither rise nor drop.
         armed = F.col("armed_ms").isNotNull()
@@ -89,21 +105,19 @@ class SensorMonitor:
                                F.when(armed, F.lit(float("-inf"))).otherwise(F.col("temperature")).alias("before"))
         timed = kept.select("id", "seq", "temperature", F.unix_millis("arrived_at").alias("now_ms"), F.lit(None).cast("double").alias("before"))
         rises = rise_deadlines(start.unionByName(timed), self.interval_ms, "now_ms", ("seq",), before="before")
-        ends = kept.groupBy("id").agg(F.unix_millis(F.max_by("arrived_at", "seq")).alias("end_ms"))
         pending = F.col("last") & (F.col("alert_time") > F.col("end_ms"))
         return jumps.select(F.lit("jump").alias("kind"), "id", "seq", F.lit(None).cast("bigint").alias("alert_time_ms")).unionByName(
-            rises.join(ends, "id").select(F.when(pending, "pending").otherwise("rise").alias("kind"), "id", F.lit(None).cast("bigint").alias("seq"),
+            rises.join(seen.select("id", "end_ms"), "id").select(F.when(pending, "pending").otherwise("rise").alias("kind"), "id", F.lit(None).cast("bigint").alias("seq"),
                                           F.col("alert_time").alias("alert_time_ms")))
 
-    def _changes(self, arrivals: DataFrame, kept: DataFrame, raised: DataFrame) -> DataFrame:
+    def _changes(self, seen: DataFrame, raised: DataFrame) -> DataFrame:
         """What a micro-batch adds to the state of its sensors."""
         def rows(df: DataFrame, **columns) -> DataFrame:
             values = {c: F.lit(0) for c in COUNTS} | {"seq": F.lit(None), "temperature": F.lit(None), "armed_ms": F.lit(None)} | columns
             return df.select("id", *(v.cast("double" if c == "temperature" else "bigint").alias(c) for c, v in values.items()))
 
         kind = F.col("kind")
-        parts = rows(arrivals, dropped=F.col("copies")).unionByName(
-            rows(kept, readings=F.lit(1), dropped=F.lit(-1), seq=F.col("seq"), temperature=F.col("temperature"))).unionByName(
+        parts = rows(seen, readings=F.col("readings"), dropped=F.col("copies") - F.col("readings"), seq=F.col("seq"), temperature=F.col("temperature")).unionByName(
             rows(raised, jump_alerts=(kind == "jump").cast("int"), rise_alerts=(kind == "rise").cast("int"),
                  armed_ms=F.when(kind == "pending", F.col("alert_time_ms") - self.interval_ms)))
         last = F.when(F.max("seq").isNotNull(), F.struct(F.max("seq").alias("seq"), F.max_by("temperature", "seq").alias("temperature"),

@@ -151,6 +151,31 @@ def test_pending_rises_go_on_across_micro_batches(spark, tmp_path):
     assert len(got) > 2
 
 
+def test_monitor_goes_through_lines_and_readings_few_times(spark, monkeypatch, tmp_path):
+    passes = {name: spark.sparkContext.accumulator(0) for name in ("lines", "readings")}
+
+    def counted(df, name):
+        total = passes[name]
+
+        def count(batches):
+            for batch in batches:
+                total.add(len(batch))
+                yield batch
+
+        return df.mapInPandas(count, df.schema)
+
+    read = SensorMonitor._read
+    monkeypatch.setattr(SensorMonitor, "_read", lambda self, table, *a: counted(read(self, table, *a), table) if table == "readings" else read(self, table, *a))
+    monitor = SensorMonitor(spark, str(tmp_path / "run"))
+    lines = spark.range(100).selectExpr("id seq", "timestamp_seconds(id) arrived_at", "'o' origin", "concat('s', id % 2, ',', id, ',2.0') line")
+    monitor.take_in(counted(lines, "lines"), 0)
+    assert passes["lines"].value == 2 * 100 and passes["readings"].value <= 4 * 100
+    # s0 repeats a reading and sends a new one twice, s1 only repeats one, and s2 is new.
+    later = [(200, "s0,0,2.0"), (201, "s0,200,20.0"), (202, "s0,200,20.0"), (203, "s1,1,2.0"), (204, "s2,1,-1.0"), (205, "bad")]
+    monitor.take_in(spark.createDataFrame(later, "seq long, line string").selectExpr("seq", "timestamp_seconds(seq) arrived_at", "'o' origin", "line"), 1)
+    assert {tuple(r) for r in monitor.report().collect()} == {("s0", 51, 2, 20.0, 1, 2), ("s1", 50, 1, 2.0, 0, 1), ("s2", 1, 0, -1.0, 0, 0)}
+
+
 def test_topic_is_republished_once(spark, sf0001, tmp_path):
     feed, calls = Feed(spark, sf0001, "topic_records", "offset", tmp_path), []
     write = jobs.file_writer(f"{tmp_path}/out")
