@@ -51,7 +51,11 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     """
     words = text.encode().lower().split() if text else []
     units = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    return np.unique(rolling_hashes(units, min(width, len(words)))) if words else units
+    if not words:
+        return units
+    # np.unique fills a hash table first, which takes several times as long as sorting.
+    hashes = np.sort(rolling_hashes(units, min(width, len(words))))
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
 def superminhash(elements: np.ndarray, owners: np.ndarray, n_sets: int, size: int) -> np.ndarray:
@@ -79,13 +83,13 @@ def superminhash(elements: np.ndarray, owners: np.ndarray, n_sets: int, size: in
             slots[rows, picked] = slots[:, j]
         np.minimum.at(signatures, owners * size + taken, ranks)
         open_sets = signatures.reshape(n_sets, size).max(axis=1) >= j + 1
-        left = open_sets[owners]
-        if not left.any():
+        left = np.flatnonzero(open_sets[owners])
+        if not len(left):
             break
         if slots is None:
-            slots = np.tile(np.arange(size, dtype=np.uint16), (int(left.sum()), 1))
+            slots = np.tile(np.arange(size, dtype=np.min_scalar_type(size - 1)), (len(left), 1))
             slots[np.arange(len(slots)), picked[left]] = 0
-        elif not left.all():
+        elif len(left) < len(elements):
             slots = slots[left]
         elements, owners = elements[left], owners[left]
     return signatures.reshape(n_sets, size)

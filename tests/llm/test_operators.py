@@ -3,6 +3,7 @@
 import io
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -70,6 +71,22 @@ def test_superminhash_estimates_similarity():
     assert abs((a == b).mean() - 0.5) < 0.06
 
 
+def test_superminhash_needs_little_memory_for_small_sets():
+    sets = near_duplicates.mix64(np.arange(20_000, dtype=np.uint64))
+    tracemalloc.start()
+    try:
+        near_duplicates.superminhash(sets, np.repeat(np.arange(1000), 20), 1000, 128)
+        assert tracemalloc.get_traced_memory()[1] < 500 * len(sets)
+    finally:
+        tracemalloc.stop()
+
+
+def test_shingles_are_distinct_and_sorted():
+    for text, n in ((None, 0), (" \n", 0), ("a", 1), ("A b a B", 1), ("a b c d e a b c d e", 5), ("x " * 50, 1)):
+        found = near_duplicates.shingles(text)
+        assert found.dtype == np.uint64 and found.tolist() == sorted(set(found.tolist())) and len(found) == n
+
+
 def test_bitmaps_never_understate_what_sets_share(spark):
     draw, pairs = np.random.default_rng(3), []
     for n in (1, 40, 300, 5000):
